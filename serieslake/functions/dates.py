@@ -40,7 +40,7 @@ _MONTH_NAME_FORM = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
 def _num(text: Column, pattern: str, group: int) -> Column:
     if group == 0:
         return F.lit(0)
-    return F.regexp_extract(text, pattern, group).cast("int")
+    return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
 def parse_datetime(c: Column | str) -> Column:
@@ -63,7 +63,7 @@ def parse_datetime(c: Column | str) -> Column:
             text.rlike(_MONTH_NAME_FORM),
             F.try_make_timestamp_ntz(
                 _num(text, _MONTH_NAME_FORM, 3),
-                month_no.cast("int"),
+                month_no.try_cast("int"),
                 _num(text, _MONTH_NAME_FORM, 2),
                 F.lit(0),
                 F.lit(0),
@@ -97,9 +97,8 @@ def member_text(c: Column | str) -> Column:
 
 def ntz_to_utc(c: Column) -> Column:
     """Read a timestamp without time zone as a UTC instant, whatever the session time zone."""
-    return F.try_make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
-    )
+    secs = F.date_format(c, "ss.SSSSSS").try_cast("decimal(8,6)")
+    return F.try_make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))
 
 
 def parse_utc_iso(c: Column | str) -> Column:
@@ -108,24 +107,22 @@ def parse_utc_iso(c: Column | str) -> Column:
     pattern = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
     return F.when(
         text.rlike(pattern),
-        F.try_make_timestamp(*[F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)], F.lit("UTC")),
+        F.try_make_timestamp(*[F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)], F.lit("UTC")),
     )
 
 
 def parse_event_time(c: Column | str) -> Column:
     """Instant of an event timestamp: 'yyyy-MM-ddTHH:mm:ss.SSSZ', or 'yyyy-MM-dd' as midnight UTC."""
     text = F.col(c) if isinstance(c, str) else c
-    full = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z$"
+    full = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}\.\d{3})Z$"
     day = r"^(\d{4})-(\d{2})-(\d{2})$"
-    secs = F.regexp_extract(text, full, 6).cast("decimal(8,6)") + F.regexp_extract(text, full, 7).cast(
-        "decimal(8,6)"
-    ) / F.lit(1000)
+    secs = F.regexp_extract(text, full, 6).try_cast("decimal(8,6)")
     return F.when(
         text.rlike(full),
-        F.try_make_timestamp(*[F.regexp_extract(text, full, i).cast("int") for i in range(1, 6)], secs, F.lit("UTC")),
+        F.try_make_timestamp(*[F.regexp_extract(text, full, i).try_cast("int") for i in range(1, 6)], secs, F.lit("UTC")),
     ).when(
         text.rlike(day),
-        F.try_make_timestamp(*[F.regexp_extract(text, day, i).cast("int") for i in range(1, 4)], F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
+        F.try_make_timestamp(*[F.regexp_extract(text, day, i).try_cast("int") for i in range(1, 4)], F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
     )
 
 
@@ -164,6 +161,15 @@ def parse_range(spec: str) -> tuple[Bound | None, Bound | None]:
     return one, one
 
 
+def _ntz_literal(value: dt.datetime) -> Column:
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def epoch_seconds(c: Column) -> Column:
+    """Seconds since the epoch, fractional, of an instant (timestamp with local time zone)."""
+    return F.unix_micros(c) / F.lit(1_000_000.0)
+
+
 def in_range(member_time: Column, start: Bound | None, end: Bound | None) -> Column:
     """Inclusive range test: a midnight bound compares dates, a timed bound compares date-times."""
     cond = member_time.isNotNull()
@@ -172,10 +178,10 @@ def in_range(member_time: Column, start: Bound | None, end: Bound | None) -> Col
         if start.is_midnight:
             cond = cond & (day >= F.lit(start.value.date()))
         else:
-            cond = cond & (member_time >= F.lit(start.value).cast("timestamp_ntz"))
+            cond = cond & (member_time >= _ntz_literal(start.value))
     if end is not None:
         if end.is_midnight:
             cond = cond & (day <= F.lit(end.value.date()))
         else:
-            cond = cond & (member_time <= F.lit(end.value).cast("timestamp_ntz"))
+            cond = cond & (member_time <= _ntz_literal(end.value))
     return cond

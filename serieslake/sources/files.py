@@ -36,8 +36,8 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# A comma outside double quotes: an even number of quotes follows it.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks field boundaries while a quoted line is split; it never occurs in text.
+_SEP = "\u0001"
 
 
 def files_from_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -113,13 +113,28 @@ def scan_binary(
 # ---------------------------------------------------------------- CSV text
 
 
-def _unquote(field: Column) -> Column:
-    return F.when(field.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')).otherwise(field)
+def _split_quoted(line: Column) -> Column:
+    """Fields of a line holding quotes, in one linear pass with no backtracking.
+
+    Splitting on '"' alternates outside and inside segments. Commas of outside
+    segments separate fields; an empty outside segment between two inside
+    segments is an escaped quote ('""'). Works on any text, so it is safe
+    wherever Catalyst chooses to evaluate it.
+    """
+    segs = F.split(line, '"')
+    last = F.size(segs) - 1
+
+    def piece(seg: Column, i: Column) -> Column:
+        outside = i % 2 == 0
+        escaped = outside & (seg == "") & (i > 0) & (i < last)
+        return F.when(escaped, F.lit('"')).when(outside, F.regexp_replace(seg, ",", _SEP)).otherwise(seg)
+
+    return F.split(F.array_join(F.transform(segs, piece), ""), _SEP)
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line: split on commas outside quotes, then unquote."""
-    return F.transform(F.split(line, _CSV_SPLIT), _unquote)
+    """Fields of one CSV line: commas split fields except inside double quotes; quotes are removed."""
+    return F.when(F.instr(line, '"') > 0, _split_quoted(line)).otherwise(F.split(line, ","))
 
 
 def _text_lines(text: Column) -> Column:
