@@ -17,63 +17,29 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.text import strip_ws
 
-# English month abbreviations, in calendar order, matched in any case.
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
-# (pattern, group numbers for year, month, day, hour, minute, second); 0 means "not in this form".
-# Accepted forms: yyyyMMdd, yyyy-M-d, yyyy/M/d, M/d/yyyy, "MMM d, yyyy", and with a clock time
-# yyyyMMddTHHmm, yyyyMMddTHHmmss, yyyy-MM-ddTHH-mm, yyyy-MM-ddTHH-mm-ss, yyyy-MM-ddTHH:mm:ss[Z].
-_FORMS: tuple[tuple[str, tuple[int, int, int, int, int, int]], ...] = (
-    (r"^(\d{4})(\d{2})(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
-    (r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 0)),
-    (r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2})-(\d{2})$", (1, 2, 3, 4, 5, 0)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2})-(\d{2})-(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z?$", (1, 2, 3, 4, 5, 6)),
+# Accepted forms: (anchored guard, Spark datetime pattern). The guard fixes the exact shape; the
+# pattern reads the fields and rejects impossible dates. Month names match in any case.
+_FORMS: tuple[tuple[str, str], ...] = (
+    (r"^\d{8}$", "yyyyMMdd"),
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", "MMM d, yyyy"),
+    (r"^\d{8}T\d{4}$", "yyyyMMdd'T'HHmm"),
+    (r"^\d{8}T\d{6}$", "yyyyMMdd'T'HHmmss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}-\d{2}$", "yyyy-MM-dd'T'HH-mm"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}$", "yyyy-MM-dd'T'HH-mm-ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$", "yyyy-MM-dd'T'HH:mm:ss"),
 )
-_MONTH_NAME_FORM = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
-
-
-def _num(text: Column, pattern: str, group: int) -> Column:
-    if group == 0:
-        return F.lit(0)
-    return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
 def parse_datetime(c: Column | str) -> Column:
     """Timestamp without time zone read from mixed date text; null when no form fits."""
     text = strip_ws(F.col(c) if isinstance(c, str) else c)
-    branches = []
-    for pattern, (y, mo, d, h, mi, s) in _FORMS:
-        value = F.try_make_timestamp_ntz(
-            _num(text, pattern, y),
-            _num(text, pattern, mo),
-            _num(text, pattern, d),
-            _num(text, pattern, h),
-            _num(text, pattern, mi),
-            _num(text, pattern, s),
-        )
-        branches.append((text.rlike(pattern), value))
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(text, _MONTH_NAME_FORM, 1)))
-    branches.append(
-        (
-            text.rlike(_MONTH_NAME_FORM),
-            F.try_make_timestamp_ntz(
-                _num(text, _MONTH_NAME_FORM, 3),
-                month_no.try_cast("int"),
-                _num(text, _MONTH_NAME_FORM, 2),
-                F.lit(0),
-                F.lit(0),
-                F.lit(0),
-            ),
-        )
-    )
     expr = None
-    for cond, value in branches:
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    for guard, pattern in _FORMS:
+        value = F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit(pattern)).cast("timestamp_ntz")
+        expr = F.when(text.rlike(guard), value) if expr is None else expr.when(text.rlike(guard), value)
     return expr
 
 
@@ -185,3 +151,28 @@ def in_range(member_time: Column, start: Bound | None, end: Bound | None) -> Col
         else:
             cond = cond & (member_time <= _ntz_literal(end.value))
     return cond
+
+
+# The same accepted forms as DuckDB SQL, for reference queries that check the jobs; {x} is the text.
+DUCKDB_DATETIME = (
+    "(CASE "
+    "WHEN regexp_matches({x}, '^\\d{{8}}$') THEN try_strptime({x}, '%Y%m%d') "
+    "WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}$') THEN try_strptime({x}, '%Y-%m-%d') "
+    "WHEN regexp_matches({x}, '^\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}$') THEN try_strptime({x}, '%Y/%m/%d') "
+    "WHEN regexp_matches({x}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN try_strptime({x}, '%m/%d/%Y') "
+    "WHEN regexp_matches({x}, '^[A-Za-z]{{3}} \\d{{1,2}}, \\d{{4}}$') THEN try_strptime({x}, '%b %d, %Y') "
+    "WHEN regexp_matches({x}, '^\\d{{8}}T\\d{{4}}$') THEN try_strptime({x}, '%Y%m%dT%H%M') "
+    "WHEN regexp_matches({x}, '^\\d{{8}}T\\d{{6}}$') THEN try_strptime({x}, '%Y%m%dT%H%M%S') "
+    "WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}-\\d{{2}}$') THEN try_strptime({x}, '%Y-%m-%dT%H-%M') "
+    "WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({x}, '%Y-%m-%dT%H-%M-%S') "
+    "WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z?$') "
+    "THEN try_strptime(regexp_replace({x}, 'Z$', ''), '%Y-%m-%dT%H:%M:%S') END)"
+)
+
+# Python's str.strip() as DuckDB SQL; {x} is the text.
+DUCKDB_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def duckdb_datetime(x: str) -> str:
+    """DuckDB expression reading text x (stripped first) by the accepted forms."""
+    return DUCKDB_DATETIME.format(x=DUCKDB_STRIP.format(x=x))

@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.functions.dates import duckdb_datetime as _dt
 from serieslake.functions.dates import parse_date
+from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
 from serieslake.functions.names import route_parts
 from serieslake.operators import catalog as cat
 from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing
@@ -75,10 +77,6 @@ def member_span(t: Tables, catalog: str, dataset: str) -> tuple[str, str]:
     return lo.strftime("%Y%m%d"), mid.strftime("%Y%m%d")
 
 
-def _home(t: Tables) -> str:
-    return HOME_CATALOG
-
-
 # ---------------------------------------------------------------- members and reads
 
 
@@ -498,10 +496,11 @@ def dedupe_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def middle_event_id(t: Tables) -> str:
-    """Id of the first valid event at or after the median arrival number."""
+    """Id of the first event that arrived at or after the midpoint of the arrival times."""
     evs = notifications.parse_events(t.notifications)
-    mid = evs.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    return evs.filter(F.col("seq") >= mid).orderBy("seq").first()["id"]
+    r = evs.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    mid = r["lo"] + (r["hi"] - r["lo"]) / 2
+    return evs.filter(F.col("received_at") >= F.lit(mid.isoformat(sep=" ")).cast("timestamp_ntz")).orderBy("seq").first()["id"]
 
 
 def resume_events_job(spark: SparkSession, root: str) -> DataFrame:
@@ -544,3 +543,371 @@ def notification_member_reconcile_job(spark: SparkSession, root: str) -> DataFra
 def event_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.event_lag_quantiles(ev.first_delivery(notifications.parse_events(t.notifications)))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over the tables registered as views under their names. Each
+# constant states what the job of the same name returns, with the same
+# parameters chosen the same way; tests compare the two.
+
+_BUSIEST = (
+    "(SELECT catalog, dataset FROM series_members GROUP BY catalog, dataset "
+    "ORDER BY count(DISTINCT identifier) DESC, catalog, dataset LIMIT 1)"
+)
+_SPAN = (
+    "(SELECT lo, lo + CAST(floor(datediff('day', lo, hi) / 2) AS INTEGER) AS mid FROM "
+    "(SELECT min(CAST(" + _dt("m.identifier") + " AS DATE)) AS lo, max(CAST(" + _dt("m.identifier") + " AS DATE)) AS hi "
+    "FROM series_members m JOIN " + _BUSIEST + " b ON m.catalog = b.catalog AND m.dataset = b.dataset))"
+)
+_FEED_ROWS = """(
+  WITH d AS (SELECT poll_id, polled_at, unnest(datasets) AS d, generate_subscripts(datasets, 1) - 1 AS dataset_pos FROM change_feed),
+  x AS (SELECT poll_id, polled_at, dataset_pos, unnest(d.distributions) AS x, generate_subscripts(d.distributions, 1) - 1 AS dist_pos FROM d)
+  SELECT poll_id, CAST(dataset_pos AS INTEGER) AS dataset_pos, CAST(dist_pos AS INTEGER) AS dist_pos, polled_at,
+    x."key" AS distribution_key,
+    CASE WHEN regexp_matches(x."values"[1], '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$')
+      THEN try_strptime(x."values"[1], '%Y-%m-%dT%H:%M:%SZ') END AS last_modified,
+    TRY_CAST(x."values"[2] AS BIGINT) AS size,
+    x."values"[3] AS checksum,
+    CASE WHEN strpos(x."values"[3], 'SHA-256=') > 0 THEN substr(string_split(x."values"[3], 'SHA-256=')[-1], 1, 44)
+      ELSE substr(x."values"[3], 1, 44) END AS sha256,
+    x."values"[4] AS catalog, x."values"[5] AS dataset, x."values"[6] AS series_member, x."values"[7] AS format,
+    x."values"[8] AS storage, x."values"[9] AS version
+  FROM x WHERE len(x."values") > 6)"""
+_FEED_STATE = (
+    "(SELECT catalog, dataset, series_member, format, "
+    "concat_ws('/', catalog, 'datasets', dataset, 'datasetseries', series_member, 'distributions', format) AS url, "
+    "size, sha256, last_modified, poll_id, checksum FROM (SELECT *, row_number() OVER (PARTITION BY catalog, dataset, series_member, format "
+    "ORDER BY poll_id DESC, dataset_pos DESC, dist_pos DESC) AS _rn FROM " + _FEED_ROWS + ") WHERE _rn = 1)"
+)
+_LINKS = "(SELECT DISTINCT identifier AS product, unnest(dataset) AS ds FROM cat_products)"
+_EVENTS = """(
+  SELECT * FROM (
+    SELECT seq, received_at,
+      CASE WHEN json_exists(data, '$.metaData.id') THEN json_extract_string(data, '$.metaData.id') ELSE json_extract_string(data, '$.id') END AS id,
+      CASE WHEN json_exists(data, '$.metaData.type') THEN json_extract_string(data, '$.metaData.type') ELSE json_extract_string(data, '$.type') END AS type,
+      CASE WHEN json_exists(data, '$.metaData.timestamp') THEN json_extract_string(data, '$.metaData.timestamp') ELSE json_extract_string(data, '$.timestamp') END AS timestamp,
+      json_extract_string(data, '$.metaData.catalog') AS catalog,
+      json_extract_string(data, '$.metaData.dataset') AS dataset,
+      json_extract_string(data, '$.metaData.seriesMember') AS series_member,
+      json_extract_string(data, '$.metaData.distribution') AS distribution,
+      json_extract_string(data, '$.metaData.product') AS product
+    FROM notifications WHERE json_valid(data) AND regexp_matches(data, '^\\s*\\{'))
+  WHERE type IS DISTINCT FROM 'HeartBeatNotification')"""
+_DEDUPED = (
+    "(SELECT seq, received_at, id, type, timestamp, catalog, dataset, series_member, distribution, product FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY id, type, timestamp ORDER BY seq) AS _rn FROM " + _EVENTS + ") WHERE _rn = 1)"
+)
+_NAMES = """(
+  SELECT path, name, dot, rest, parts,
+    (dot > 0 AND len(parts) = 3 AND parts[1] <> '' AND parts[2] <> '' AND strpos(rest, '.') = 0) AS valid
+  FROM (SELECT path, name, strpos(name, '.') AS dot,
+          CASE WHEN strpos(name, '.') > 0 THEN substr(name, strpos(name, '.') + 1) END AS rest,
+          string_split(split_part(name, '.', 1), '__') AS parts
+        FROM (SELECT path, regexp_extract(path, '[^/]*$') AS name FROM file_blobs)))"""
+_FORMAT_LIST = ", ".join(f"'{f}'" for f in _FORMATS)
+
+MEMBER_BY_LABEL_SQL = "SELECT DISTINCT catalog, dataset, member_uri, created_date FROM series_members WHERE identifier = 'sample'"
+
+RESOLVE_FORMAT_SQL = (
+    "SELECT catalog, dataset, formats, CASE WHEN len(formats) = 1 THEN formats[1] END AS chosen, "
+    "CASE WHEN len(formats) = 1 THEN 'ok' ELSE 'ambiguous' END AS verdict FROM "
+    "(SELECT catalog, dataset, list_sort(list_distinct(list(format))) AS formats FROM " + _FEED_ROWS + " GROUP BY catalog, dataset)"
+)
+
+SUBSCRIBED_MEMBERS_SQL = """
+SELECT DISTINCT m.member_uri, m.identifier, m.dataset, m.catalog, m.created_date, m.from_date, m.to_date
+FROM series_members m
+WHERE EXISTS (SELECT 1 FROM cat_datasets d WHERE d.catalog = m.catalog AND d.identifier = m.dataset AND d.status = 'Subscribed')"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT identifier, title, array_to_string(region, ', ') AS region, array_to_string(category, ', ') AS category, status, description
+FROM (SELECT DISTINCT * FROM cat_products WHERE catalog = 'common')
+WHERE coalesce(regexp_matches(identifier, '(?i)fx|rates'), false) OR coalesce(regexp_matches(description, '(?i)fx|rates'), false)"""
+
+SEARCH_DATASETS_SQL = """
+SELECT identifier, title, array_to_string(region, ', ') AS region, array_to_string(category, ', ') AS category, description, status, dataset_type AS type
+FROM (SELECT DISTINCT * FROM cat_datasets WHERE catalog = 'common')
+WHERE (coalesce(regexp_matches(identifier, '(?i)fx|eqty'), false) OR coalesce(regexp_matches(description, '(?i)fx|eqty'), false))
+  AND status = 'Available'"""
+
+SEARCH_PRODUCT_DATASETS_SQL = (
+    "SELECT product, ds AS dataset FROM " + _LINKS + " WHERE regexp_matches(ds, '(?i)fx|eqty') AND regexp_matches(product, '(?i)prod')"
+)
+
+BROWSE_CATALOG_SQL = (
+    "SELECT DISTINCT * FROM ("
+    "SELECT 'catalog' AS level, catalog, NULL::VARCHAR AS dataset, NULL::VARCHAR AS series_member, NULL::VARCHAR AS format FROM cat_datasets "
+    "UNION ALL SELECT 'dataset', catalog, identifier, NULL, NULL FROM cat_datasets "
+    "UNION ALL SELECT 'member', catalog, dataset, identifier, NULL FROM series_members "
+    "UNION ALL SELECT 'distribution', catalog, dataset, series_member, format FROM " + _FEED_ROWS + ")"
+)
+
+LIST_ATTRIBUTES_SQL = """
+WITH b AS (SELECT catalog, dataset FROM attribute_specs GROUP BY catalog, dataset ORDER BY count(*) DESC, catalog, dataset LIMIT 1),
+r AS (SELECT DISTINCT a.* FROM attribute_specs a JOIN b ON a.catalog = b.catalog AND a.dataset = b.dataset)
+SELECT CAST(row_number() OVER (ORDER BY "index" ASC NULLS LAST, identifier ASC NULLS FIRST, dataset NULLS FIRST, catalog NULLS FIRST,
+  data_type NULLS FIRST, title NULLS FIRST, description NULLS FIRST, is_dataset_key NULLS FIRST, source_field_id NULLS FIRST,
+  term NULLS FIRST, CAST(is_key_data_element AS VARCHAR) NULLS FIRST, publisher NULLS FIRST, application_id NULLS FIRST,
+  available_from NULLS FIRST) AS INTEGER) AS rank,
+  identifier, "index", data_type, title, description, is_dataset_key, source_field_id
+FROM r"""
+
+DATASETS_IN_PRODUCTS_SQL = (
+    "SELECT DISTINCT dataset FROM (SELECT identifier AS dataset FROM cat_datasets WHERE catalog = 'common' AND lower(identifier) IN "
+    "(SELECT lower(ds) FROM " + _LINKS + " WHERE product IN (SELECT identifier FROM cat_products WHERE catalog = 'common')) "
+    "UNION ALL SELECT 'EXTRA_NAMED_DATASET')"
+)
+
+DESCRIBE_ENTITIES_SQL = (
+    "SELECT r.identifier, r.title, r.description, r.status, r.dataset_type, r.modified_date, "
+    "(SELECT min(l.product) FROM " + _LINKS + " l WHERE lower(l.ds) = lower(r.identifier)) AS first_product "
+    "FROM (SELECT DISTINCT * FROM cat_datasets WHERE catalog = 'common') r"
+)
+
+_TIDY = "regexp_replace(regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ' +', ' ', 'g'), '/ +', '/', 'g')"
+
+CLEAN_COLUMNS_SQL = (
+    "SELECT identifier, catalog, " + _TIDY.format(x="title") + " AS title, " + _TIDY.format(x="description") + " AS description, "
+    "list_transform(string_split(product, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS product, "
+    "CASE WHEN is_restricted IS NULL THEN NULL ELSE upper(regexp_replace(is_restricted, '^\\s+|\\s+$', '', 'g')) NOT IN ('F', 'FALSE', '0', '') END AS is_restricted "
+    "FROM (SELECT DISTINCT * FROM cat_datasets)"
+)
+
+MEMBERS_LATEST_SQL = """
+SELECT catalog, dataset, identifier, c AS created_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY catalog, dataset ORDER BY c DESC, identifier DESC) AS _rn FROM (
+    SELECT catalog, dataset, identifier, try_strptime(created_date, '%Y-%m-%dT%H:%M:%SZ') AS c FROM series_members
+    WHERE regexp_matches(created_date, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$'))
+  WHERE c IS NOT NULL)
+WHERE _rn = 1"""
+
+MEMBERS_IN_RANGE_SQL = (
+    "SELECT DISTINCT catalog, dataset, identifier, t AS member_time FROM (SELECT catalog, dataset, identifier, "
+    + _dt("identifier")
+    + " AS t FROM series_members) WHERE t IS NOT NULL AND CAST(t AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+)
+
+READ_SERIES_RANGE_SQL = (
+    "SELECT r.* FROM series_rows r JOIN " + _BUSIEST + " b ON r.dataset = b.dataset "
+    "WHERE r.series_member IN (SELECT m.identifier FROM series_members m, " + _SPAN + " s WHERE m.catalog = b.catalog AND m.dataset = b.dataset "
+    "AND CAST(" + _dt("m.identifier") + " AS DATE) BETWEEN s.lo AND s.mid) "
+    "AND ((r.fx_rate >= 1.0 AND r.source = 'VENUE_A') OR r.source IN ('VENUE_B', 'VENUE_C '))"
+)
+
+READ_SERIES_LATEST_SQL = (
+    "SELECT r.* FROM series_rows r JOIN (SELECT l.* FROM (" + MEMBERS_LATEST_SQL + ") l JOIN " + _BUSIEST + " b "
+    "ON l.catalog = b.catalog AND l.dataset = b.dataset) x ON r.dataset = x.dataset AND r.series_member = x.identifier"
+)
+
+READ_SERIES_LABEL_SQL = (
+    "WITH b AS " + _BUSIEST + ", s AS " + _SPAN + ", lab AS (SELECT strftime(lo, '%Y-%m-%d') AS label, lo AS d FROM s), "
+    "mine AS (SELECT m.identifier FROM series_members m JOIN b ON m.catalog = b.catalog AND m.dataset = b.dataset), "
+    "exact AS (SELECT identifier FROM mine, lab WHERE identifier = lab.label), "
+    "bydate AS (SELECT identifier FROM mine, lab WHERE CAST(" + _dt("identifier") + " AS DATE) = lab.d), "
+    "chosen AS (SELECT identifier FROM exact UNION ALL SELECT identifier FROM bydate WHERE NOT EXISTS (SELECT 1 FROM exact)) "
+    "SELECT r.* FROM series_rows r JOIN b ON r.dataset = b.dataset WHERE r.series_member IN (SELECT identifier FROM chosen)"
+)
+
+READ_AS_OF_SQL = (
+    "WITH d AS (SELECT dataset, identifier, CAST(" + _dt("identifier") + " AS DATE) AS dd FROM series_members), "
+    "c AS (SELECT dataset, identifier FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY dd DESC, identifier DESC) AS _rn "
+    "FROM d WHERE dd IS NOT NULL AND dd <= DATE '2024-06-30') WHERE _rn = 1) "
+    "SELECT r.* FROM series_rows r JOIN c ON r.dataset = c.dataset AND r.series_member = c.identifier"
+)
+
+MEMBER_DIFF_SQL = (
+    "WITH b AS " + _BUSIEST + ", two AS (SELECT DISTINCT m.identifier FROM series_members m JOIN b ON m.catalog = b.catalog AND m.dataset = b.dataset "
+    "WHERE regexp_matches(m.identifier, '^\\d{8}$') ORDER BY m.identifier DESC LIMIT 2), "
+    "p AS (SELECT max(identifier) AS new, min(identifier) AS old FROM two), "
+    "cnt AS (SELECT currency_pair, instrument_name, fx_rate, bid, ask, source, "
+    "count(*) FILTER (WHERE r.series_member = p.old) AS a, count(*) FILTER (WHERE r.series_member = p.new) AS n "
+    "FROM series_rows r, b, p WHERE r.dataset = b.dataset AND r.series_member IN (p.old, p.new) "
+    "GROUP BY currency_pair, instrument_name, fx_rate, bid, ask, source) "
+    "SELECT currency_pair, instrument_name, fx_rate, bid, ask, source, CASE WHEN n > a THEN 'added' ELSE 'removed' END AS change, "
+    "abs(n - a) AS count FROM cnt WHERE a <> n"
+)
+
+FILTER_DNF_SQL = """
+SELECT * FROM series_rows
+WHERE (currency_pair = 'VELTOM' AND fx_rate > 1.0) OR (bid IS NULL OR bid = 1.0) OR NOT coalesce(source IN ('VENUE_A', 'VENUE_B'), false)"""
+
+SCAN_CHANGE_FEED_SQL = (
+    "SELECT poll_id, dataset_pos, dist_pos, polled_at, distribution_key, last_modified, size, checksum, sha256, catalog, dataset, "
+    "series_member, format, storage, version FROM " + _FEED_ROWS
+)
+
+FEED_STATE_SQL = "SELECT catalog, dataset, series_member, format, url, size, sha256, last_modified, poll_id FROM " + _FEED_STATE
+
+ROUTE_NAMED_FILES_SQL = (
+    "WITH fl AS (SELECT identifier AS dataset, catalog, bool_or(coalesce(is_raw_data, true)) AS is_raw FROM cat_datasets GROUP BY identifier, catalog) "
+    "SELECT v.path, "
+    "CASE WHEN v.valid AND fl.is_raw IS NOT NULL THEN v.parts[1] END AS dataset, "
+    "CASE WHEN v.valid AND fl.is_raw IS NOT NULL THEN v.parts[2] END AS catalog, "
+    "CASE WHEN v.valid AND fl.is_raw IS NOT NULL THEN v.parts[3] END AS series_member, "
+    "CASE WHEN v.valid AND fl.is_raw IS NOT NULL THEN (CASE WHEN fl.is_raw AND v.rest NOT IN (" + _FORMAT_LIST + ") THEN 'raw' ELSE v.rest END) END AS format, "
+    "CASE WHEN NOT v.valid THEN 'bad_name' WHEN fl.is_raw IS NULL THEN 'unknown_dataset' END AS reason "
+    "FROM " + _NAMES + " v LEFT JOIN fl ON v.valid AND fl.dataset = v.parts[1] AND fl.catalog = v.parts[2]"
+)
+
+LIST_FILES_SQL = (
+    "SELECT path, regexp_extract(path, '[^/]*$') AS name, "
+    "CASE WHEN strpos(regexp_extract(path, '[^/]*$'), '.') > 0 THEN string_split(regexp_extract(path, '[^/]*$'), '.')[-1] ELSE '' END AS extension, "
+    "size, modified_at FROM file_blobs"
+)
+
+DATASET_LINEAGE_SQL = """
+WITH ends AS (SELECT source.dataset AS d FROM dataset_edges UNION ALL SELECT destination.dataset FROM dataset_edges),
+dd AS (SELECT d FROM ends GROUP BY d ORDER BY count(*) DESC, d NULLS FIRST LIMIT 1),
+nb AS (SELECT 'source' AS type, e.source.dataset AS ds, e.source.catalog AS cat FROM dataset_edges e, dd WHERE e.destination.dataset = dd.d
+       UNION SELECT 'produced', e.destination.dataset, e.destination.catalog FROM dataset_edges e, dd WHERE e.source.dataset = dd.d),
+k AS (SELECT identifier AS ds, catalog AS cat, bool_or(coalesce(status = 'Restricted', false)) AS restricted, max(title) AS title
+      FROM cat_datasets GROUP BY identifier, catalog)
+SELECT nb.type,
+  CASE WHEN k.ds IS NOT NULL AND k.restricted THEN 'Access Restricted' ELSE nb.ds END AS dataset_identifier,
+  CASE WHEN k.ds IS NULL OR k.restricted THEN 'Access Restricted' ELSE k.title END AS title,
+  CASE WHEN k.ds IS NOT NULL AND k.restricted THEN 'Access Restricted' ELSE nb.cat END AS catalog
+FROM nb LEFT JOIN k ON nb.ds = k.ds AND nb.cat = k.cat"""
+
+ATTRIBUTE_LINEAGE_SQL = """
+WITH t AS (SELECT target FROM attribute_edges WHERE target.entity_type = 'Dataset' AND target.data_space IS NOT NULL
+           GROUP BY target ORDER BY count(*) DESC, target.entity_identifier, target.attribute_identifier, target.data_space LIMIT 1)
+SELECT DISTINCT e.source.entity_type AS entity_type, e.source.entity_identifier AS entity_identifier,
+  e.source.attribute_identifier AS attribute_identifier, e.source.data_space AS data_space
+FROM attribute_edges e, t
+WHERE e.target.entity_type = t.target.entity_type AND e.target.entity_identifier = t.target.entity_identifier
+  AND e.target.attribute_identifier = t.target.attribute_identifier AND e.target.data_space = t.target.data_space"""
+
+ATTRIBUTE_TERMS_SQL = """
+SELECT catalog, dataset, regexp_replace(identifier, '^\\s+|\\s+$', '', 'g') AS attribute, term, bool_or(is_key_data_element) AS is_kde
+FROM attribute_specs GROUP BY catalog, dataset, regexp_replace(identifier, '^\\s+|\\s+$', '', 'g'), term"""
+
+_CLOSURE = """(
+  WITH RECURSIVE e AS (SELECT DISTINCT source.dataset AS sd, source.catalog AS sc, destination.dataset AS dd, destination.catalog AS dc FROM dataset_edges),
+  n AS (SELECT count(*) AS k FROM (SELECT sd, sc FROM e UNION SELECT dd, dc FROM e)),
+  walk(nd, nc, ad, ac, hops) AS (
+    SELECT dd, dc, sd, sc, 1 FROM e
+    UNION
+    SELECT w.nd, w.nc, e.sd, e.sc, w.hops + 1 FROM walk w JOIN e ON e.dd IS NOT DISTINCT FROM w.ad AND e.dc IS NOT DISTINCT FROM w.ac
+    WHERE w.hops < (SELECT k FROM n))
+  SELECT nd, nc, ad, ac, min(hops) AS hops FROM walk GROUP BY nd, nc, ad, ac)"""
+
+LINEAGE_CLOSURE_SQL = (
+    "SELECT nd AS dataset, nc AS catalog, ad AS ancestor_dataset, ac AS ancestor_catalog, CAST(hops AS INTEGER) AS hops FROM " + _CLOSURE
+)
+
+LINEAGE_IMPACT_SQL = (
+    "SELECT ad AS dataset, ac AS catalog, "
+    "count(DISTINCT CASE WHEN NOT (nd IS NOT DISTINCT FROM ad AND nc IS NOT DISTINCT FROM ac) THEN struct_pack(d := nd, c := nc) END) AS descendants, "
+    "CAST(coalesce(max(CASE WHEN NOT (nd IS NOT DISTINCT FROM ad AND nc IS NOT DISTINCT FROM ac) THEN hops END), 0) AS INTEGER) AS depth "
+    "FROM " + _CLOSURE + " GROUP BY ad, ac"
+)
+
+LINEAGE_CYCLES_SQL = (
+    "WITH c AS " + _CLOSURE + ", m AS (SELECT a.nd, a.nc, a.ad, a.ac FROM c a JOIN c b ON a.nd IS NOT DISTINCT FROM b.ad "
+    "AND a.nc IS NOT DISTINCT FROM b.ac AND a.ad IS NOT DISTINCT FROM b.nd AND a.ac IS NOT DISTINCT FROM b.nc), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY nd, nc ORDER BY ad ASC NULLS FIRST, ac ASC NULLS FIRST) AS _rn, "
+    "count(*) OVER (PARTITION BY nd, nc) AS size FROM m) "
+    "SELECT nd AS dataset, nc AS catalog, ad AS component_dataset, ac AS component_catalog, size FROM o WHERE _rn = 1"
+)
+
+PUBLICATION_LAG_SQL = """
+WITH m AS (SELECT DISTINCT catalog, dataset, identifier, created_date FROM series_members
+           WHERE regexp_matches(identifier, '^\\d{8}$') AND try_strptime(identifier, '%Y%m%d') IS NOT NULL),
+l AS (SELECT catalog, dataset,
+        (epoch(try_strptime(created_date, '%Y-%m-%dT%H:%M:%SZ')) - epoch(try_strptime(identifier, '%Y%m%d'))) / 3600.0 AS lag
+      FROM m WHERE regexp_matches(created_date, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$'))
+SELECT catalog, dataset, count(*) AS members, min(lag) AS min_lag_hours, quantile_disc(lag, 0.5) AS median_lag_hours,
+  max(lag) AS max_lag_hours, count(*) FILTER (WHERE lag > 48) AS late_members
+FROM l WHERE lag IS NOT NULL GROUP BY catalog, dataset"""
+
+STALE_DATASETS_SQL = (
+    "WITH ds AS (SELECT DISTINCT catalog, identifier AS dataset, lower(regexp_replace(frequency, '^\\s+|\\s+$', '', 'g')) AS frequency "
+    "FROM cat_datasets WHERE lower(regexp_replace(frequency, '^\\s+|\\s+$', '', 'g')) IN ('daily', 'weekly', 'monthly')), "
+    "last AS (SELECT catalog, dataset, max(d) AS last_member_date FROM (SELECT catalog, dataset, CAST(" + _dt("identifier") + " AS DATE) AS d "
+    "FROM series_members) WHERE d <= DATE '2024-12-31' GROUP BY catalog, dataset) "
+    "SELECT ds.catalog, ds.dataset, ds.frequency, l.last_member_date, CAST(DATE '2024-12-31' - l.last_member_date AS INTEGER) AS lag_days "
+    "FROM ds LEFT JOIN last l ON ds.catalog = l.catalog AND ds.dataset = l.dataset "
+    "WHERE l.last_member_date IS NULL OR (DATE '2024-12-31' - l.last_member_date) > "
+    "CASE ds.frequency WHEN 'daily' THEN 3 WHEN 'weekly' THEN 7 ELSE 31 END"
+)
+
+MEMBER_GAPS_SQL = """
+WITH daily AS (SELECT DISTINCT catalog, identifier AS dataset FROM cat_datasets WHERE lower(regexp_replace(frequency, '^\\s+|\\s+$', '', 'g')) = 'daily'),
+dated AS (SELECT DISTINCT m.catalog, m.dataset, CAST(try_strptime(m.identifier, '%Y%m%d') AS DATE) AS d FROM series_members m
+          JOIN daily y ON m.catalog = y.catalog AND m.dataset = y.dataset
+          WHERE regexp_matches(m.identifier, '^\\d{8}$') AND try_strptime(m.identifier, '%Y%m%d') IS NOT NULL),
+spans AS (SELECT catalog, dataset, min(d) AS lo, max(d) AS hi FROM dated GROUP BY catalog, dataset HAVING count(*) >= 2),
+days AS (SELECT catalog, dataset, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM spans)
+SELECT catalog, dataset, missing_date FROM days
+WHERE isodow(missing_date) BETWEEN 1 AND 5
+  AND NOT EXISTS (SELECT 1 FROM dated WHERE dated.catalog = days.catalog AND dated.dataset = days.dataset AND dated.d = days.missing_date)"""
+
+CATALOG_QUALITY_REPORT_SQL = (
+    "WITH links AS (SELECT DISTINCT lower(ds) AS l FROM " + _LINKS + "), "
+    "attrs AS (SELECT DISTINCT catalog, dataset FROM attribute_specs), "
+    "r AS (SELECT d.*, (lk.l IS NOT NULL) AS linked, (a.dataset IS NOT NULL) AS has_attrs FROM cat_datasets d "
+    "LEFT JOIN links lk ON lower(d.identifier) = lk.l LEFT JOIN attrs a ON a.catalog = d.catalog AND a.dataset = d.identifier) "
+    "SELECT catalog, count(DISTINCT identifier) AS datasets, "
+    "count(DISTINCT CASE WHEN title IS NULL OR regexp_replace(title, '^\\s+|\\s+$', '', 'g') = '' THEN identifier END) AS missing_title, "
+    "count(DISTINCT CASE WHEN created_date IS NOT NULL AND " + _dt("created_date") + " IS NULL THEN identifier END) AS bad_created_date, "
+    "count(DISTINCT CASE WHEN status IS NULL OR status NOT IN ('Available', 'Subscribed', 'Restricted', 'Unavailable') THEN identifier END) AS odd_status, "
+    "count(DISTINCT CASE WHEN NOT linked THEN identifier END) AS unlinked, "
+    "count(DISTINCT CASE WHEN NOT has_attrs THEN identifier END) AS no_attributes "
+    "FROM r GROUP BY catalog"
+)
+
+PARSE_EVENTS_SQL = "SELECT * FROM " + _EVENTS
+
+DEDUPE_EVENTS_SQL = "SELECT * FROM " + _DEDUPED
+
+NOTIFICATION_MEMBER_RECONCILE_SQL = (
+    "WITH a AS (SELECT DISTINCT catalog, dataset, series_member FROM " + _DEDUPED + " WHERE type = 'DatasetSeriesMemberCreated' "
+    "AND catalog IS NOT NULL AND dataset IS NOT NULL AND series_member IS NOT NULL), "
+    "l AS (SELECT DISTINCT catalog, dataset, identifier AS series_member FROM series_members) "
+    "SELECT *, 'announced_only' AS status FROM (SELECT * FROM a EXCEPT SELECT * FROM l) "
+    "UNION ALL SELECT *, 'listed_only' FROM (SELECT * FROM l EXCEPT SELECT * FROM a)"
+)
+
+def _chunked(size: int) -> str:
+    """(path, parts, digest, part_digests) of every file at the chunk size, as DuckDB SQL."""
+    return (
+        "(WITH f AS (SELECT path, content, CAST(ceil(octet_length(content) / " + str(float(size)) + ") AS INTEGER) AS parts FROM file_blobs), "
+        "c AS (SELECT f.path, t.i, sha256(from_hex(substring(hex(f.content), t.i * " + str(2 * size) + " + 1, " + str(2 * size) + "))) AS h "
+        "FROM f, unnest(range(f.parts)) AS t(i)), "
+        "g AS (SELECT path, string_agg(h, '' ORDER BY i) AS hs, list(to_base64(unhex(h)) ORDER BY i) AS pd FROM c GROUP BY path) "
+        "SELECT f.path, f.parts, CASE WHEN f.parts <= 1 THEN to_base64(unhex(sha256(f.content))) "
+        "ELSE to_base64(unhex(sha256(from_hex(g.hs)))) END AS digest, coalesce(g.pd, []::VARCHAR[]) AS part_digests "
+        "FROM f LEFT JOIN g ON f.path = g.path)"
+    )
+
+
+BUILD_MANIFEST_SQL = (
+    "WITH fl AS (SELECT catalog, identifier AS dataset, bool_or(coalesce(is_raw_data, true)) AS is_raw FROM cat_datasets GROUP BY catalog, identifier) "
+    "SELECT v.path, concat_ws('/', v.parts[2], 'datasets', v.parts[1], 'datasetseries', v.parts[3], 'distributions', "
+    "CASE WHEN coalesce(fl.is_raw, true) AND v.rest NOT IN (" + _FORMAT_LIST + ") THEN 'raw' ELSE v.rest END) AS url, "
+    "f.modified_at AS mtime, d.digest AS sha256 "
+    "FROM " + _NAMES + " v JOIN file_blobs f ON f.path = v.path JOIN " + _chunked(5 * 1024 * 1024) + " d ON d.path = v.path "
+    "LEFT JOIN fl ON fl.catalog = v.parts[2] AND fl.dataset = v.parts[1] "
+    "WHERE v.valid AND starts_with(v.path, 'common/')"
+)
+
+SYNC_DIFF_SQL = (
+    "WITH l AS (" + BUILD_MANIFEST_SQL + "), r AS (SELECT url, sha256 FROM " + _FEED_STATE + " WHERE catalog = 'common') "
+    "SELECT l.url, l.path, l.sha256 AS local_sha256, r.sha256 AS remote_sha256, CASE WHEN r.url IS NULL THEN 'new' ELSE 'changed' END AS label "
+    "FROM l LEFT JOIN r ON l.url = r.url WHERE r.url IS NULL OR l.sha256 <> r.sha256"
+)
+
+CHUNKED_DIGEST_SQL = "SELECT * FROM " + _chunked(5 * 1024 * 1024)
+
+DUPLICATE_CONTENT_FILES_SQL = (
+    "SELECT to_base64(unhex(sha256(f.content))) AS digest, f.size, count(*) AS copies, list_sort(list(f.path)) AS paths, "
+    "list_sort(list_distinct(list(CASE WHEN v.valid THEN v.parts[1] END))) AS datasets "
+    "FROM file_blobs f JOIN " + _NAMES + " v ON v.path = f.path WHERE f.size > 0 GROUP BY f.content, f.size HAVING count(*) >= 2"
+)
+
+INDEX_EMBEDDINGS_SQL = """
+SELECT knowledge_base, doc_uid, index_name, chunk_id, content, vector, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY knowledge_base, doc_uid ORDER BY loaded_at DESC) AS _rn
+  FROM kb_chunks WHERE vector IS NOT NULL AND len(vector) = 64)
+WHERE _rn = 1"""
