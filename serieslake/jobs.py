@@ -44,14 +44,16 @@ HOME_CATALOG = "common"
 
 
 def busiest_dataset(t: Tables) -> tuple[str, str]:
-    """(catalog, dataset) with the most distinct member identifiers; ties by name."""
-    r = (
-        t.series_members.groupBy("catalog", "dataset")
+    """The dataset with the most payload rows, in the catalog that lists the most of its members; ties by name."""
+    d = t.series_rows.groupBy("dataset").count().orderBy(F.desc("count"), "dataset").first()["dataset"]
+    c = (
+        t.series_members.filter(F.col("dataset") == d)
+        .groupBy("catalog")
         .agg(F.count_distinct("identifier").alias("n"))
-        .orderBy(F.desc("n"), "catalog", "dataset")
-        .first()
+        .orderBy(F.desc("n"), "catalog")
+        .first()["catalog"]
     )
-    return r["catalog"], r["dataset"]
+    return c, d
 
 
 def busiest_mirror_dataset(t: Tables) -> tuple[str, str]:
@@ -69,9 +71,10 @@ def busiest_mirror_dataset(t: Tables) -> tuple[str, str]:
 
 
 def member_span(t: Tables, catalog: str, dataset: str) -> tuple[str, str]:
-    """A range over the first half of a dataset's dated members, as 'yyyyMMdd:yyyyMMdd'."""
-    d = t.series_members.filter((F.col("catalog") == catalog) & (F.col("dataset") == dataset)).select(parse_date("identifier").alias("d"))
-    r = d.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    """The first half of the dated members of a dataset that have payload rows, as ('yyyyMMdd', 'yyyyMMdd')."""
+    with_rows = t.series_rows.filter(F.col("dataset") == dataset).select(F.col("series_member").alias("identifier")).distinct()
+    mine = t.series_members.filter((F.col("catalog") == catalog) & (F.col("dataset") == dataset)).join(with_rows, "identifier", "left_semi")
+    r = mine.select(parse_date("identifier").alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     lo, hi = r["lo"], r["hi"]
     mid = lo + (hi - lo) / 2
     return lo.strftime("%Y%m%d"), mid.strftime("%Y%m%d")
@@ -552,13 +555,15 @@ def event_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 # parameters chosen the same way; tests compare the two.
 
 _BUSIEST = (
-    "(SELECT catalog, dataset FROM series_members GROUP BY catalog, dataset "
-    "ORDER BY count(DISTINCT identifier) DESC, catalog, dataset LIMIT 1)"
+    "(SELECT m.catalog, m.dataset FROM series_members m JOIN "
+    "(SELECT dataset FROM series_rows GROUP BY dataset ORDER BY count(*) DESC, dataset LIMIT 1) r ON m.dataset = r.dataset "
+    "GROUP BY m.catalog, m.dataset ORDER BY count(DISTINCT m.identifier) DESC, m.catalog LIMIT 1)"
 )
 _SPAN = (
     "(SELECT lo, lo + CAST(floor(datediff('day', lo, hi) / 2) AS INTEGER) AS mid FROM "
     "(SELECT min(CAST(" + _dt("m.identifier") + " AS DATE)) AS lo, max(CAST(" + _dt("m.identifier") + " AS DATE)) AS hi "
-    "FROM series_members m JOIN " + _BUSIEST + " b ON m.catalog = b.catalog AND m.dataset = b.dataset))"
+    "FROM series_members m JOIN " + _BUSIEST + " b ON m.catalog = b.catalog AND m.dataset = b.dataset "
+    "WHERE m.identifier IN (SELECT series_member FROM series_rows WHERE dataset = b.dataset)))"
 )
 _FEED_ROWS = """(
   WITH d AS (SELECT poll_id, polled_at, unnest(datasets) AS d, generate_subscripts(datasets, 1) - 1 AS dataset_pos FROM change_feed),
