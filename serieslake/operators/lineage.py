@@ -1,10 +1,10 @@
 """Dataset and attribute lineage: one-hop neighbours, closures, impact and cycles.
 
 Edges run upstream (source) to downstream (destination). Multi-hop questions
-use a breadth-first transitive closure computed as iterated joins: each round
-joins only the newest pairs (the frontier) with the edges, so every pair is
-found once, at its shortest hop count, and cycles end the loop because no new
-pair appears. Each round's result is checkpointed to cut lineage.
+use a transitive closure with shortest hop counts, computed breadth-first by
+joining each round's new pairs with the edges; every round is checkpointed
+to cut lineage. Nodes become text keys (JSON of the node struct), so joins
+are on one non-null column and null fields compare equal.
 """
 
 from __future__ import annotations
@@ -78,30 +78,28 @@ def _node_key(node: Column) -> Column:
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
-    """All (node, ancestor, hops) pairs with a directed path ancestor -> node, at the shortest hop count.
-
-    ``edges`` has text keys ``src`` and ``dst``. Breadth-first: round k adds
-    the pairs first reached at k hops, by joining the previous round's new
-    pairs with the edges. Stops when a round adds nothing, so cycles end.
+    """All (node, anc, hops) with a directed path anc -> node, at the shortest hop count.
+
+    ``edges`` has text keys ``src`` and ``dst``. Breadth-first, semi-naive:
+    round k joins only the pairs first found in round k-1 (the frontier)
+    with the edges and keeps the pairs not seen before, so each pair is
+    found once, at its shortest hop count, and cycles end the loop because
+    no new pair appears. Each round's new pairs are checkpointed; the
+    closure is the union of those checkpointed pieces, so its lineage stays
+    one scan per round.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst").distinct().checkpoint()
-    closure = e.select(F.col("dst").alias("node"), F.col("src").alias("anc"), F.lit(1).alias("hops")).checkpoint()
-    frontier = closure
+    frontier = e.select(F.col("dst").alias("node"), F.col("src").alias("anc"), F.lit(1).alias("hops")).checkpoint()
+    closure = frontier
     hops = 1
     while True:
         hops += 1
-        step = (
-            frontier.join(e, frontier["anc"] == e["dst"])
-            .select(frontier["node"], e["src"].alias("anc"))
-            .distinct()
-        )
-        new = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti").withColumn("hops", F.lit(hops))
-        new = new.checkpoint()
+        step = frontier.join(e, frontier["anc"] == e["dst"]).select(frontier["node"], e["src"].alias("anc")).distinct()
+        new = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
         if new.isEmpty():
             return closure
-        closure = closure.unionByName(new).checkpoint()
+        closure = closure.unionByName(new)
         frontier = new
 
 

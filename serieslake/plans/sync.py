@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.catalog import datasets_in_products
 from serieslake.operators.manifest import MANIFEST_COLUMNS, build_manifest, sync_diff
-from serieslake.plans.transfer import _store, write_files
+from serieslake.plans.transfer import store_of, write_files
 from serieslake.sources.change_feed import feed_state
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ class StateFolder:
     def _versions(self) -> list[int]:
         from pyarrow import fs
 
-        filesystem, base = _store(self.root)
+        filesystem, base = store_of(self.root)
         info = filesystem.get_file_info(fs.FileSelector(f"{base}/{self.name}", allow_not_found=True))
         out = []
         for i in info:

@@ -28,9 +28,12 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def _store(root: str):
+def store_of(root: str):
+    """(pyarrow filesystem, base path) of a folder URI or local path."""
     from pyarrow import fs
 
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = root[len("file:") :]
     if "://" not in root:
         return fs.LocalFileSystem(), root.rstrip("/")
     filesystem, base = fs.FileSystem.from_uri(root)
@@ -46,7 +49,7 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
     ship_package(rows.sparkSession)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _store(root)
+        filesystem, base = store_of(root)
         for batch in batches:
             keys, targets, oks, errors = [], [], [], []
             for key, target, content in zip(

@@ -16,8 +16,14 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "serieslake") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, adaptive execution."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "serieslake", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI, adaptive execution.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a folder every executor
+    can reach); it can only be given when the session is first built.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -32,6 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -44,19 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; a cluster without it is an error, since executors need a folder
     they all see.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if root:
         spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="serieslake-ckpt-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

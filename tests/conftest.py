@@ -17,8 +17,8 @@ def spark():
 
     os.environ.setdefault("PYTHONPATH", ROOT)
     session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="serieslake-test-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-test-"))
     yield session
     SparkSession.getActiveSession() and session.stop()
 
