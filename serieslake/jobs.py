@@ -483,6 +483,14 @@ def distinct_digests_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_digests_approx(Tables(spark, root).change_feed)
 
 
+def payload_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payload_quality(Tables(spark, root).series_rows)
+
+
+def feed_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feed_churn(Tables(spark, root).change_feed)
+
+
 def index_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     return index_embeddings(Tables(spark, root).kb_chunks, 64)
 
@@ -916,3 +924,21 @@ SELECT knowledge_base, doc_uid, index_name, chunk_id, content, vector, loaded_at
   SELECT *, row_number() OVER (PARTITION BY knowledge_base, doc_uid ORDER BY loaded_at DESC) AS _rn
   FROM kb_chunks WHERE vector IS NOT NULL AND len(vector) = 64)
 WHERE _rn = 1"""
+
+PAYLOAD_QUALITY_SQL = """
+WITH s AS (SELECT dataset, series_member, count(*) AS rows,
+             count(*) FILTER (WHERE fx_rate IS NULL) AS null_rate_rows,
+             count(*) FILTER (WHERE bid IS NULL OR ask IS NULL) AS no_quote_rows,
+             count(*) FILTER (WHERE regexp_matches(series_member, '^\\d{8}$') AND date <> CAST(series_member AS INTEGER)) AS off_date_rows
+           FROM series_rows GROUP BY dataset, series_member),
+d AS (SELECT dataset, series_member, count(*) AS n FROM (SELECT DISTINCT * FROM series_rows) GROUP BY dataset, series_member)
+SELECT s.dataset, s.series_member, s.rows, s.rows - d.n AS repeated_rows, null_rate_rows, no_quote_rows, off_date_rows
+FROM s JOIN d ON s.dataset = d.dataset AND s.series_member = d.series_member"""
+
+FEED_CHURN_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER w AS _n, lag(sha256) OVER w AS _prev FROM " + _FEED_ROWS + " "
+    "WINDOW w AS (PARTITION BY catalog, dataset, series_member, format ORDER BY poll_id, dataset_pos, dist_pos)) "
+    "SELECT catalog, strftime(polled_at, '%Y-%m') AS month, count(*) FILTER (WHERE _n = 1) AS first_reports, "
+    "count(*) FILTER (WHERE _n > 1 AND _prev <> sha256) AS changed_reports, "
+    "count(*) FILTER (WHERE _n > 1 AND NOT (_prev <> sha256)) AS unchanged_reports FROM r GROUP BY catalog, strftime(polled_at, '%Y-%m')"
+)

@@ -17,7 +17,7 @@ from serieslake.operators.catalog import product_links
 from serieslake.operators.integrity import verify_checksums
 from serieslake.operators.members import members_latest
 from serieslake.session import ship_package
-from serieslake.sources.change_feed import feed_state
+from serieslake.sources.change_feed import feed_state, scan_change_feed
 from serieslake.sources.files import _text_lines, csv_fields, zip_entries
 
 FAILED_STATUSES = ("mismatch", "missing", "unsupported")
@@ -256,3 +256,45 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     return per_member.select(
         "catalog", "dataset", "format", "series_member", "columns", F.when(prev.isNull(), F.lit(False)).otherwise(F.col("columns") != prev).alias("changed")
     )
+
+
+def payload_quality(series_rows: DataFrame) -> DataFrame:
+    """Per published member: rows, repeated rows, missing rates and rows dated away from the member's date.
+
+    ``off_date_rows`` counts rows whose ``date`` differs from the member's
+    identifier read as yyyyMMdd (members that are not dates count none);
+    ``repeated_rows`` is rows minus distinct rows. Two aggregates, both
+    combined map-side, so a hot member is reduced before the shuffle.
+    """
+    member_day = F.when(F.col("series_member").rlike(r"^\d{8}$"), F.col("series_member").try_cast("int"))
+    stats = series_rows.groupBy("dataset", "series_member").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(F.col("fx_rate").isNull(), 1)).alias("null_rate_rows"),
+        F.count(F.when(F.col("bid").isNull() | F.col("ask").isNull(), 1)).alias("no_quote_rows"),
+        F.count(F.when(member_day.isNotNull() & (F.col("date") != member_day), 1)).alias("off_date_rows"),
+    )
+    distinct = series_rows.distinct().groupBy("dataset", "series_member").agg(F.count("*").alias("_distinct"))
+    return stats.join(distinct, ["dataset", "series_member"]).select(
+        "dataset", "series_member", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
+        "null_rate_rows", "no_quote_rows", "off_date_rows",
+    )
+
+
+def feed_churn(change_feed: DataFrame) -> DataFrame:
+    """Per catalog and poll month: distributions reported for the first time, with a new digest, or unchanged.
+
+    Each report is compared with the previous report of the same
+    distribution (by poll, then position), a window partitioned by the
+    distribution, so per-distribution histories are the only sorted groups.
+    """
+    rows = scan_change_feed(change_feed)
+    key = ["catalog", "dataset", "series_member", "format"]
+    w = Window.partitionBy(*key).orderBy("poll_id", "dataset_pos", "dist_pos")
+    prev = F.lag("sha256").over(w)
+    first = F.row_number().over(w) == 1
+    marked = rows.select("catalog", F.date_format("polled_at", "yyyy-MM").alias("month"), first.alias("_first"), (prev != F.col("sha256")).alias("_changed"))
+    return marked.groupBy("catalog", "month").agg(
+        F.count(F.when(F.col("_first"), 1)).alias("first_reports"),
+        F.count(F.when(~F.col("_first") & F.col("_changed"), 1)).alias("changed_reports"),
+        F.count(F.when(~F.col("_first") & ~F.col("_changed"), 1)).alias("unchanged_reports"),
+    )
