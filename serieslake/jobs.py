@@ -343,13 +343,9 @@ def sync_diff_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_status_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mirror against remote state for every catalog of the records, one manifest scan."""
     t = Tables(spark, root)
-    fb = t.file_blobs
-    cats = sorted({r[0] for r in fb.select(F.substring_index("path", "/", 1)).distinct().collect()})
-    local = None
-    for c in cats:
-        m = manifest.build_manifest(fb, t.cat_datasets, c)
-        local = m if local is None else local.unionByName(m)
+    local = manifest.build_manifest(t.file_blobs, t.cat_datasets, None)
     return manifest.sync_status_report(local, feed.feed_state(t.change_feed))
 
 
@@ -942,3 +938,139 @@ FEED_CHURN_SQL = (
     "count(*) FILTER (WHERE _n > 1 AND _prev <> sha256) AS changed_reports, "
     "count(*) FILTER (WHERE _n > 1 AND NOT (_prev <> sha256)) AS unchanged_reports FROM r GROUP BY catalog, strftime(polled_at, '%Y-%m')"
 )
+
+NORMALIZE_DATES_SQL = (
+    "WITH t AS (SELECT DISTINCT regexp_replace(x, '^\\s+|\\s+$', '', 'g') AS text FROM ("
+    "SELECT created_date AS x FROM cat_datasets UNION ALL SELECT modified_date FROM cat_datasets "
+    "UNION ALL SELECT release_date FROM cat_products UNION ALL SELECT available_from FROM attribute_specs "
+    "UNION ALL SELECT identifier FROM series_members) WHERE x IS NOT NULL), "
+    "p AS (SELECT text, " + _dt("text") + " AS ts FROM t) "
+    "SELECT text, strftime(ts, '%Y-%m-%d') AS date_text, "
+    "CASE WHEN strftime(ts, '%H:%M:%S') = '00:00:00' THEN strftime(ts, '%Y-%m-%d') ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S') END AS member_text FROM p"
+)
+
+_TITLE_CASE = (
+    "array_to_string(list_transform(regexp_extract_all({x}, '([A-Za-z]+|[^A-Za-z]+)', 1), "
+    "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), '')"
+)
+_LENIENT = "(CASE WHEN {x} IS NULL THEN NULL ELSE upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')) NOT IN ('F', 'FALSE', '0', '') END)"
+
+
+def _date_text(x: str) -> str:
+    return "strftime(" + _dt(x) + ", '%Y-%m-%d')"
+
+
+def _filled(x: str, default: str) -> str:
+    return "coalesce(nullif(" + _TIDY.format(x=x) + ", ''), " + default + ")"
+
+
+NORMALIZE_PRODUCTS_SQL = (
+    "WITH n AS (SELECT *, replace(" + _TIDY.format(x="identifier") + ", ' ', '_') AS _id FROM (SELECT DISTINCT * FROM cat_products)), "
+    "m AS (SELECT *, " + _filled("title", _TITLE_CASE.format(x="replace(_id, '_', ' ')")) + " AS _title FROM n) "
+    "SELECT _id AS identifier, catalog, _title AS title, " + _filled("short_abstract", "_title") + " AS short_abstract, "
+    + _filled("description", "_title") + " AS description, category, coalesce(region, ['Global']) AS region, "
+    "coalesce(" + _LENIENT.format(x="is_active") + ", true) AS is_active, " + _date_text("release_date") + " AS release_date, "
+    "status, dataset, tag FROM m"
+)
+
+NORMALIZE_DATASETS_SQL = (
+    "WITH n AS (SELECT *, replace(" + _TIDY.format(x="identifier") + ", ' ', '_') AS _id FROM (SELECT DISTINCT * FROM cat_datasets)), "
+    "m AS (SELECT *, " + _filled("title", _TITLE_CASE.format(x="replace(_id, '_', ' ')")) + " AS _title FROM n) "
+    "SELECT _id AS identifier, catalog, _title AS title, " + _filled("description", "_title") + " AS description, "
+    "list_transform(string_split(product, ','), lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS product, "
+    "status, dataset_type, is_raw_data, coalesce(delivery_channel, ['API']) AS delivery_channel, frequency, "
+    + _date_text("created_date") + " AS created_date, " + _date_text("modified_date") + " AS modified_date, "
+    + _LENIENT.format(x="is_restricted") + " AS is_restricted, "
+    "CASE WHEN application_id IS NOT NULL THEN {'id': application_id, 'type': 'Application (SEAL)'} END AS application_id FROM m"
+)
+
+_CELL = "(CASE WHEN {x} = '' OR lower({x}) = 'nan' THEN NULL ELSE {x} END)"
+
+
+def _cell(x: str) -> str:
+    return _CELL.format(x=x)
+
+
+def _flag(x: str) -> str:
+    v = "lower(regexp_replace(" + _cell(x) + ", '^\\s+|\\s+$', '', 'g'))"
+    return "(CASE WHEN " + v + " = 'yes' THEN true WHEN " + v + " = 'no' THEN false END)"
+
+
+def _no_point_zero(x: str) -> str:
+    return "regexp_replace(" + _cell(x) + ", '^(\\d+)\\.0$', '\\1')"
+
+
+LOAD_REPORTS_SQL = (
+    "WITH c AS (SELECT " + _cell("report_process_name") + " AS title, " + _cell("report_process_description") + " AS description, "
+    + _cell("frequency") + " AS frequency, " + _cell("category") + " AS category, " + _cell("sub_category") + " AS sub_category, "
+    + _cell("business_domain") + " AS business_domain, " + _cell("regulatory_designated") + " AS _reg, "
+    + _flag("regulatory_designated") + " AS regulatory_related, " + _flag("bcbs_related") + " AS is_bcbs239_program, "
+    + _flag("mnpi_indicator") + " AS mnpi_indicator, " + _cell("report_type") + " AS risk_stripe, " + _cell("tier_type") + " AS tier_designation, "
+    + _no_point_zero("owner_node_name") + " AS _on, " + _cell("owner_node_type") + " AS _ot, "
+    + _no_point_zero("publisher_node_name") + " AS _pn, " + _cell("publisher_node_type") + " AS _pt, "
+    + _no_point_zero("publisher_node_identifier") + " AS _pi FROM report_sheet), "
+    "d AS (SELECT *, "
+    "CASE WHEN _on IS NOT NULL OR _ot IS NOT NULL THEN {'name': coalesce(_on, ''), 'type': coalesce(_ot, '')} END AS owner_node, "
+    "CASE WHEN _pn IS NOT NULL OR _pt IS NOT NULL OR _pi IS NOT NULL THEN "
+    "{'name': coalesce(_pn, ''), 'type': coalesce(_pt, ''), 'publisher_node_identifier': _pi} END AS publisher_node, "
+    "list_filter([CASE WHEN title IS NULL THEN 'title' END, CASE WHEN description IS NULL THEN 'description' END, "
+    "CASE WHEN frequency IS NULL THEN 'frequency' END, CASE WHEN category IS NULL THEN 'category' END, "
+    "CASE WHEN sub_category IS NULL THEN 'sub_category' END, CASE WHEN business_domain IS NULL THEN 'business_domain' END, "
+    "CASE WHEN _reg IS NULL THEN 'regulatory_related' END, "
+    "CASE WHEN coalesce(_on, '') = '' OR coalesce(_ot, '') = '' THEN 'owner_node.name/type' END, "
+    "CASE WHEN coalesce(_pn, '') = '' OR coalesce(_pt, '') = '' THEN 'publisher_node.name/type' END], lambda x: x IS NOT NULL) AS missing FROM c) "
+    "SELECT title, description, frequency, category, sub_category, business_domain, regulatory_related, owner_node, publisher_node, "
+    "is_bcbs239_program, mnpi_indicator, risk_stripe, tier_designation, missing, len(missing) = 0 AS valid FROM d"
+)
+
+DISTINCT_DIGESTS_APPROX_SQL = (
+    "SELECT catalog, count(*) AS distributions, count(DISTINCT sha256) AS distinct_digests FROM " + _FEED_STATE + " "
+    "WHERE coalesce(sha256, '') <> '' GROUP BY catalog"
+)
+
+_EVENT_TIME = (
+    "(CASE WHEN regexp_matches(timestamp, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z$') "
+    "THEN TRY_CAST(replace(replace(timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP) "
+    "WHEN regexp_matches(timestamp, '^\\d{4}-\\d{2}-\\d{2}$') THEN TRY_CAST(timestamp AS TIMESTAMP) END)"
+)
+
+EVENT_COUNTS_WINDOWED_SQL = (
+    "SELECT catalog, type, date_trunc('hour', t) AS window_start, count(*) AS events, min(t) AS first_event, max(t) AS last_event "
+    "FROM (SELECT catalog, type, " + _EVENT_TIME + " AS t FROM " + _DEDUPED + ") WHERE t IS NOT NULL GROUP BY catalog, type, date_trunc('hour', t)"
+)
+
+MEMBER_ARRIVAL_STREAM_SQL = (
+    "SELECT catalog, dataset, series_member, t AS event_time, n AS announcements FROM ("
+    "SELECT catalog, dataset, series_member, t, count(*) OVER w AS n, "
+    "row_number() OVER (PARTITION BY catalog, dataset ORDER BY t DESC NULLS LAST, seq DESC) AS _rn FROM ("
+    "SELECT catalog, dataset, series_member, seq, " + _EVENT_TIME + " AS t FROM " + _DEDUPED + " "
+    "WHERE type = 'DatasetSeriesMemberCreated' AND catalog IS NOT NULL AND dataset IS NOT NULL AND series_member IS NOT NULL) "
+    "WINDOW w AS (PARTITION BY catalog, dataset)) WHERE _rn = 1"
+)
+
+_RESUME_AFTER = (
+    "(SELECT min(seq) FROM " + _EVENTS + " WHERE id = (SELECT id FROM " + _EVENTS + " WHERE received_at >= "
+    "(SELECT make_timestamp(CAST((epoch_us(min(received_at)) + epoch_us(max(received_at))) / 2 AS BIGINT)) FROM " + _EVENTS + ") "
+    "ORDER BY seq LIMIT 1))"
+)
+
+RESUME_EVENTS_SQL = "SELECT * FROM " + _EVENTS + " WHERE seq > coalesce(" + _RESUME_AFTER + ", -1)"
+
+EVENT_LISTENER_SQL = "SELECT * FROM " + _DEDUPED + " WHERE seq > coalesce(" + _RESUME_AFTER + ", -1)"
+
+SYNC_STATUS_REPORT_SQL = (
+    "WITH fl AS (SELECT catalog, identifier AS dataset, bool_or(coalesce(is_raw_data, true)) AS is_raw FROM cat_datasets GROUP BY catalog, identifier), "
+    "l AS (SELECT DISTINCT v.path, concat_ws('/', v.parts[2], 'datasets', v.parts[1], 'datasetseries', v.parts[3], 'distributions', "
+    "CASE WHEN coalesce(fl.is_raw, true) AND v.rest NOT IN (" + _FORMAT_LIST + ") THEN 'raw' ELSE v.rest END) AS url, d.digest AS sha256 "
+    "FROM " + _NAMES + " v JOIN " + _chunked(5 * 1024 * 1024) + " d ON d.path = v.path "
+    "LEFT JOIN fl ON fl.catalog = v.parts[2] AND fl.dataset = v.parts[1] "
+    "WHERE v.valid AND split_part(v.path, '/', 1) IN (SELECT catalog FROM cat_datasets)), "
+    "r AS (SELECT url, sha256 FROM " + _FEED_STATE + "), "
+    "j AS (SELECT coalesce(l.url, r.url) AS url, l.url IS NOT NULL AS hl, r.url IS NOT NULL AS hr, l.sha256 AS ls, r.sha256 AS rs "
+    "FROM l FULL OUTER JOIN r ON l.url = r.url) "
+    "SELECT split_part(url, '/', 1) AS catalog, split_part(url, '/', 3) AS dataset, "
+    "count(*) FILTER (WHERE hl AND hr AND ls IS NOT DISTINCT FROM rs) AS in_sync, "
+    "count(*) FILTER (WHERE hl AND hr AND ls IS DISTINCT FROM rs) AS changed, "
+    "count(*) FILTER (WHERE hl AND NOT hr) AS local_only, count(*) FILTER (WHERE hr AND NOT hl) AS remote_only "
+    "FROM j GROUP BY split_part(url, '/', 1), split_part(url, '/', 3)"
+)

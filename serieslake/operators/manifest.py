@@ -27,13 +27,20 @@ def _raw_flags(cat_datasets: DataFrame) -> DataFrame:
     )
 
 
-def manifest_files(files: DataFrame, cat_datasets: DataFrame, catalog: str, datasets: Sequence[str] = (), fmt: str | None = None) -> DataFrame:
+def manifest_files(
+    files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] = (), fmt: str | None = None
+) -> DataFrame:
     """Manifest rows without digests (path, url, mtime): the content is not read.
 
     Files lie under 'catalog/dataset/' for the chosen datasets (or under
-    'catalog/') and have valid names. A dataset without a record counts as raw.
+    'catalog/') and have valid names. With no catalog, every catalog of the
+    records is covered in one scan. A dataset without a record counts as raw.
     """
-    if datasets:
+    if catalog is None:
+        catalogs = cat_datasets.select(F.col("catalog").alias("_top")).distinct()
+        files = files.join(catalogs, F.substring_index(files["path"], "/", 1) == catalogs["_top"], "left_semi")
+        scope = F.lit(True)
+    elif datasets:
         scope = F.lit(False)
         for d in datasets:
             scope = scope | F.col("path").startswith(f"{catalog}/{d}/")
@@ -63,7 +70,7 @@ def with_digests(rows: DataFrame, files: DataFrame, chunk_size: int = DEFAULT_CH
     return rows.join(content, "path").select(*[c for c in rows.columns], composite_sha256(F.col("content"), chunk_size).alias("sha256"))
 
 
-def build_manifest(files: DataFrame, cat_datasets: DataFrame, catalog: str, datasets: Sequence[str] = (), fmt: str | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def build_manifest(files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] = (), fmt: str | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """The local manifest of a mirror: one row per validly named file with url, mtime and chunked SHA-256."""
     return with_digests(manifest_files(files, cat_datasets, catalog, datasets, fmt), files, chunk_size).select(*MANIFEST_COLUMNS)
 
