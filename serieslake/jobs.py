@@ -1074,3 +1074,105 @@ SYNC_STATUS_REPORT_SQL = (
     "count(*) FILTER (WHERE hl AND NOT hr) AS local_only, count(*) FILTER (WHERE hr AND NOT hl) AS remote_only "
     "FROM j GROUP BY split_part(url, '/', 1), split_part(url, '/', 3)"
 )
+
+COPY_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT identifier, catalog, title, description, status, created_date, modified_date FROM cat_datasets),
+c AS (SELECT identifier, 'common' AS catalog, title, description, status, created_date, modified_date FROM r WHERE catalog = 'markets_core')
+SELECT * FROM r WHERE NOT (catalog = 'common' AND identifier IN (SELECT identifier FROM c))
+UNION ALL SELECT * FROM c"""
+
+_ATTR_CLOSURE = """(
+  WITH RECURSIVE e AS (SELECT DISTINCT source AS s, target AS t FROM attribute_edges),
+  n AS (SELECT count(*) AS k FROM (SELECT s FROM e UNION SELECT t FROM e)),
+  walk(nd, ad, hops) AS (
+    SELECT t, s, 1 FROM e
+    UNION
+    SELECT w.nd, e.s, w.hops + 1 FROM walk w JOIN e ON e.t IS NOT DISTINCT FROM w.ad WHERE w.hops < (SELECT k FROM n))
+  SELECT nd, ad, min(hops) AS hops FROM walk GROUP BY nd, ad)"""
+
+ATTRIBUTE_LINEAGE_CLOSURE_SQL = (
+    "SELECT nd.entity_type AS entity_type, nd.entity_identifier AS entity_identifier, nd.attribute_identifier AS attribute_identifier, "
+    "nd.data_space AS data_space, ad.entity_type AS source_entity_type, ad.entity_identifier AS source_entity_identifier, "
+    "ad.attribute_identifier AS source_attribute_identifier, ad.data_space AS source_data_space, CAST(hops AS INTEGER) AS hops FROM " + _ATTR_CLOSURE
+)
+
+_HOME_DATASETS = (
+    "(SELECT DISTINCT identifier AS dataset FROM cat_datasets WHERE catalog = 'common' AND lower(identifier) IN "
+    "(SELECT lower(ds) FROM " + _LINKS + " WHERE product IN (SELECT identifier FROM cat_products WHERE catalog = 'common')))"
+)
+
+SYNC_APPLY_SQL = "SELECT url, path, true AS success, NULL::VARCHAR AS error FROM (" + SYNC_DIFF_SQL + ")"
+
+SYNC_UPLOAD_SQL = (
+    "WITH l AS (SELECT * FROM (" + BUILD_MANIFEST_SQL + ") m WHERE split_part(m.path, '/', 2) IN (SELECT dataset FROM " + _HOME_DATASETS + ")), "
+    "r AS (SELECT url, sha256 FROM " + _FEED_STATE + " WHERE catalog = 'common' AND dataset IN (SELECT dataset FROM " + _HOME_DATASETS + ")) "
+    "SELECT l.url, l.path, true AS success, NULL::VARCHAR AS error FROM l LEFT JOIN r ON l.url = r.url WHERE r.url IS NULL OR l.sha256 <> r.sha256"
+)
+
+SYNC_DOWNLOAD_SQL = (
+    "WITH l AS (SELECT * FROM (" + BUILD_MANIFEST_SQL + ") m WHERE split_part(m.path, '/', 2) IN (SELECT dataset FROM " + _HOME_DATASETS + ")), "
+    "r AS (SELECT url, sha256, catalog, dataset, series_member, format FROM " + _FEED_STATE + " "
+    "WHERE catalog = 'common' AND dataset IN (SELECT dataset FROM " + _HOME_DATASETS + ")) "
+    "SELECT r.url, coalesce(l.path, concat_ws('/', r.catalog, r.dataset, r.series_member, "
+    "r.dataset || '__' || r.catalog || '__' || r.series_member || '.' || r.format)) AS path, true AS success, NULL::VARCHAR AS error "
+    "FROM r LEFT JOIN l ON l.url = r.url WHERE l.url IS NULL OR l.sha256 <> r.sha256"
+)
+
+CONTINUOUS_SYNC_SQL = (
+    "WITH l AS (" + BUILD_MANIFEST_SQL + "), r AS (SELECT DISTINCT url, sha256 FROM " + _FEED_STATE + " WHERE catalog = 'common') "
+    "SELECT r.url, r.sha256, (count(l.url) = 0 OR coalesce(bool_or(l.sha256 <> r.sha256), false)) AS copied "
+    "FROM r LEFT JOIN l ON l.url = r.url GROUP BY r.url, r.sha256"
+)
+
+_MIRROR_BUSIEST = (
+    "(SELECT parts[2] AS catalog, parts[1] AS dataset FROM " + _NAMES + " WHERE valid GROUP BY parts[2], parts[1] "
+    "ORDER BY count(*) DESC, parts[2], parts[1] LIMIT 1)"
+)
+
+EXPORT_MEMBERS_SQL = (
+    "WITH b AS " + _MIRROR_BUSIEST + ", "
+    "fl AS (SELECT identifier AS dataset, catalog, bool_or(coalesce(is_raw_data, true)) AS is_raw FROM cat_datasets GROUP BY identifier, catalog), "
+    "sel AS (SELECT DISTINCT m.identifier FROM series_members m JOIN b ON m.catalog = b.catalog AND m.dataset = b.dataset "
+    "WHERE " + _dt("m.identifier") + " IS NOT NULL), "
+    "src AS (SELECT v.path, v.name, v.parts[3] AS member FROM " + _NAMES + " v JOIN b ON v.parts[1] = b.dataset AND v.parts[2] = b.catalog "
+    "JOIN fl ON fl.dataset = v.parts[1] AND fl.catalog = v.parts[2] "
+    "WHERE v.valid AND (CASE WHEN fl.is_raw AND v.rest NOT IN (" + _FORMAT_LIST + ") THEN 'raw' ELSE v.rest END) = 'csv' "
+    "AND v.parts[3] IN (SELECT identifier FROM sel)), "
+    "t AS (SELECT path, concat_ws('/', (SELECT catalog FROM b), (SELECT dataset FROM b), member, "
+    "CASE WHEN regexp_matches(name, '^(.+)(\\.[^.]*)$') THEN regexp_replace(regexp_extract(name, '^(.+)(\\.[^.]*)$', 1), '[^A-Za-z0-9_\\-]', '_', 'g') "
+    "|| regexp_extract(name, '^(.+)(\\.[^.]*)$', 2) ELSE regexp_replace(name, '[^A-Za-z0-9_\\-]', '_', 'g') END) AS target FROM src) "
+    "SELECT path, target, CASE WHEN count(*) OVER (PARTITION BY target) > 1 THEN 'error' ELSE 'copied' END AS status, "
+    "CASE WHEN count(*) OVER (PARTITION BY target) > 1 THEN 'collision' END AS error FROM t"
+)
+
+_INGEST_FILES = (
+    "(SELECT path, split_part(path, '/', 1) || '/' || split_part(path, '/', 2) AS folder, "
+    "split_part(path, '/', 2) || '__' || array_to_string(string_split(path, '/')[3:], '__') AS flat "
+    "FROM file_blobs WHERE len(string_split(path, '/')) > 2)"
+)
+_INGEST_ROWS = (
+    "(SELECT path, folder, flat, "
+    "CASE WHEN regexp_matches(flat, '^(.*)\\.([^.]*)$') THEN regexp_extract(flat, '^(.*)\\.([^.]*)$', 1) ELSE flat END AS series_member, "
+    "CASE WHEN regexp_matches(flat, '^(.*)\\.([^.]*)$') AND lower(regexp_extract(flat, '^(.*)\\.([^.]*)$', 2)) IN (" + _FORMAT_LIST + ") "
+    "THEN lower(regexp_extract(flat, '^(.*)\\.([^.]*)$', 2)) ELSE 'raw' END AS format FROM " + _INGEST_FILES + ")"
+)
+
+INGEST_DIRECTORY_SQL = (
+    "WITH r AS " + _INGEST_ROWS + ", "
+    "f AS (SELECT folder FROM r GROUP BY folder HAVING count(*) FILTER (WHERE format = 'raw') <= 1 ORDER BY count(*) DESC, folder LIMIT 1) "
+    "SELECT path, split_part(folder, '/', 2) AS dataset, split_part(folder, '/', 1) AS catalog, series_member, format "
+    "FROM r WHERE folder = (SELECT folder FROM f)"
+)
+
+PUBLISH_SERIES_MEMBERS_SQL = (
+    "WITH p AS (SELECT DISTINCT dataset, CASE WHEN series_member = 'latest' THEN '20250102' ELSE series_member END AS identifier FROM series_rows), "
+    "pub AS (SELECT 'common/datasets/' || dataset || '/datasetseries/' || identifier AS member_uri, identifier, dataset, 'common' AS catalog, "
+    "'2025-01-02T09:30:00Z' AS created_date, '2025-01-02' AS from_date, '2199-12-31' AS to_date FROM p) "
+    "SELECT * FROM (SELECT DISTINCT member_uri, identifier, dataset, catalog, created_date, from_date, to_date FROM series_members) "
+    "WHERE member_uri NOT IN (SELECT member_uri FROM pub) UNION ALL SELECT * FROM pub"
+)
+
+DELETE_MEMBERS_SQL = (
+    "SELECT DISTINCT member_uri, identifier, dataset, catalog, created_date, from_date, to_date FROM series_members "
+    "WHERE NOT ((catalog, dataset) IN (SELECT (catalog, dataset) FROM " + _BUSIEST + "))"
+)
