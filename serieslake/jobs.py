@@ -309,7 +309,8 @@ def ingest_directory_job(spark: SparkSession, root: str) -> DataFrame:
         catalog_name, dataset_name = r["folder"].split("/", 1)
         plan = routing.ingest_plan(t.file_blobs, r["folder"], dataset_name, catalog_name)
         if plan.filter(F.col("format") == "raw").count() <= 1:
-            return routing.ingest_directory(t.file_blobs, r["folder"], dataset_name, catalog_name)
+            target = scratch_dir(spark, "ingest")
+            return routing.ingest_directory(t.file_blobs, r["folder"], dataset_name, catalog_name, target)
     raise LookupError("no folder holds at most one raw file")
 
 
@@ -444,6 +445,11 @@ def load_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return governance.load_reports(Tables(spark, root).report_sheet)
 
 
+def flatten_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded reports with owner and publisher nodes flattened to dotted columns."""
+    return governance.flatten_records(governance.load_reports(Tables(spark, root).report_sheet))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -1109,21 +1115,6 @@ SYNC_UPLOAD_SQL = (
     "SELECT l.url, l.path, true AS success, NULL::VARCHAR AS error FROM l LEFT JOIN r ON l.url = r.url WHERE r.url IS NULL OR l.sha256 <> r.sha256"
 )
 
-SYNC_DOWNLOAD_SQL = (
-    "WITH l AS (SELECT * FROM (" + BUILD_MANIFEST_SQL + ") m WHERE split_part(m.path, '/', 2) IN (SELECT dataset FROM " + _HOME_DATASETS + ")), "
-    "r AS (SELECT url, sha256, catalog, dataset, series_member, format FROM " + _FEED_STATE + " "
-    "WHERE catalog = 'common' AND dataset IN (SELECT dataset FROM " + _HOME_DATASETS + ")) "
-    "SELECT r.url, coalesce(l.path, concat_ws('/', r.catalog, r.dataset, r.series_member, "
-    "r.dataset || '__' || r.catalog || '__' || r.series_member || '.' || r.format)) AS path, true AS success, NULL::VARCHAR AS error "
-    "FROM r LEFT JOIN l ON l.url = r.url WHERE l.url IS NULL OR l.sha256 <> r.sha256"
-)
-
-CONTINUOUS_SYNC_SQL = (
-    "WITH l AS (" + BUILD_MANIFEST_SQL + "), r AS (SELECT DISTINCT url, sha256 FROM " + _FEED_STATE + " WHERE catalog = 'common') "
-    "SELECT r.url, r.sha256, (count(l.url) = 0 OR coalesce(bool_or(l.sha256 <> r.sha256), false)) AS copied "
-    "FROM r LEFT JOIN l ON l.url = r.url GROUP BY r.url, r.sha256"
-)
-
 _MIRROR_BUSIEST = (
     "(SELECT parts[2] AS catalog, parts[1] AS dataset FROM " + _NAMES + " WHERE valid GROUP BY parts[2], parts[1] "
     "ORDER BY count(*) DESC, parts[2], parts[1] LIMIT 1)"

@@ -33,6 +33,16 @@ def _rows_of(series_rows: DataFrame, dataset: str, ids: list[str], filters, colu
     return select_columns(filter_dnf(rows, filters), columns)
 
 
+def union_members(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of member reads by column name; a column missing from a member is null in its rows."""
+    if not frames:
+        raise ValueError("no member frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def read_series_range(
     series_members: DataFrame,
     series_rows: DataFrame,

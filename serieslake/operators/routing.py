@@ -68,10 +68,26 @@ def ingest_plan(files: DataFrame, folder: str, dataset: str, catalog: str) -> Da
     )
 
 
-def ingest_directory(files: DataFrame, folder: str, dataset: str, catalog: str) -> DataFrame:
-    """The ingest plan of a folder; a batch with two or more raw files is rejected as a whole."""
+def ingest_directory(files: DataFrame, folder: str, dataset: str, catalog: str, target_root: str | None = None) -> DataFrame:
+    """Each file of a folder as a member; a batch with two or more raw files is rejected as a whole.
+
+    With ``target_root``, every file is copied to its member's distribution,
+    'catalog/dataset/member/dataset__catalog__member.format', and the plan
+    is returned once every copy succeeded.
+    """
     plan = ingest_plan(files, folder, dataset, catalog)
     raw = plan.filter(F.col("format") == "raw").count()
     if raw > 1:
         raise RawBatchError(f"{raw} raw files under {folder!r}; at most one raw file per batch")
+    if target_root is not None:
+        from serieslake.plans.transfer import write_files
+
+        target = F.concat_ws(
+            "/", "catalog", "dataset", "series_member",
+            F.concat("dataset", F.lit("__"), "catalog", F.lit("__"), "series_member", F.lit("."), "format"),
+        )
+        rows = plan.join(files.select("path", "content"), "path").select(F.col("path").alias("key"), target.alias("target"), "content")
+        failed = write_files(rows, target_root).filter(~F.col("success")).limit(5).collect()
+        if failed:
+            raise OSError("ingest copies failed: " + "; ".join(f"{r.key}: {r.error}" for r in failed))
     return plan

@@ -87,3 +87,23 @@ def test_member_diff_counts(spark, series):
     _, rows = series
     got = sorted((r.currency_pair, r.change, r["count"]) for r in member_diff(rows, "D", "20240105", "20240108").collect())
     assert got == [("AB", "added", 2), ("AB", "removed", 1)]
+
+
+def test_soft_delete_keeps_rows_and_refuses_twice(spark):
+    from serieslake.operators.records import AlreadyDeletedError, soft_delete_records
+
+    current = spark.createDataFrame([("A", "c", "t", None, None, None, None), ("B", "c", "u", None, None, None, None)], REC)
+    keys = spark.createDataFrame([("c", "A")], "catalog string, identifier string")
+    once = soft_delete_records(current, keys)
+    assert sorted((r.identifier, r.is_deleted) for r in once.collect()) == [("A", True), ("B", False)]
+    with pytest.raises(AlreadyDeletedError):
+        soft_delete_records(once, keys)
+
+
+def test_flatten_records(spark):
+    from serieslake.operators.governance import flatten_records
+
+    df = spark.createDataFrame([("r1", ("n", "t")), ("r2", None)], "id string, owner struct<name string, type string>")
+    flat = flatten_records(df, "id", ["r1"])
+    assert flat.columns == ["id", "owner.name", "owner.type"]
+    assert [tuple(r) for r in flat.collect()] == [("r1", "n", "t")]
