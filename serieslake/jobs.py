@@ -186,8 +186,9 @@ def list_attributes_job(spark: SparkSession, root: str) -> DataFrame:
     return cat.list_attributes(t.attribute_specs, r["catalog"], r["dataset"])
 
 
-def _home_products(t: Tables) -> list[str]:
-    return sorted({r[0] for r in t.cat_products.filter(F.col("catalog") == HOME_CATALOG).select("identifier").distinct().collect()})
+def _home_products(t: Tables) -> DataFrame:
+    """Identifiers of the home catalog's products, as a DataFrame (joined, never collected)."""
+    return t.cat_products.filter(F.col("catalog") == HOME_CATALOG).select(F.col("identifier").alias("product")).distinct()
 
 
 def datasets_in_products_job(spark: SparkSession, root: str) -> DataFrame:
@@ -197,8 +198,10 @@ def datasets_in_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_entities_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    ids = sorted({r[0] for r in t.cat_datasets.filter(F.col("catalog") == HOME_CATALOG).select("identifier").distinct().collect()})
-    return cat.describe_entities(t.cat_datasets, t.cat_products, HOME_CATALOG, ids + ["NO_SUCH_DATASET"])
+    ids = t.cat_datasets.filter(F.col("catalog") == HOME_CATALOG).select("identifier").unionByName(
+        spark.createDataFrame([("NO_SUCH_DATASET",)], "identifier string")
+    )
+    return cat.describe_entities(t.cat_datasets, t.cat_products, HOME_CATALOG, ids)
 
 
 # ---------------------------------------------------------------- normalisation
@@ -232,7 +235,7 @@ def recase_records_job(spark: SparkSession, root: str) -> DataFrame:
 def copy_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Copies every dataset record of 'markets_core' into the home catalog."""
     t = Tables(spark, root)
-    ids = sorted({r[0] for r in t.cat_datasets.filter(F.col("catalog") == "markets_core").select("identifier").distinct().collect()})
+    ids = t.cat_datasets.filter(F.col("catalog") == "markets_core").select("identifier")
     return records.copy_records(t.cat_datasets, "markets_core", HOME_CATALOG, ids)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.sources.change_feed import scan_change_feed
+from serieslake.tables import key_frame
 
 
 def _pattern(contains: str | Sequence[str]) -> str:
@@ -57,13 +58,18 @@ def datasets_in_products(
     cat_products: DataFrame,
     cat_datasets: DataFrame,
     catalog: str,
-    products: Sequence[str],
-    extra: Sequence[str] = (),
+    products: Sequence[str] | DataFrame,
+    extra: Sequence[str] | DataFrame = (),
 ) -> DataFrame:
-    """Datasets of the catalog linked to the products, united with explicitly named datasets."""
+    """Datasets of the catalog linked to the products, united with explicitly named datasets.
+
+    Products and extra datasets may be lists or DataFrames; either way they
+    are joined, so a large key set never passes through the driver.
+    """
+    spark = cat_products.sparkSession
     wanted = (
         product_links(cat_products)
-        .filter(F.col("product").isin(*products))
+        .join(key_frame(spark, products, "product"), "product", "left_semi")
         .select(F.lower("dataset").alias("_l"))
         .distinct()
     )
@@ -72,8 +78,7 @@ def datasets_in_products(
         .select(F.col("identifier").alias("dataset"))
         .join(wanted, F.lower(F.col("dataset")) == F.col("_l"), "left_semi")
     )
-    named = cat_datasets.sparkSession.createDataFrame([(e,) for e in extra], "dataset string")
-    return linked.unionByName(named).distinct()
+    return linked.unionByName(key_frame(spark, extra, "dataset")).distinct()
 
 
 def search_datasets(
@@ -182,10 +187,12 @@ def list_attributes(attribute_specs: DataFrame, catalog: str, dataset: str, all_
     return ranked.select("rank", *cols)
 
 
-def describe_entities(cat_datasets: DataFrame, cat_products: DataFrame, catalog: str, identifiers: Sequence[str]) -> DataFrame:
+def describe_entities(cat_datasets: DataFrame, cat_products: DataFrame, catalog: str, identifiers: Sequence[str] | DataFrame) -> DataFrame:
     """Dataset records of the catalog by identifier, each with its smallest linked product."""
+    wanted = key_frame(cat_datasets.sparkSession, identifiers, "identifier")
     rows = (
-        cat_datasets.filter((F.col("catalog") == catalog) & F.col("identifier").isin(*identifiers))
+        cat_datasets.filter(F.col("catalog") == catalog)
+        .join(wanted, "identifier", "left_semi")
         .distinct()
         .select("identifier", "title", "description", "status", "dataset_type", "modified_date")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.checksums import composite_sha256
 from serieslake.functions.names import distribution_url, format_of, route_parts
 from serieslake.operators.integrity import DEFAULT_CHUNK
+from serieslake.tables import key_frame
 
 MANIFEST_COLUMNS = ["path", "url", "mtime", "sha256"]
 
@@ -28,7 +29,7 @@ def _raw_flags(cat_datasets: DataFrame) -> DataFrame:
 
 
 def manifest_files(
-    files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] = (), fmt: str | None = None
+    files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] | DataFrame = (), fmt: str | None = None
 ) -> DataFrame:
     """Manifest rows without digests (path, url, mtime): the content is not read.
 
@@ -40,10 +41,11 @@ def manifest_files(
         catalogs = cat_datasets.select(F.col("catalog").alias("_top")).distinct()
         files = files.join(catalogs, F.substring_index(files["path"], "/", 1) == catalogs["_top"], "left_semi")
         scope = F.lit(True)
-    elif datasets:
-        scope = F.lit(False)
-        for d in datasets:
-            scope = scope | F.col("path").startswith(f"{catalog}/{d}/")
+    elif isinstance(datasets, DataFrame) or datasets:
+        chosen = key_frame(files.sparkSession, datasets, "_ds")
+        second = F.get(F.split(files["path"], "/"), 1)
+        files = files.filter(F.col("path").startswith(f"{catalog}/")).join(chosen, second == chosen["_ds"], "left_semi")
+        scope = F.size(F.split("path", "/")) > 2
     else:
         scope = F.col("path").startswith(f"{catalog}/")
     p = route_parts("path")
@@ -70,7 +72,7 @@ def with_digests(rows: DataFrame, files: DataFrame, chunk_size: int = DEFAULT_CH
     return rows.join(content, "path").select(*[c for c in rows.columns], composite_sha256(F.col("content"), chunk_size).alias("sha256"))
 
 
-def build_manifest(files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] = (), fmt: str | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def build_manifest(files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] | DataFrame = (), fmt: str | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """The local manifest of a mirror: one row per validly named file with url, mtime and chunked SHA-256."""
     return with_digests(manifest_files(files, cat_datasets, catalog, datasets, fmt), files, chunk_size).select(*MANIFEST_COLUMNS)
 

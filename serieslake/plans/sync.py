@@ -104,14 +104,14 @@ def sync_upload(
     cat_products: DataFrame,
     change_feed: DataFrame,
     catalog: str,
-    products: Sequence[str],
-    datasets: Sequence[str],
+    products: Sequence[str] | DataFrame,
+    datasets: Sequence[str] | DataFrame,
     remote_root: str,
     state_root: str,
 ) -> DataFrame:
     """One upload round: expand products, build and compare the local manifest, copy what differs."""
     spark = files.sparkSession
-    chosen = [r[0] for r in datasets_in_products(cat_products, cat_datasets, catalog, products, datasets).collect()]
+    chosen = datasets_in_products(cat_products, cat_datasets, catalog, products, datasets).checkpoint()
     local = build_manifest(files, cat_datasets, catalog, chosen)
     empty = spark.createDataFrame([], "url string, path string, success boolean, error string")
     if local.isEmpty():
@@ -126,11 +126,10 @@ def sync_upload(
     return run_round(diff, "upload", source, remote_root, local, state_root)
 
 
-def _remote(change_feed: DataFrame, catalog: str, datasets: Sequence[str]) -> DataFrame:
+def _remote(change_feed: DataFrame, catalog: str, datasets: DataFrame) -> DataFrame:
+    """Feed state of the catalog's chosen datasets (a one-column DataFrame of names)."""
     remote = feed_state(change_feed).filter(F.col("catalog") == catalog)
-    if datasets:
-        remote = remote.filter(F.col("dataset").isin(*datasets))
-    return remote
+    return remote.join(datasets.select(F.col(datasets.columns[0]).alias("dataset")), "dataset", "left_semi")
 
 
 def sync_download(
@@ -140,8 +139,8 @@ def sync_download(
     change_feed: DataFrame,
     remote_files: DataFrame,
     catalog: str,
-    products: Sequence[str],
-    datasets: Sequence[str],
+    products: Sequence[str] | DataFrame,
+    datasets: Sequence[str] | DataFrame,
     local_root: str,
     state_root: str,
     flatten: bool = False,
@@ -151,7 +150,7 @@ def sync_download(
     ``remote_files`` holds the remote store's bytes as (url, content).
     """
     spark = files.sparkSession
-    chosen = [r[0] for r in datasets_in_products(cat_products, cat_datasets, catalog, products, datasets).collect()]
+    chosen = datasets_in_products(cat_products, cat_datasets, catalog, products, datasets).checkpoint()
     remote = _remote(change_feed, catalog, chosen)
     if remote.isEmpty():
         log.warning("remote state of %s is empty; nothing to download", catalog)

@@ -41,3 +41,14 @@ class Tables:
         if name in TABLE_NAMES:
             return self.load(name)
         raise AttributeError(name)
+
+
+def key_frame(spark: SparkSession, keys, column: str) -> DataFrame:
+    """A one-column DataFrame of keys from a list, or the named column of a DataFrame.
+
+    Lets a job take a key set of any size: a list for a few keys, a
+    DataFrame (joined, never collected) for many.
+    """
+    if isinstance(keys, DataFrame):
+        return keys.select(keys[keys.columns[0]].alias(column) if column not in keys.columns else keys[column])
+    return spark.createDataFrame([(k,) for k in keys], f"{column} string")
