@@ -1170,3 +1170,55 @@ DELETE_MEMBERS_SQL = (
     "SELECT DISTINCT member_uri, identifier, dataset, catalog, created_date, from_date, to_date FROM series_members "
     "WHERE NOT ((catalog, dataset) IN (SELECT (catalog, dataset) FROM " + _BUSIEST + "))"
 )
+
+
+_VERIFY = (
+    "(WITH v AS (SELECT f.path, f.content, v.parts, v.rest FROM " + _NAMES + " v JOIN file_blobs f ON f.path = v.path WHERE v.valid), "
+    "s AS (SELECT catalog, dataset, series_member, format, coalesce(checksum, '') AS cs FROM " + _FEED_STATE + "), "
+    "g AS (SELECT DISTINCT catalog, identifier AS dataset FROM (SELECT catalog, identifier, unnest(delivery_channel) AS ch FROM cat_datasets) "
+    "WHERE lower(trim(ch)) = 'glue'), "
+    "j AS (SELECT v.path, v.content, s.cs, g.dataset IS NOT NULL AS glue, s.cs = '' AS empty, "
+    "regexp_extract(s.cs, '^([^=]*)=', 1) AS algorithm, regexp_extract(s.cs, '^[^=]*=(.*)$', 1) AS value "
+    "FROM v JOIN s ON s.dataset = v.parts[1] AND s.catalog = v.parts[2] AND s.series_member = v.parts[3] "
+    "AND s.format = v.rest "
+    "LEFT JOIN g ON g.catalog = v.parts[2] AND g.dataset = v.parts[1]), "
+    "k AS (SELECT path, algorithm, regexp_replace(value, '-\\d+$', '') AS expected, regexp_matches(value, '-\\d+$') AS multi, glue, empty, "
+    "CASE algorithm WHEN 'SHA-256' THEN unhex(sha256(content)) WHEN 'SHA-1' THEN unhex(sha1(content)) WHEN 'MD5' THEN unhex(md5(content)) END AS d "
+    "FROM j) "
+    "SELECT path, algorithm, expected, "
+    "CASE WHEN empty OR algorithm NOT IN ('SHA-256', 'SHA-1', 'MD5', 'CRC32', 'CRC32C', 'CRC64NVME') THEN NULL "
+    "WHEN multi THEN to_base64(CASE algorithm WHEN 'SHA-256' THEN unhex(sha256(d)) WHEN 'SHA-1' THEN unhex(sha1(d)) WHEN 'MD5' THEN unhex(md5(d)) END) "
+    "ELSE to_base64(d) END AS computed, "
+    "CASE WHEN empty AND glue THEN 'skipped' WHEN empty THEN 'missing' "
+    "WHEN algorithm NOT IN ('SHA-256', 'SHA-1', 'MD5', 'CRC32', 'CRC32C', 'CRC64NVME') THEN 'unsupported' "
+    "WHEN (CASE WHEN multi THEN to_base64(CASE algorithm WHEN 'SHA-256' THEN unhex(sha256(d)) WHEN 'SHA-1' THEN unhex(sha1(d)) "
+    "WHEN 'MD5' THEN unhex(md5(d)) END) ELSE to_base64(d) END) = expected THEN 'ok' ELSE 'mismatch' END AS status FROM k)"
+)
+
+# Checksums in the feed use SHA-256, SHA-1 or MD5; DuckDB has no CRC32C or CRC64/NVME to state the other algorithms.
+VERIFY_CHECKSUMS_SQL = "SELECT * FROM " + _VERIFY
+
+DATASET_HEALTH_SUMMARY_SQL = (
+    "WITH ds AS (SELECT DISTINCT catalog, identifier AS dataset FROM cat_datasets), "
+    "m AS (SELECT catalog, dataset, count(DISTINCT identifier) AS members, min(CAST(" + _dt("identifier") + " AS DATE)) AS lo, "
+    "max(CAST(" + _dt("identifier") + " AS DATE)) AS hi FROM series_members GROUP BY catalog, dataset), "
+    "l AS (" + MEMBERS_LATEST_SQL + "), "
+    "fm AS (SELECT catalog, dataset, list_sort(list_distinct(list(format))) AS formats FROM " + _FEED_STATE + " GROUP BY catalog, dataset), "
+    "fs AS (SELECT parts[2] AS catalog, parts[1] AS dataset, count(*) AS files, sum(f.size) AS bytes FROM " + _NAMES + " v "
+    "JOIN file_blobs f ON f.path = v.path WHERE v.valid GROUP BY parts[2], parts[1]), "
+    "cf AS (SELECT split_part(regexp_extract(path, '[^/]*$'), '__', 2) AS catalog, split_part(regexp_extract(path, '[^/]*$'), '__', 1) AS dataset, "
+    "count(*) AS failures FROM " + _VERIFY + " WHERE status IN ('mismatch', 'missing', 'unsupported') GROUP BY 1, 2) "
+    "SELECT ds.catalog, ds.dataset, coalesce(m.members, 0) AS members, m.lo AS first_member_date, m.hi AS last_member_date, "
+    "l.identifier AS latest_member, coalesce(fm.formats, []::VARCHAR[]) AS formats, coalesce(fs.files, 0) AS files, "
+    "coalesce(fs.bytes, 0) AS bytes, coalesce(cf.failures, 0) AS checksum_failures FROM ds "
+    "LEFT JOIN m ON m.catalog = ds.catalog AND m.dataset = ds.dataset LEFT JOIN l ON l.catalog = ds.catalog AND l.dataset = ds.dataset "
+    "LEFT JOIN fm ON fm.catalog = ds.catalog AND fm.dataset = ds.dataset LEFT JOIN fs ON fs.catalog = ds.catalog AND fs.dataset = ds.dataset "
+    "LEFT JOIN cf ON cf.catalog = ds.catalog AND cf.dataset = ds.dataset"
+)
+
+EVENT_LAG_QUANTILES_SQL = (
+    "WITH e AS (SELECT type, (epoch_us(received_at) - epoch_us(" + _EVENT_TIME + ")) / 1000000.0 AS lag FROM " + _DEDUPED + "), "
+    "g AS (SELECT type, count(*) AS n, min(lag) AS min_lag, max(lag) AS max_lag, list_sort(list(lag)) AS s FROM e WHERE lag IS NOT NULL GROUP BY type) "
+    "SELECT type, n AS events, min_lag, max_lag, s[CAST(ceil(0.5 * n) AS INTEGER)] AS p50, s[CAST(ceil(0.9 * n) AS INTEGER)] AS p90, "
+    "s[CAST(ceil(0.99 * n) AS INTEGER)] AS p99 FROM g"
+)

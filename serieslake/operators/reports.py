@@ -175,7 +175,7 @@ def event_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group and merges the
     sketches across tasks; its rank error is at most count / accuracy.
     """
-    lag = epoch_seconds(ntz_to_utc(F.col("received_at"))) - epoch_seconds(parse_event_time("timestamp"))
+    lag = (F.unix_micros(ntz_to_utc(F.col("received_at"))) - F.unix_micros(parse_event_time("timestamp"))) / F.lit(1_000_000.0)
     rows = events.select("type", lag.alias("lag")).filter(F.col("lag").isNotNull())
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("type").agg(F.count("*").alias("events"), F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"), q.alias("_q"))
