@@ -1222,3 +1222,17 @@ EVENT_LAG_QUANTILES_SQL = (
     "SELECT type, n AS events, min_lag, max_lag, s[CAST(ceil(0.5 * n) AS INTEGER)] AS p50, s[CAST(ceil(0.9 * n) AS INTEGER)] AS p90, "
     "s[CAST(ceil(0.99 * n) AS INTEGER)] AS p99 FROM g"
 )
+
+SCAN_BINARY_FILES_SQL = (
+    "WITH d AS (SELECT parts[1] AS dataset, parts[2] AS catalog, parts[3] AS member, rest AS ext FROM " + _NAMES + " WHERE valid "
+    "GROUP BY parts[1], parts[2], parts[3], rest ORDER BY count(*) DESC, parts[1], parts[2], parts[3], rest LIMIT 1) "
+    "SELECT f.path, f.size, f.content FROM " + _NAMES + " v JOIN d ON v.parts[1] = d.dataset AND v.parts[2] = d.catalog "
+    "AND v.parts[3] = d.member AND v.rest = d.ext JOIN file_blobs f ON f.path = v.path WHERE v.valid"
+)
+
+FLATTEN_RECORDS_SQL = (
+    "SELECT title, description, frequency, category, sub_category, business_domain, regulatory_related, "
+    "owner_node.name AS \"owner_node.name\", owner_node.type AS \"owner_node.type\", publisher_node.name AS \"publisher_node.name\", "
+    "publisher_node.type AS \"publisher_node.type\", publisher_node.publisher_node_identifier AS \"publisher_node.publisher_node_identifier\", "
+    "is_bcbs239_program, mnpi_indicator, risk_stripe, tier_designation, missing, valid FROM (" + LOAD_REPORTS_SQL + ")"
+)
