@@ -21,7 +21,7 @@ from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
 from serieslake.functions.names import route_parts
 from serieslake.operators import catalog as cat
 from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing
-from serieslake.operators.vectors import index_embeddings
+from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, rejected_chunks, write_index
 from serieslake.plans import publish, sync
 from serieslake.session import scratch_dir
 from serieslake.sources import change_feed as feed
@@ -326,8 +326,13 @@ def chunked_digest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_checksums_job(spark: SparkSession, root: str) -> DataFrame:
+    """Checks every routed file, then writes only the files that verified to a fresh folder."""
     t = Tables(spark, root)
-    return integrity.verify_checksums(t.file_blobs, t.change_feed, t.cat_datasets)
+    work = scratch_dir(spark, "verify")
+    integrity.verify_checksums(t.file_blobs, t.change_feed, t.cat_datasets).write.parquet(f"{work}/status")
+    statuses = spark.read.parquet(f"{work}/status")
+    publish.write_verified(t.file_blobs, statuses, f"{work}/verified").write.parquet(f"{work}/copies")
+    return statuses
 
 
 def duplicate_content_files_job(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +450,11 @@ def attribute_lineage_closure_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_reports_job(spark: SparkSession, root: str) -> DataFrame:
-    return governance.load_reports(Tables(spark, root).report_sheet)
+    """Loads the sheet, writes valid reports and rejected rows (with their missing fields) apart."""
+    work = scratch_dir(spark, "reports")
+    governance.load_reports(Tables(spark, root).report_sheet).write.partitionBy("valid").parquet(f"{work}/reports")
+    loaded = spark.read.parquet(f"{work}/reports")
+    return loaded.select(*[c for c in loaded.columns if c != "valid"], "valid")
 
 
 def flatten_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -497,7 +506,12 @@ def feed_churn_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
-    return index_embeddings(Tables(spark, root).kb_chunks, 64)
+    """Indexes the chunks at dimension 64: one folder per knowledge base, rejected rows with their reason apart."""
+    t = Tables(spark, root)
+    work = scratch_dir(spark, "index")
+    write_index(index_embeddings(t.kb_chunks, 64), f"{work}/index")
+    rejected_chunks(t.kb_chunks, 64).write.parquet(f"{work}/rejected")
+    return spark.read.parquet(f"{work}/index").select(*INDEX_COLUMNS)
 
 
 # ---------------------------------------------------------------- notifications
