@@ -454,7 +454,7 @@ def load_reports_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "reports")
     governance.load_reports(Tables(spark, root).report_sheet).write.partitionBy("valid").parquet(f"{work}/reports")
     loaded = spark.read.parquet(f"{work}/reports")
-    return loaded.select(*[c for c in loaded.columns if c != "valid"], "valid")
+    return loaded.select(*[c for c in loaded.columns if c != "valid"], F.col("valid").cast("boolean").alias("valid"))
 
 
 def flatten_records_job(spark: SparkSession, root: str) -> DataFrame:
