@@ -130,3 +130,23 @@ def test_glob_to_regex():
     assert re.fullmatch(glob_to_regex("*.csv"), "a.csv")
     assert not re.fullmatch(glob_to_regex("*.csv"), "a.CSV")
     assert re.fullmatch(glob_to_regex("a?c.[x]"), "abc.[x]")
+
+
+def test_recase_round_trip(spark):
+    import json
+
+    from serieslake.operators.normalize import camel_key, recase_records, snake_columns, snake_name
+
+    cols = ["identifier", "catalog", "dataset_type", "is_raw_data", "delivery_channel", "tags", "is_critical_data_element", "is_bcbs239_program"]
+    assert [camel_key(c) for c in cols] == [
+        "identifier", "catalog", "datasetType", "isRawData", "deliveryChannel", "tag", "isCriticalDataElement", "isBCBS239Program",
+    ]
+    assert [snake_name(camel_key(c)) for c in cols] == cols
+    assert snake_name("Delivery Channel") == "delivery_channel"
+    df = spark.createDataFrame([("A", "c", None, True, ["x", "y"])], "identifier string, catalog string, dataset_type string, is_raw_data boolean, delivery_channel array<string>")
+    kept = recase_records(df, drop_nulls=True).first().json
+    assert kept == '{"identifier":"A","catalog":"c","isRawData":true,"deliveryChannel":["x","y"]}'
+    full = json.loads(recase_records(df, drop_nulls=False).first().json)
+    assert list(full) == ["identifier", "catalog", "datasetType", "isRawData", "deliveryChannel"] and full["datasetType"] is None
+    back = snake_columns(spark.createDataFrame([(1, 2)], "datasetType int, isBCBS239Program int"))
+    assert back.columns == ["dataset_type", "is_bcbs239_program"]
