@@ -263,20 +263,20 @@ def payload_quality(series_rows: DataFrame) -> DataFrame:
 
     ``off_date_rows`` counts rows whose ``date`` differs from the member's
     identifier read as yyyyMMdd (members that are not dates count none);
-    ``repeated_rows`` is rows minus distinct rows. Two aggregates, both
-    combined map-side, so a hot member is reduced before the shuffle.
+    ``repeated_rows`` is rows minus distinct rows. One scan: identical rows
+    are counted first (combined map-side, so a hot value costs one row per
+    task), then rolled up per member.
     """
+    cols = series_rows.columns
+    same = series_rows.groupBy(*cols).agg(F.count("*").alias("_n"))
     member_day = F.when(F.col("series_member").rlike(r"^\d{8}$"), F.col("series_member").try_cast("int"))
-    stats = series_rows.groupBy("dataset", "series_member").agg(
-        F.count("*").alias("rows"),
-        F.count(F.when(F.col("fx_rate").isNull(), 1)).alias("null_rate_rows"),
-        F.count(F.when(F.col("bid").isNull() | F.col("ask").isNull(), 1)).alias("no_quote_rows"),
-        F.count(F.when(member_day.isNotNull() & (F.col("date") != member_day), 1)).alias("off_date_rows"),
-    )
-    distinct = series_rows.distinct().groupBy("dataset", "series_member").agg(F.count("*").alias("_distinct"))
-    return stats.join(distinct, ["dataset", "series_member"]).select(
-        "dataset", "series_member", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-        "null_rate_rows", "no_quote_rows", "off_date_rows",
+    n = F.col("_n")
+    return same.groupBy("dataset", "series_member").agg(
+        F.sum(n).alias("rows"),
+        F.sum(n - 1).alias("repeated_rows"),
+        F.sum(F.when(F.col("fx_rate").isNull(), n).otherwise(0)).alias("null_rate_rows"),
+        F.sum(F.when(F.col("bid").isNull() | F.col("ask").isNull(), n).otherwise(0)).alias("no_quote_rows"),
+        F.sum(F.when(member_day.isNotNull() & (F.col("date") != member_day), n).otherwise(0)).alias("off_date_rows"),
     )
 
 
