@@ -187,6 +187,12 @@ def list_attributes(attribute_specs: DataFrame, catalog: str, dataset: str, all_
     return ranked.select("rank", *cols)
 
 
+def describe_products(cat_products: DataFrame, catalog: str, identifiers: Sequence[str] | DataFrame) -> DataFrame:
+    """Product records of the catalog by identifier, as stored; identifiers without a record give no row."""
+    wanted = key_frame(cat_products.sparkSession, identifiers, "identifier")
+    return cat_products.filter(F.col("catalog") == catalog).join(wanted, "identifier", "left_semi").distinct()
+
+
 def describe_entities(cat_datasets: DataFrame, cat_products: DataFrame, catalog: str, identifiers: Sequence[str] | DataFrame) -> DataFrame:
     """Dataset records of the catalog by identifier, each with its smallest linked product."""
     wanted = key_frame(cat_datasets.sparkSession, identifiers, "identifier")

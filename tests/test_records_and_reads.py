@@ -107,3 +107,13 @@ def test_flatten_records(spark):
     flat = flatten_records(df, "id", ["r1"])
     assert flat.columns == ["id", "owner.name", "owner.type"]
     assert [tuple(r) for r in flat.collect()] == [("r1", "n", "t")]
+
+
+def test_link_edges_any_columns_and_products(spark):
+    from serieslake.operators.catalog import describe_products
+
+    cur = spark.createDataFrame([("P1", "D1"), ("P1", "D2")], "product string, dataset string")
+    out = link_edges(cur, cur.filter("dataset = 'D2'"), spark.createDataFrame([("P2", "D1")], "product string, dataset string"), ["product", "dataset"])
+    assert sorted(map(tuple, out.collect())) == [("P1", "D1"), ("P2", "D1")]
+    prods = spark.createDataFrame([("P1", "c", "t"), ("P1", "c", "t"), ("P2", "x", "u")], "identifier string, catalog string, title string")
+    assert [r.title for r in describe_products(prods, "c", ["P1", "P9"]).collect()] == ["t"]
