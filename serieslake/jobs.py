@@ -1250,3 +1250,37 @@ FLATTEN_RECORDS_SQL = (
     "publisher_node.type AS \"publisher_node.type\", publisher_node.publisher_node_identifier AS \"publisher_node.publisher_node_identifier\", "
     "is_bcbs239_program, mnpi_indicator, risk_stripe, tier_designation, missing, valid FROM (" + LOAD_REPORTS_SQL + ")"
 )
+
+# Columns of the dataset records, in table order, as the camelCase export writes them.
+_DATASET_COLUMNS = [
+    "identifier", "catalog", "title", "description", "category", "region", "product", "status", "dataset_type", "is_raw_data",
+    "delivery_channel", "frequency", "created_date", "modified_date", "owners", "application_id", "is_restricted",
+]
+
+RECASE_RECORDS_SQL = (
+    "SELECT identifier, catalog, CAST(json_merge_patch('{}', to_json({"
+    + ", ".join(f"'{normalize.camel_key(c)}': {c}" for c in _DATASET_COLUMNS)
+    + "})) AS VARCHAR) AS json FROM (SELECT DISTINCT * FROM cat_datasets)"
+)
+
+_ATTRIBUTE_SPEC_COLUMNS = [
+    "dataset", "catalog", "identifier", "index", "data_type", "title", "description", "is_dataset_key", "source_field_id", "term",
+    "is_key_data_element", "publisher", "application_id", "available_from",
+]
+_TYPE_NAME = (
+    "(CASE WHEN data_type IS NULL THEN 'String' ELSE (SELECT CASE WHEN t = 'Datetime' THEN 'Timestamp' "
+    "WHEN t IN ('String', 'Boolean', 'Decimal', 'Float', 'Double', 'Timestamp', 'Date', 'Binary', 'Long', 'Integer', 'Short', 'Byte') "
+    "THEN t END FROM (SELECT upper(substr(n, 1, 1)) || lower(substr(n, 2)) AS t FROM "
+    "(SELECT string_split(regexp_replace(data_type, '^\\s+|\\s+$', '', 'g'), '.')[-1] AS n))) END)"
+)
+
+NORMALIZE_ATTRIBUTES_SQL = (
+    "WITH n AS (SELECT *, replace(" + _TIDY.format(x="identifier") + ", ' ', '_') AS _id FROM (SELECT DISTINCT * FROM attribute_specs)), "
+    "m AS (SELECT *, " + _filled("title", _TITLE_CASE.format(x="replace(_id, '_', ' ')")) + " AS _title, " + _TYPE_NAME + " AS _type FROM n) "
+    "SELECT catalog, dataset, _id AS identifier, coalesce(\"index\", CAST(row_number() OVER (PARTITION BY catalog, dataset ORDER BY _id NULLS FIRST, "
+    + ", ".join(f"CAST(\"{c}\" AS VARCHAR) NULLS FIRST" for c in _ATTRIBUTE_SPEC_COLUMNS)
+    + ") - 1 AS INTEGER)) AS \"index\", _type AS data_type, _title AS title, " + _filled("description", "_title") + " AS description, "
+    "coalesce(" + _LENIENT.format(x="is_dataset_key") + ", false) AS is_dataset_key, "
+    "coalesce(nullif(replace(" + _TIDY.format(x="source_field_id") + ", ' ', '_'), ''), _id) AS source_field_id, "
+    + _date_text("available_from") + " AS available_from, _type IS NULL AS rejected FROM m"
+)

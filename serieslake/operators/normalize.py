@@ -113,12 +113,16 @@ def normalize_attributes(attribute_specs: DataFrame) -> DataFrame:
     """Canonical types, key flags and defaults for attribute definitions; unknown types are rejected.
 
     A missing index becomes the row's 0-based position within its dataset,
-    ordered by identifier.
+    ordered by tidied identifier, then every column as text (a total order,
+    since the rows are distinct).
     """
+    source_columns = attribute_specs.columns
     rows = attribute_specs.distinct().withColumn("_id", _identifier("identifier"))
     rows = rows.withColumn("_title", F.coalesce(blank_to_null(tidy("title")), _title_default(F.col("_id"))))
     rows = rows.withColumn("_type", canonical_type("data_type"))
-    w = Window.partitionBy("catalog", "dataset").orderBy(F.col("_id"), F.col("index").asc_nulls_last(), F.col("title"), F.col("data_type"))
+    w = Window.partitionBy("catalog", "dataset").orderBy(
+        F.col("_id").asc_nulls_first(), *[F.col(c).cast("string").asc_nulls_first() for c in source_columns]
+    )
     return rows.select(
         "catalog",
         "dataset",
