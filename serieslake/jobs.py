@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.dates import duckdb_datetime as _dt
 from serieslake.functions.dates import parse_date
 from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
-from serieslake.functions.names import route_parts
+from serieslake.functions.names import recognized, route_parts
 from serieslake.operators import catalog as cat
 from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing
 from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, rejected_chunks, write_index
@@ -297,24 +297,29 @@ def route_named_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_directory_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingests the dataset folder with the most files among those holding at most one raw file."""
+    """Ingests the dataset folder with the most files among those holding at most one raw file.
+
+    Every folder's file and raw-file counts come from one aggregate, so the
+    choice is a single job whatever the number of folders.
+    """
     t = Tables(spark, root)
     parts = F.split("path", "/")
-    folders = (
+    flat = F.concat(F.get(parts, 1), F.lit("__"), F.array_join(F.slice(parts, 3, F.size(parts)), "__"))
+    pattern = r"^(.*)\.([^.]*)$"
+    ext = F.lower(F.regexp_extract(flat, pattern, 2))
+    is_raw = ~(flat.rlike(pattern) & recognized(ext))
+    r = (
         t.file_blobs.filter(F.size(parts) > 2)
-        .select(F.concat_ws("/", F.get(parts, 0), F.get(parts, 1)).alias("folder"), "path")
-        .groupBy("folder")
-        .agg(F.count("*").alias("n"))
+        .groupBy(F.concat_ws("/", F.get(parts, 0), F.get(parts, 1)).alias("folder"))
+        .agg(F.count("*").alias("n"), F.count(F.when(is_raw, 1)).alias("raw"))
+        .filter(F.col("raw") <= 1)
         .orderBy(F.desc("n"), "folder")
-        .collect()
+        .first()
     )
-    for r in folders:
-        catalog_name, dataset_name = r["folder"].split("/", 1)
-        plan = routing.ingest_plan(t.file_blobs, r["folder"], dataset_name, catalog_name)
-        if plan.filter(F.col("format") == "raw").count() <= 1:
-            target = scratch_dir(spark, "ingest")
-            return routing.ingest_directory(t.file_blobs, r["folder"], dataset_name, catalog_name, target)
-    raise LookupError("no folder holds at most one raw file")
+    if r is None:
+        raise LookupError("no folder holds at most one raw file")
+    catalog_name, dataset_name = r["folder"].split("/", 1)
+    return routing.ingest_directory(t.file_blobs, r["folder"], dataset_name, catalog_name, scratch_dir(spark, "ingest"))
 
 
 def file_checksums_job(spark: SparkSession, root: str) -> DataFrame:
