@@ -102,3 +102,39 @@ def test_export_collisions_skips_and_copies(spark, scratch):
         "cat/DS/20240102/DS__cat__20240102.csv": ("DS__cat__20240102.csv", "copied"),
     }
     assert os.listdir(scratch) == ["DS__cat__20240102.csv"]
+
+
+def test_continuous_sync_restart_copies_only_changes(spark, scratch):
+    from serieslake.plans.sync import StateFolder
+    from serieslake.streaming import sync as csync
+
+    def dist(member, sha):
+        values = ["2024-01-01T00:00:00Z", "3", f"SHA-256={sha:<44}", "cat", "DS", member, "csv", "store", "v1"]
+        return {"key": f"DS/{member}/csv", "values": values}
+
+    def poll(pid, dists):
+        return (pid, "cat", T0, "2024-01-01", [{"key": "DS", "lastModified": None, "checksum": None, "distributions": dists}])
+
+    schema = (
+        "poll_id long, catalog string, polled_at timestamp_ntz, last_modified string, "
+        "datasets array<struct<key string, lastModified string, checksum string, distributions array<struct<key string, values array<string>>>>>"
+    )
+    feed = f"{scratch}/feed"
+    spark.createDataFrame([poll(1, [dist("a", "a1"), dist("b", "b1")])], schema).coalesce(1).write.parquet(feed)
+    url = "cat/datasets/DS/datasetseries/{}/distributions/csv".format
+    # Remote bytes made up for the test.
+    remote = spark.createDataFrame([(url("a"), bytearray(b"A")), (url("b"), bytearray(b"B")), (url("c"), bytearray(b"C"))], "url string, content binary")
+    empty = spark.createDataFrame([], "path string, url string, sha256 string")
+    state = f"{scratch}/state"
+    csync.start_continuous_sync(spark, feed, remote, "cat", f"{scratch}/mirror", state, empty).awaitTermination()
+    spark.createDataFrame([poll(2, [dist("a", "a2"), dist("c", "c1")])], schema).coalesce(1).write.mode("append").parquet(feed)
+    csync.start_continuous_sync(spark, feed, remote, "cat", f"{scratch}/mirror", state, empty).awaitTermination()
+    rounds = StateFolder(spark, state, "status")._versions()
+    assert rounds == [1, 2]
+    second = sorted(r.url for r in spark.read.parquet(f"{state}/status/v000002").collect())
+    assert second == [url("a"), url("c")]
+    remote_state = spark.createDataFrame([(url(m),) for m in "abc"], "url string")
+    got = {r.url: (r.sha256.strip(), r.copied) for r in csync.mirror_state(spark, state, remote_state).collect()}
+    assert got == {url("a"): ("a2", True), url("b"): ("b1", True), url("c"): ("c1", True)}
+    with open(f"{scratch}/mirror/cat/DS/c/DS__cat__c.csv", "rb") as f:
+        assert f.read() == b"C"
