@@ -11,8 +11,6 @@ if ROOT not in sys.path:
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
     from serieslake.session import build_session
 
     os.environ.setdefault("PYTHONPATH", ROOT)
@@ -20,7 +18,7 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-test-"))
     yield session
-    SparkSession.getActiveSession() and session.stop()
+    session.stop()
 
 
 @pytest.fixture(scope="session")
