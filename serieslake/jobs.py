@@ -104,7 +104,7 @@ def subscribed_members_job(spark: SparkSession, root: str) -> DataFrame:
     return members.subscribed_members(t.series_members, t.cat_datasets)
 
 
-# Row filter of the range read: large purchases-like rows of one venue, or any row of two venues.
+# Row filter of the range read: rows of one venue at or above a rate, or any row of two other venues.
 RANGE_FILTERS = [[("fx_rate", ">=", 1.0), ("source", "=", "VENUE_A")], [("source", "in", ["VENUE_B", "VENUE_C "])]]
 
 
