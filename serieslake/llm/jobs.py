@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import quality_rules, token_frames, topk_search
+from serieslake.llm import near_dedup, quality_rules, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -43,3 +43,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector, among all others."""
     vectors = topk_search.integer_vectors(_table(spark, folder, "embeddings"), scale=256)
     return topk_search.exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4)
