@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import near_dedup, quality_rules, token_frames, topk_search
+from serieslake.llm import license_scan, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -48,3 +48,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with what its wording changes."""
+    return license_scan.scan_licences(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents repeated or left out so that large sources weigh less, in random order."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_definition(), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

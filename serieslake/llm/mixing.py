@@ -3,7 +3,7 @@
 Each source has a mean repetition rate: its target share of the mixture over
 its share of the input. A document's number of copies is a Poisson draw with
 that mean, seeded by a hash of the document, so a rerun draws the same.
-Copies get a random place each, and the mixture is sorted by it.
+Copies get a random place each, which deals them to partitions and orders them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.session import ship_package
+from serieslake.llm.tables import BROADCAST_ROWS, written
+from serieslake.session import scratch_dir, ship_package
 
 
 def _uniform(*parts: Column) -> Column:
@@ -22,45 +23,44 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) * F.lit(2.0**-53)
 
 
-def repetition_rates(docs: DataFrame, key: str, weights: dict[str | None, float] | None = None, flatten: float = 0.5) -> DataFrame:
-    """Mean copies per document of each source: one row per value of ``key`` with its size and rate.
+def repetition_rates(
+    docs: DataFrame, key: str = "source", weights: dict[str | None, float] | None = None, flatten: float = 0.5
+) -> DataFrame:
+    """Mean copies per document of each source, as a written table: mix_key, chars and rate.
 
     ``weights`` are target shares of the mixture's characters; they need not
     add up to 1, and sources without one get none. By default a source's
     share goes with its size to the power ``flatten``: 1 leaves the mixture
     as it is, 0 makes all sources equal. The mixture is as large as the input.
     """
+    folder = scratch_dir(docs.sparkSession, "mixing")
+    # a document counts one character more than it has, so that a source of empty texts has a size
     sizes = docs.groupBy(F.col(f"`{key}`").alias("mix_key")).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars"))
-    if weights is None:
-        weighed = sizes.withColumn("weight", F.pow("chars", F.lit(float(flatten))))
-    else:
-        given = docs.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "given string, weight double")
-        weighed = sizes.join(F.broadcast(given), F.col("mix_key").cast("string").eqNullSafe(F.col("given")), "left").drop("given").na.fill(0.0, ["weight"])
-    total = weighed.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    rate = F.coalesce(F.try_divide(F.col("weight") * F.col("all_chars"), F.col("all_weight") * F.col("chars")), F.lit(0.0))
-    return weighed.join(F.broadcast(total)).select("mix_key", "chars", rate.alias("rate"))
+    weight = F.pow("chars", F.lit(float(flatten)))
+    if weights is not None:
+        weight = F.lit(0.0)
+        for name, share in weights.items():
+            weight = F.when(F.col("mix_key").eqNullSafe(F.lit(name)), float(share)).otherwise(weight)
+    sizes = written(sizes.withColumn("weight", weight), f"{folder}/sizes")
+    total = sizes.agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight")).first()
+    scale = total.chars / total.weight if total.weight else 0.0
+    return written(sizes.select("mix_key", "chars", (F.col("weight") * scale / F.col("chars")).alias("rate")), f"{folder}/rates")
 
 
 @F.pandas_udf(T.IntegerType())
 def poisson_count(rate: pd.Series, uniform: pd.Series) -> pd.Series:
-    """The smallest count whose cumulative Poisson probability exceeds ``uniform``."""
-    mean, u = rate.to_numpy(float), uniform.to_numpy(float)
-    count = np.zeros(len(mean), np.int32)
-    # large means are drawn as a sum of parts, each small enough for its first term not to vanish
-    parts = np.maximum(1, np.ceil(mean / 500)).astype(int)
-    for part in range(int(parts.max(initial=0))):
-        live = part < parts
-        own = np.where(live, mean / parts, 0)
-        target = u if part == 0 else np.mod(u * (part + 1) * 1_000_003.0, 1.0)
-        term, reached, k = np.exp(-own), np.zeros(len(mean)), 0
-        reached = term.copy()
-        below = live & (target >= reached) & (own > 0)
-        while below.any() and k < 2000:
-            k += 1
-            term *= own / k
-            reached += term
-            count[below] += 1
-            below &= target >= reached
+    """The smallest count whose cumulative Poisson probability exceeds ``uniform``; rates up to 10,000."""
+    mean, target = rate.to_numpy(np.longdouble), uniform.to_numpy(np.longdouble)
+    if (mean > 10_000).any():
+        raise ValueError("a source would be repeated over 10,000 times")
+    term, count = np.exp(-mean), np.zeros(len(mean), np.int32)
+    reached = term.copy()
+    below = target >= reached
+    while below.any():
+        count[below] += 1
+        term *= mean / np.maximum(count, 1)
+        reached += np.where(below, term, 0)
+        below &= (target >= reached) & ((term > 0) & (count < 20_000))
     return pd.Series(count)
 
 
@@ -74,8 +74,9 @@ def mix_sources(docs: DataFrame, key: str = "source", weights: dict[str | None,
     ship_package(docs.sparkSession)
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("copy", "mix_rate")]
     rates = repetition_rates(docs, key, weights, flatten).select("mix_key", F.col("rate").alias("mix_rate"))
-    rated = docs.select(*columns).join(F.broadcast(rates), F.col(f"`{key}`").eqNullSafe(F.col("mix_key"))).drop("mix_key")
+    near = F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates
+    rated = docs.select(*columns).join(near, F.col(f"`{key}`").eqNullSafe(F.col("mix_key"))).drop("mix_key")
     drawn = rated.withColumn("copy", poisson_count("mix_rate", _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))))
     copies = drawn.where("copy > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return copies.withColumn("mix_place", place).repartitionByRange("mix_place").sortWithinPartitions("mix_place").drop("mix_place")
+    placed = copies.withColumn("mix_place", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
+    return placed.repartition("mix_place").sortWithinPartitions("mix_place").drop("mix_place")
