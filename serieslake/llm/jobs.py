@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import license_scan, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
+from serieslake.llm import license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -64,3 +64,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_definition(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents after lines that repeat an earlier one, give or take two edits, are removed."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")

@@ -7,7 +7,7 @@ A word is a run of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,14 +80,17 @@ class Texts:
         per_doc = np.searchsorted(breaks, self.offsets)
         return starts, ends, np.repeat(np.arange(self.count), np.diff(per_doc) + 1)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-        """A 64-bit hash of each span's bytes, equal for equal bytes anywhere; fold_case reads A-Z as a-z."""
+    def hasher(self, fold_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from span starts and ends to 64-bit hashes, equal for equal bytes anywhere; fold_case reads A-Z as a-z."""
         power, inverse = _power_tables(len(self.data))
         values = _BYTE_VALUES[_LOWER[self.data] if fold_case else self.data]
         values *= power[: len(values)]
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values, out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+        return self.hasher(fold_case)(starts, ends)
 
 
 def shingles(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
