@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.session import ship_package
+from serieslake.llm.tables import ready_for_texts
+
 
 #: Notices by SPDX identifier, as their authors word them.
 TEMPLATES = {
@@ -107,7 +108,7 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     each marker word, so a notice inside a paragraph is found too. Null and
     empty texts have none; repeated rows report alike.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     templates = templates or TEMPLATES
     longest = max(len(w) for wordings in templates.values() for w in wordings)
 

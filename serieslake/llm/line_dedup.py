@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.llm.tables import join_narrow, written
+from serieslake.llm.tables import join_narrow, ready_for_texts, written
 from serieslake.llm.textbytes import Texts, mix, slices
-from serieslake.session import scratch_dir, ship_package
+from serieslake.session import scratch_dir
 
 EDITS = 2
 LEAST_CHARS = 10
@@ -181,7 +181,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     null. Rows that repeat a doc_id lose the same line numbers.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     folder = scratch_dir(spark, "lines")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = written(_line_places(rows), f"{folder}/places")

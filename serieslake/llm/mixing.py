@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.llm.tables import BROADCAST_ROWS, written
-from serieslake.session import scratch_dir, ship_package
+from serieslake.llm.tables import BROADCAST_ROWS, ready_for_texts, written
+from serieslake.session import scratch_dir
 
 
 def _uniform(*parts: Column) -> Column:
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, key: str = "source", weights: dict[str | None,
     own, null texts count as empty, and repeated rows draw alike. A rate of
     0 leaves a source out.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("copy", "mix_rate")]
     rates = repetition_rates(docs, key, weights, flatten).select("mix_key", F.col("rate").alias("mix_rate"))
     near = F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from serieslake.llm.components import connected_components
-from serieslake.llm.tables import join_narrow, runs, written
+from serieslake.llm.tables import join_narrow, ready_for_texts, runs, written
 from serieslake.llm.textbytes import Texts, mix, shingles, slices
-from serieslake.session import scratch_dir, ship_package
+from serieslake.session import scratch_dir
 
 SLOTS = 128
 BAND_SLOTS = 4
@@ -177,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     Repeated rows share their id and are kept alike.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     folder = scratch_dir(spark, "near-duplicates")
     sketches = written(_sketches(docs, shingle_words), f"{folder}/sketches")
     alike = sketches.where("n_shingles > 0").groupBy("key1", "key2")

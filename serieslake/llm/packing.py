@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.llm.tables import ready_for_texts
 from serieslake.llm.tokenizer import IDS, encoder, text_groups
-from serieslake.session import ship_package
 
 SHARD_TOKENS = 1 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -139,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and
     offset in the sequence. ``tokenizer`` is the definition's JSON text.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     end = np.array([end_id], IDS).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

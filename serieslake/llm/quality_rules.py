@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from serieslake.llm.tables import ready_for_texts
 from serieslake.llm.textbytes import Texts, mix, shingles, slices
-from serieslake.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -90,7 +90,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words. Every input row gives one output row.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     kept = [c for c in docs.columns if c not in STATS]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])
     at = kept.index(text)

@@ -5,13 +5,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.session import ship_package
+
 #: Rows of a few numbers that a join may send to every executor: about 30 MB.
 BROADCAST_ROWS = 1_000_000
 
 
+#: Bytes of texts that Spark hands to a Python worker at once; each task holds several copies of a batch.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def ready_for_texts(spark: SparkSession) -> None:
+    """Ship this package to the executors and keep batches of long texts small."""
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, f"{BATCH_BYTES}b")
+
+
 def written(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` as a table in the shared folder, so that later steps and lost executors don't compute them again."""
     rows.write.parquet(path)

@@ -26,9 +26,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from serieslake.llm.tables import ready_for_texts
 from serieslake.llm.tokenizer import IDS, encoder, text_groups
 from serieslake.plans.transfer import store_of
-from serieslake.session import ship_package
 
 FRAME_TOKENS = 1 << 16
 _SEEK_TABLE = 0x184D2A5E
@@ -131,7 +131,7 @@ def write_token_frames(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     small row per partition. A task that runs again writes a new file, and
     only files of tasks that succeeded are returned.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     end = np.array([end_id], IDS).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def read_token_frames(spark: SparkSession, files: list[tuple[str, int]]) -> Data
 
     ``start`` counts the tokens of all documents before it, across files.
     """
-    ship_package(spark)
+    ready_for_texts(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

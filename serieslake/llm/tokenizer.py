@@ -23,7 +23,7 @@ _loaded: dict[str, TextEncoder] = {}
 class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 200_000):
         import regex
         from tokenizers import Tokenizer
 

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from serieslake.llm.tables import ready_for_texts
 from serieslake.llm.textbytes import mix
-from serieslake.session import scratch_dir, ship_package
+from serieslake.session import scratch_dir
 
 BINS = 256
 BLOCK_ROWS = 2048
@@ -94,7 +95,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     all of them. Equal scores rank by the smaller vec_id.
     """
     spark = queries.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     folder = scratch_dir(spark, "top-k")
     _blocks(candidates, "c").write.parquet(f"{folder}/candidates")
     _blocks(queries.repartition(queries.count() // BLOCK_ROWS + 1), "q").write.parquet(f"{folder}/queries")
