@@ -9,77 +9,76 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 
 IDS = np.dtype("<u4")
 #: How byte-level vocabularies show bytes: printable Latin-1 characters as themselves, the rest from U+0100 on.
+#: The space stays, to part the pieces.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SHOWN_BYTES = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+_SHOWN_BYTES = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTED))) if b != 32}
+#: A comma or full stop at a word's end after anything but a letter or digit of Latin-1.
+_RUN_OF_MARKS = re.compile(
+    rb"[.,](?:(?<=[^a-z0-9\x80-\xbf\s][.,])|(?<=[^\xc3][\x80-\xbf][.,])|(?<=\xc3[\x97\xb7][.,]))\s"
+)
 _loaded: dict[str, TextEncoder] = {}
 
 
 class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``."""
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = 250_000):
         import regex
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
         spec = json.loads(definition)
         self.by_word = spec["model"].get("end_of_word_suffix") == "</w>"
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
             self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-            self.special = [t["content"] for t in spec["added_tokens"]]
             self.piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-            # the vocabulary alone, for text that is already normalised and cut into pieces
-            bare = spec | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
-            self.merger = Tokenizer.from_str(json.dumps(bare))
+            # the same model, for text that is already normalised and cut into pieces
+            self.merger = Tokenizer(self.tokenizer.model)
+            self.merger.pre_tokenizer = WhitespaceSplit()
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, IDS).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_pieces(self, pieces: list[str]) -> None:
-        """Merge new pieces in one call and cut the ids where pieces end."""
-        shown = [p if p.isascii() and p.isalpha() else p.encode().decode("latin-1").translate(_SHOWN_BYTES) for p in pieces]
-        ids = np.array(self.merger.encode_batch_fast([" ".join(shown)], add_special_tokens=False)[0].ids, IDS)
-        ends = ((np.flatnonzero(self.ends_piece[ids]) + 1) * IDS.itemsize).tolist()
-        if len(ends) != len(pieces):
-            raise ValueError("the vocabulary has pieces without an end")
-        data = ids.tobytes()
-        self.pieces.update((p, data[a:b]) for p, a, b in zip(pieces, [0, *ends[:-1]], ends))
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        """The ids of normalised pieces: merged many at a time and cut again where pieces end."""
+        found: list[bytes] = []
+        for k in range(0, len(pieces), 4096):
+            part = pieces[k : k + 4096]
+            shown = " ".join(part)
+            if not (shown.isascii() and shown.isprintable()):
+                shown = shown.encode().decode("latin-1").translate(_SHOWN_BYTES)
+            ids = np.array(self.merger.encode_batch_fast([shown], add_special_tokens=False)[0].ids, IDS)
+            ends = ((np.flatnonzero(self.ends_piece[ids]) + 1) * IDS.itemsize).tolist()
+            if len(ends) != len(part):
+                raise ValueError("the vocabulary has pieces without an end")
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        return found
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember new words. Lower case and composed forms are settled for Latin-1 words; others go to the library."""
-        simple, pairs, new, others = [], [], set(), []
-        known = self.pieces
-        for word in words:
-            text = word.decode(errors="replace").lower()
-            last = text[-1]
-            stem = text[:-1] if last in ".," else text
-            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0100"):
-                pairs.append((word, stem, last if last in ".," else ""))
-                if stem not in known:
-                    new.add(stem)
-            elif max(text) >= "\u0100" or ("<|" in text and any(s.lower() in text for s in self.special)):
-                others.append(word)
-            else:
-                found = self.piece.findall(text)
-                simple.append((word, found))
-                new.update(p for p in found if p not in known)
-        new.update(p for p in ".," if p not in known)
-        if new:
-            self._learn_pieces(list(new))
-        ends = {"": b"", ".": known["."], ",": known[","]}
-        self.words.update([(word, known[stem] + ends[last]) for word, stem, last in pairs])
-        self.words.update([(word, b"".join([known[p] for p in found])) for word, found in simple])
+        texts = b" ".join(words).decode(errors="replace").lower().split(" ")
+        whole = [i for i, t in enumerate(texts) if t.isalpha() and (t.isascii() or max(t) < "\u0100")]
+        self.words.update(zip([words[i] for i in whole], self._merged([texts[i] for i in whole])))
+        taken = set(whole)
+        mixed = [i for i in range(len(words)) if i not in taken]
+        cut = [(words[i], self.piece.findall(texts[i])) for i in mixed if max(texts[i]) < "\u0100"]
+        pieces = list({p for _, found in cut for p in found})
+        ids = dict(zip(pieces, self._merged(pieces)))
+        self.words.update([(word, b"".join([ids[p] for p in found])) for word, found in cut])
+        others = [words[i] for i in mixed if max(texts[i]) >= "\u0100"]
         if others:
             self.words.update(zip(others, self._library([w.decode(errors="replace") for w in others])))
 
@@ -87,15 +86,25 @@ class TextEncoder:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return self._library([t.decode(errors="replace") for t in texts])
-        words = [t.split() for t in texts]
-        for remembered in (self.words, self.pieces):
-            if len(remembered) > self.remembered:
-                remembered.clear()
-        new = set().union(*words).difference(self.words)
+        words = []
+        for text in texts:
+            if b"<|" in text:  # may hold a special token, which is read as written
+                words.append(None)
+                continue
+            text = text.lower() + b" "
+            if not _RUN_OF_MARKS.search(text):  # then commas and full stops at word ends are pieces of their own
+                text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" . ")
+            words.append(text.split())
+        if len(self.words) > self.remembered:
+            self.words.clear()
+        new = set().union(*filter(None, words)).difference(self.words)
         if new:
             self._learn(list(new))
         get = self.words.__getitem__
-        return [b"".join(map(get, w)) for w in words]
+        return [
+            b"".join(map(get, own)) if own is not None else self._library([text.decode(errors="replace")])[0]
+            for own, text in zip(words, texts)
+        ]
 
 
 def encoder(definition: str) -> TextEncoder:
@@ -106,7 +115,7 @@ def encoder(definition: str) -> TextEncoder:
     return _loaded[definition]
 
 
-def text_groups(column: pa.Array, limit: int = 1 << 20):
+def text_groups(column: pa.Array, limit: int = 1 << 18):
     """(first row, texts as bytes) for runs of rows of about ``limit`` bytes together; a null is an empty text."""
     group, size, first = [], 0, 0
     for i, text in enumerate(column.cast(pa.large_binary()).fill_null(b"")):
