@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
+from serieslake.llm import katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -69,3 +69,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents after lines that repeat an earlier one, give or take two edits, are removed."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them, by a hash of the id, is held out of training."""
+    docs = _table(spark, folder, "documents")
+    return katz.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)

@@ -15,7 +15,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 #: Bytes of texts that Spark hands to a Python worker at once; each task holds several copies of a batch.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

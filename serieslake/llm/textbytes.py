@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -122,3 +122,4 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         stop = min(stop, len(column))
         yield Texts(data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start], start)
         start = stop
+    pa.default_memory_pool().release_unused()
