@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, token_frames, topk_search
+from serieslake.llm import katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -75,3 +75,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents; a seventh of them, by a hash of the id, is held out of training."""
     docs = _table(spark, folder, "documents")
     return katz.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once all 400-byte strings that occur again are gone."""
+    cut = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -32,13 +32,13 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def join_narrow(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def join_narrow(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner", most: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``left`` with a written table of few, narrow columns.
 
-    Up to BROADCAST_ROWS rows go to every executor, so ``left`` stays where it
+    Up to ``most`` rows go to every executor, so ``left`` stays where it
     is. A larger table meets it in a shuffled join.
     """
-    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
+    return left.join(F.broadcast(right) if right.count() <= most else right, on, how)
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
