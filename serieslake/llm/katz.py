@@ -199,15 +199,15 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     times = {row.n: row["count"] for row in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
     frequent, least = _most_frequent(words, MOST_WORDS)
-    listed = frequent.toPandas()
-    hashes, counts = listed["hash"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
+    listed = frequent.toArrow()
+    hashes, counts = listed["hash"].to_numpy().view(np.uint64), listed["n"].to_numpy()
     order = np.argsort(hashes)
     model = BackoffModel(hashes[order], counts[order], texts, times, sums.types - len(hashes), total)
     shards = total // SHARD_PAIRS + 16
     pairs = written(_count_pairs(training, spark.sparkContext.broadcast(model), shards), f"{folder}/pairs")
     pair_times = {-row.pair: row.n for row in pairs.where("pair < 0").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
-    stored = _most_frequent(pairs.where("pair >= 0"), MOST_PAIRS)[0].toPandas()
-    model.add_pairs(stored["pair"].to_numpy(np.int64), stored["n"].to_numpy(np.int64), pair_times)
+    stored = _most_frequent(pairs.where("pair >= 0"), MOST_PAIRS)[0].toArrow()
+    model.add_pairs(stored["pair"].to_numpy(), stored["n"].to_numpy(), pair_times)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
