@@ -22,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.tables import join_narrow, ready_for_texts, written
+from serieslake.llm.tables import ready_for_texts, written
 from serieslake.llm.textbytes import Texts, mix, slices
 from serieslake.session import scratch_dir
 
 LENGTH = 400
 GRAM = 300
-#: Rows with lists of ranges that a join may send to every executor.
-LISTED_ROWS = 50_000
 
 
 def stretches(texts: Texts) -> dict[str, np.ndarray]:
@@ -103,12 +101,12 @@ def _repeated_ranges(rows: DataFrame, folder: str) -> DataFrame:
     filed = _stretches(rows)
     shared = filed.groupBy("gram").agg(F.count("*").alias("size"), F.min("stretch").alias("one"), F.max("stretch").alias("other"))
     shared = written(shared.where("size > 1").select("gram", F.expr("one <> other").alias("mixed")), f"{folder}/shared")
-    found = written(join_narrow(filed, shared, "gram"), f"{folder}/found")
+    found = written(filed.join(shared, "gram"), f"{folder}/found")
     mixed = found.where("mixed")
     distinct = mixed.groupBy("gram", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "low", "high")).alias("one"))
     distinct = written(distinct, f"{folder}/distinct")
     listed = distinct.groupBy("one.row").agg(F.collect_list(F.struct("one.low", "one.high", "n")).alias("ranges"))
-    asked = join_narrow(rows, written(listed, f"{folder}/listed"), "row", most=LISTED_ROWS).select("row", "text", "ranges")
+    asked = rows.join(listed, "row").select("row", "text", "ranges")
     windows = written(_windows(asked), f"{folder}/windows")
     again = windows.groupBy("window").agg(F.count("*").alias("size")).where("size > 1").select("window")
     single = windows.where("n = 1").join(written(again, f"{folder}/again"), "window").select("row", "low", F.col("low").alias("high"))
@@ -129,7 +127,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     folder = scratch_dir(spark, "repeated-spans")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("text"), F.col("doc_id").cast("long").alias("doc_id"))
     ranges = _repeated_ranges(rows.select("row", "text"), folder).distinct()
-    listed = written(ranges.groupBy("row").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")), f"{folder}/ranges")
+    listed = ranges.groupBy("row").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,5 +151,5 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    joined = join_narrow(rows, listed, "row", "left", most=LISTED_ROWS).select("doc_id", "text", "low", "high")
+    joined = rows.join(listed, "row", "left").select("doc_id", "text", "low", "high")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
