@@ -7,6 +7,7 @@ A word is a run of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -105,6 +106,14 @@ def shingles(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total[first]), first
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; Spark keeps Python workers, and what they hold, for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Consecutive documents of a text or binary column, up to ``limit`` bytes together; a longer text comes alone.
 
@@ -122,4 +131,4 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         stop = min(stop, len(column))
         yield Texts(data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start], start)
         start = stop
-    pa.default_memory_pool().release_unused()
+    release_memory()

@@ -14,6 +14,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from serieslake.llm.textbytes import release_memory
+
 IDS = np.dtype("<u4")
 #: How byte-level vocabularies show bytes: printable Latin-1 characters as themselves, the rest from U+0100 on.
 #: The space stays, to part the pieces.
@@ -29,7 +31,7 @@ _loaded: dict[str, TextEncoder] = {}
 class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``."""
 
-    def __init__(self, definition: str, remembered: int = 250_000):
+    def __init__(self, definition: str, remembered: int = 150_000):
         import regex
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import WhitespaceSplit
@@ -126,3 +128,4 @@ def text_groups(column: pa.Array, limit: int = 1 << 18):
             group, size, first = [], 0, i + 1
     if group:
         yield first, group
+    release_memory()
