@@ -62,18 +62,19 @@ class LicenceMatcher:
             for wording in wordings:
                 words = _WORD.findall(wording.lower())
                 data = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                size = len(self.alone.compress(wording.encode()))
-                self.options.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=data), size))
+                packed = zstandard.ZstdCompressor(level=3, dict_data=data)
+                most = len(self.alone.compress(wording.encode())) - len(packed.compress(wording.encode()))
+                self.options.append((name, words, packed, most))
 
     def best(self, block: str) -> tuple[str, float, int, list[str]] | None:
-        """The licence that ``block`` states: name, share saved, changed words and what they are; None if no wording fits.
+        """The licence that ``block`` states: name, share of the possible saving, changed words and what they are; None if no wording fits.
 
         Ranked templates are tried in turn. A changed number or abbreviation
         means another licence, so it never passes.
         """
         data = block.encode()
         size = len(self.alone.compress(data))
-        saved = [((size - len(packed.compress(data))) / full, k) for k, (_, _, packed, full) in enumerate(self.options)]
+        saved = [((size - len(packed.compress(data))) / most, k) for k, (_, _, packed, most) in enumerate(self.options)]
         words = _WORD.findall(block.lower())
         for share, k in sorted(saved, key=lambda x: (-x[0], x[1])):
             if share < LEAST_SAVING:
