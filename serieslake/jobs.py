@@ -514,9 +514,11 @@ def index_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     """Indexes the chunks at dimension 64: one folder per knowledge base, rejected rows with their reason apart."""
     t = Tables(spark, root)
     work = scratch_dir(spark, "index")
-    write_index(index_embeddings(t.kb_chunks, 64), f"{work}/index")
+    index = index_embeddings(t.kb_chunks, 64)
+    write_index(index, f"{work}/index")
     rejected_chunks(t.kb_chunks, 64).write.parquet(f"{work}/rejected")
-    return spark.read.parquet(f"{work}/index").select(*INDEX_COLUMNS)
+    # the names of knowledge bases are folder names, which would be read as numbers where they look like some
+    return spark.read.schema(index.schema).parquet(f"{work}/index").select(*INDEX_COLUMNS)
 
 
 # ---------------------------------------------------------------- notifications

@@ -292,7 +292,7 @@ def feed_churn(change_feed: DataFrame) -> DataFrame:
     w = Window.partitionBy(*key).orderBy("poll_id", "dataset_pos", "dist_pos")
     prev = F.lag("sha256").over(w)
     first = F.row_number().over(w) == 1
-    marked = rows.select("catalog", F.date_format("polled_at", "yyyy-MM").alias("month"), first.alias("_first"), (prev != F.col("sha256")).alias("_changed"))
+    marked = rows.select("catalog", F.date_format("polled_at", "yyyy-MM").alias("month"), first.alias("_first"), (~prev.eqNullSafe(F.col("sha256"))).alias("_changed"))
     return marked.groupBy("catalog", "month").agg(
         F.count(F.when(F.col("_first"), 1)).alias("first_reports"),
         F.count(F.when(~F.col("_first") & F.col("_changed"), 1)).alias("changed_reports"),
