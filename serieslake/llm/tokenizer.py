@@ -20,7 +20,9 @@ IDS = np.dtype("<u4")
 #: How byte-level vocabularies show bytes: printable Latin-1 characters as themselves, the rest from U+0100 on.
 #: The space stays, to part the pieces.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SHOWN_BYTES = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTED))) if b != 32}
+_SHOWN_BYTES = np.arange(256, dtype="<u2")
+_SHOWN_BYTES[np.setdiff1d(_SHOWN_BYTES, _PRINTED)] = np.arange(256, 512 - len(_PRINTED))
+_SHOWN_BYTES[32] = 32
 #: A comma or full stop at a word's end after anything but a letter or digit of Latin-1.
 _RUN_OF_MARKS = re.compile(
     rb"[.,](?:(?<=[^a-z0-9\x80-\xbf\s][.,])|(?<=[^\xc3][\x80-\xbf][.,])|(?<=\xc3[\x97\xb7][.,]))\s"
@@ -31,7 +33,7 @@ _loaded: dict[str, TextEncoder] = {}
 class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``."""
 
-    def __init__(self, definition: str, remembered: int = 150_000):
+    def __init__(self, definition: str, remembered: int = 100_000):
         import regex
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import WhitespaceSplit
@@ -39,6 +41,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         spec = json.loads(definition)
         self.by_word = spec["model"].get("end_of_word_suffix") == "</w>"
         if self.by_word:
@@ -60,7 +63,7 @@ class TextEncoder:
             part = pieces[k : k + 4096]
             shown = " ".join(part)
             if not (shown.isascii() and shown.isprintable()):
-                shown = shown.encode().decode("latin-1").translate(_SHOWN_BYTES)
+                shown = _SHOWN_BYTES[np.frombuffer(shown.encode(), np.uint8)].tobytes().decode("utf-16-le")
             ids = np.array(self.merger.encode_batch_fast([shown], add_special_tokens=False)[0].ids, IDS)
             ends = ((np.flatnonzero(self.ends_piece[ids]) + 1) * IDS.itemsize).tolist()
             if len(ends) != len(part):
@@ -77,8 +80,9 @@ class TextEncoder:
         taken = set(whole)
         mixed = [i for i in range(len(words)) if i not in taken]
         cut = [(words[i], self.piece.findall(texts[i])) for i in mixed if max(texts[i]) < "\u0100"]
-        pieces = list({p for _, found in cut for p in found})
-        ids = dict(zip(pieces, self._merged(pieces)))
+        ids = {p: self.words.get(p.encode()) for _, found in cut for p in found}
+        pieces = [p for p, own in ids.items() if own is None]
+        ids.update(zip(pieces, self._merged(pieces)))
         self.words.update([(word, b"".join([ids[p] for p in found])) for word, found in cut])
         others = [words[i] for i in mixed if max(texts[i]) >= "\u0100"]
         if others:
@@ -97,11 +101,14 @@ class TextEncoder:
             if not _RUN_OF_MARKS.search(text):  # then commas and full stops at word ends are pieces of their own
                 text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" . ")
             words.append(text.split())
-        if len(self.words) > self.remembered:
-            self.words.clear()
+        if len(self.words) > self.remembered:  # words that come up again soon move over from the older ones
+            self.older, self.words = self.words, {}
         new = set().union(*filter(None, words)).difference(self.words)
-        if new:
-            self._learn(list(new))
+        unknown = new.difference(self.older)
+        new -= unknown
+        self.words.update(zip(new, map(self.older.__getitem__, new)))
+        if unknown:
+            self._learn(list(unknown))
         get = self.words.__getitem__
         return [
             b"".join(map(get, own)) if own is not None else self._library([text.decode(errors="replace")])[0]
