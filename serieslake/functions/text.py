@@ -75,3 +75,10 @@ def capitalize_first(c: Column | str) -> Column:
     """Upper-case the first character and lower-case the rest, as Python's str.capitalize()."""
     x = _col(c)
     return F.concat(F.upper(F.substring(x, 1, 1)), F.lower(F.substring(x, 2, 1 << 30)))
+
+
+def is_one_json_value(c: Column | str) -> Column:
+    """True when the whole text is one JSON value, of any size and with repeated keys allowed. Null is false."""
+    # The added 0 is only read when the text neither ends the list nor adds to it.
+    held = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",0]")), "array<string>")
+    return F.coalesce(F.size(held) == 2, F.lit(False))

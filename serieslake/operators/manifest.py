@@ -4,19 +4,22 @@ A manifest row is (path, url, mtime, sha256): the local path, the
 distribution URL the file belongs to, its modification time and its chunked
 SHA-256. Comparing a local manifest with the remote feed state by URL gives
 the files to transfer; nothing is ever marked for deletion.
+
+Files are hashed by the tasks that read them. Only digests are joined or
+shuffled, never the bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.checksums import composite_sha256
 from serieslake.functions.names import distribution_url, format_of, route_parts
 from serieslake.operators.integrity import DEFAULT_CHUNK
-from serieslake.tables import key_frame
+from serieslake.plans.transfer import with_content
 
 MANIFEST_COLUMNS = ["path", "url", "mtime", "sha256"]
 
@@ -29,26 +32,33 @@ def _raw_flags(cat_datasets: DataFrame) -> DataFrame:
 
 
 def manifest_files(
-    files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] | DataFrame = (), fmt: str | None = None
+    files: DataFrame,
+    cat_datasets: DataFrame,
+    catalog: str | None,
+    datasets: Sequence[str] | DataFrame = (),
+    fmt: str | None = None,
+    sha256: Column | None = None,
 ) -> DataFrame:
-    """Manifest rows without digests (path, url, mtime): the content is not read.
+    """Manifest rows of a mirror: path, url and mtime, and ``sha256`` where an expression for it is given.
 
     Files lie under 'catalog/dataset/' for the chosen datasets (or under
     'catalog/') and have valid names. With no catalog, every catalog of the
     records is covered in one scan. A dataset without a record counts as raw.
+    Listed dataset names filter the scan; names in a DataFrame are joined
+    after the files are hashed, so their bytes stay where they are read.
     """
+    parts = F.split("path", "/")
+    scope = F.lit(True) if catalog is None else F.col("path").startswith(f"{catalog}/")
+    joined = None
     if catalog is None:
-        catalogs = cat_datasets.select(F.col("catalog").alias("_top")).distinct()
-        files = files.join(catalogs, F.substring_index(files["path"], "/", 1) == catalogs["_top"], "left_semi")
-        scope = F.lit(True)
-    elif isinstance(datasets, DataFrame) or datasets:
-        chosen = key_frame(files.sparkSession, datasets, "_ds")
-        second = F.get(F.split(files["path"], "/"), 1)
-        files = files.filter(F.col("path").startswith(f"{catalog}/")).join(chosen, second == chosen["_ds"], "left_semi")
-        scope = F.size(F.split("path", "/")) > 2
-    else:
-        scope = F.col("path").startswith(f"{catalog}/")
+        joined = cat_datasets.select(F.col("catalog").alias("_scope")).distinct()
+    elif isinstance(datasets, DataFrame):
+        joined = datasets.select(F.col(datasets.columns[0]).alias("_scope")).distinct()
+        scope = scope & (F.size(parts) > 2)
+    elif datasets:
+        scope = scope & (F.size(parts) > 2) & F.get(parts, 1).isin(*datasets)
     p = route_parts("path")
+    digest = [] if sha256 is None else [sha256.alias("sha256")]
     rows = files.filter(scope).select(
         "path",
         F.col("modified_at").alias("mtime"),
@@ -56,25 +66,23 @@ def manifest_files(
         p.catalog.alias("catalog"),
         p.series_member.alias("series_member"),
         p.extension.alias("extension"),
+        F.get(parts, 0 if catalog is None else 1).alias("_scope"),
+        *digest,
     ).filter(F.col("dataset").isNotNull())
+    if joined is not None:
+        rows = rows.join(joined, "_scope")
     rows = rows.join(_raw_flags(cat_datasets), ["catalog", "dataset"], "left")
     is_raw = F.coalesce(F.col("_raw"), F.lit(True))
     url = distribution_url(F.col("catalog"), F.col("dataset"), F.col("series_member"), format_of(F.col("extension"), is_raw))
-    out = rows.select("path", url.alias("url"), "mtime")
+    out = rows.select("path", url.alias("url"), "mtime", *([] if sha256 is None else ["sha256"]))
     if fmt is not None:
         out = out.filter(F.col("url").endswith(f"/{fmt}"))
     return out.dropDuplicates(["path"])
 
 
-def with_digests(rows: DataFrame, files: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add the chunked SHA-256 of each row's file, read from the files table by path."""
-    content = files.select("path", "content")
-    return rows.join(content, "path").select(*[c for c in rows.columns], composite_sha256(F.col("content"), chunk_size).alias("sha256"))
-
-
 def build_manifest(files: DataFrame, cat_datasets: DataFrame, catalog: str | None, datasets: Sequence[str] | DataFrame = (), fmt: str | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """The local manifest of a mirror: one row per validly named file with url, mtime and chunked SHA-256."""
-    return with_digests(manifest_files(files, cat_datasets, catalog, datasets, fmt), files, chunk_size).select(*MANIFEST_COLUMNS)
+    return manifest_files(files, cat_datasets, catalog, datasets, fmt, composite_sha256(F.col("content"), chunk_size)).select(*MANIFEST_COLUMNS)
 
 
 def refresh_manifest(current: DataFrame, previous: DataFrame, files: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
@@ -87,8 +95,10 @@ def refresh_manifest(current: DataFrame, previous: DataFrame, files: DataFrame,
     j = current.join(prev, "path", "left")
     same = F.col("_pm").isNotNull() & (F.col("_pm") == F.col("mtime"))
     kept = j.filter(same).select("path", "url", "mtime", F.col("_ps").alias("sha256"))
-    stale = j.filter(~same).select("path", "url", "mtime")
-    return kept.unionByName(with_digests(stale, files, chunk_size).select(*MANIFEST_COLUMNS))
+    stale = j.filter(~same).select(F.col("path").alias("key"), "url", "mtime")
+    read = with_content(stale, files.select(F.col("path").alias("key"), "content"))
+    hashed = read.select(F.col("key").alias("path"), "url", "mtime", composite_sha256(F.col("content"), chunk_size).alias("sha256"))
+    return kept.unionByName(hashed.dropDuplicates(["path"]))
 
 
 def sync_diff(local: DataFrame, remote: DataFrame, direction: str) -> DataFrame:

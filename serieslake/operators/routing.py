@@ -44,9 +44,11 @@ class RawBatchError(ValueError):
     """A batch to ingest holds more than one raw file."""
 
 
-def ingest_plan(files: DataFrame, folder: str, dataset: str, catalog: str) -> DataFrame:
+def ingest_plan(files: DataFrame, folder: str, dataset: str, catalog: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each file under the folder as a member named after its relative path, with its format.
 
+    ``keep`` names further columns of ``files`` to carry along.
+
     The flattened name is the folder's last segment, then '__', then the path
     below the folder with '/' as '__'; the member is the name before its last
     '.', and the format is that extension when recognised (lower-cased), else
@@ -56,7 +58,7 @@ def ingest_plan(files: DataFrame, folder: str, dataset: str, catalog: str) -> Da
     last = root.split("/")[-1]
     rel = F.substring(F.col("path"), len(root) + 2, 1 << 30)
     staged = files.filter(F.col("path").startswith(root + "/")).select(
-        "path", F.concat(F.lit(last + "__"), F.array_join(F.split(rel, "/"), "__")).alias("_flat")
+        "path", F.concat(F.lit(last + "__"), F.array_join(F.split(rel, "/"), "__")).alias("_flat"), *keep
     )
     pattern = r"^(.*)\.([^.]*)$"
     has_dot = F.col("_flat").rlike(pattern)
@@ -64,7 +66,7 @@ def ingest_plan(files: DataFrame, folder: str, dataset: str, catalog: str) -> Da
     member = F.when(has_dot, F.regexp_extract("_flat", pattern, 1)).otherwise(F.col("_flat"))
     fmt = F.when(has_dot & recognized(ext), ext).otherwise(F.lit("raw"))
     return staged.select(
-        "path", F.lit(dataset).alias("dataset"), F.lit(catalog).alias("catalog"), member.alias("series_member"), fmt.alias("format")
+        "path", F.lit(dataset).alias("dataset"), F.lit(catalog).alias("catalog"), member.alias("series_member"), fmt.alias("format"), *keep
     )
 
 
@@ -86,7 +88,7 @@ def ingest_directory(files: DataFrame, folder: str, dataset: str, catalog: str,
             "/", "catalog", "dataset", "series_member",
             F.concat("dataset", F.lit("__"), "catalog", F.lit("__"), "series_member", F.lit("."), "format"),
         )
-        rows = plan.join(files.select("path", "content"), "path").select(F.col("path").alias("key"), target.alias("target"), "content")
+        rows = ingest_plan(files, folder, dataset, catalog, ("content",)).select(F.col("path").alias("key"), target.alias("target"), "content")
         failed = write_files(rows, target_root).filter(~F.col("success")).limit(5).collect()
         if failed:
             raise OSError("ingest copies failed: " + "; ".join(f"{r.key}: {r.error}" for r in failed))

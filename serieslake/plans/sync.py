@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.catalog import datasets_in_products
 from serieslake.operators.manifest import MANIFEST_COLUMNS, build_manifest, sync_diff
-from serieslake.plans.transfer import store_of, write_files
+from serieslake.plans.transfer import store_of, with_content, write_files
+from serieslake.session import checkpoint_root
 from serieslake.sources.change_feed import feed_state
 
 log = logging.getLogger(__name__)
 
-STATUS_COLUMNS = ["url", "path", "success", "error"]
+#: Up to this many dataset names become a filter of the file scan, so only their files are hashed.
+NAMES_IN_FILTER = 10_000
 
 
 def local_path_of(url: Column, flatten: bool = False) -> Column:
@@ -48,9 +50,16 @@ def sync_apply(diff: DataFrame, direction: str, source: DataFrame, target_root:
         rows = diff.select("url", path.alias("path"), F.col("url").alias("key"), path.alias("target"))
     else:
         raise ValueError("direction is 'upload' or 'download'")
-    with_bytes = rows.join(source.select("key", "content"), "key", "left")
-    status = write_files(with_bytes.select("key", "target", "content"), target_root)
-    return rows.join(status.select("key", "target", "success", "error"), ["key", "target"]).select(*STATUS_COLUMNS)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    status = write_files(with_content(rows.select("key", "target"), source), target_root)
+    missing = F.col("success").isNull()
+    return rows.join(status, ["key", "target"], "left").select(
+        "url",
+        "path",
+        F.coalesce("success", F.lit(False)).alias("success"),
+        F.when(missing, F.lit("source not found")).otherwise(F.col("error")).alias("error"),
+    )
 
 
 # ---------------------------------------------------------------- saved state
@@ -112,7 +121,7 @@ def sync_upload(
     """One upload round: expand products, build and compare the local manifest, copy what differs."""
     spark = files.sparkSession
     chosen = datasets_in_products(cat_products, cat_datasets, catalog, products, datasets).checkpoint()
-    local = build_manifest(files, cat_datasets, catalog, chosen)
+    local = StateFolder(spark, state_root, "local").save(_local(files, cat_datasets, catalog, chosen))
     empty = spark.createDataFrame([], "url string, path string, success boolean, error string")
     if local.isEmpty():
         log.warning("local manifest of %s is empty; nothing to upload", catalog)
@@ -126,6 +135,12 @@ def sync_upload(
     return run_round(diff, "upload", source, remote_root, local, state_root)
 
 
+def _local(files: DataFrame, cat_datasets: DataFrame, catalog: str, datasets: DataFrame) -> DataFrame:
+    """Manifest of the chosen datasets' files; none if no dataset is chosen."""
+    names = [r[0] for r in datasets.limit(NAMES_IN_FILTER + 1).collect()]
+    return build_manifest(files, cat_datasets, catalog, names if 0 < len(names) <= NAMES_IN_FILTER else datasets)
+
+
 def _remote(change_feed: DataFrame, catalog: str, datasets: DataFrame) -> DataFrame:
     """Feed state of the catalog's chosen datasets (a one-column DataFrame of names)."""
     remote = feed_state(change_feed).filter(F.col("catalog") == catalog)
@@ -155,7 +170,7 @@ def sync_download(
     if remote.isEmpty():
         log.warning("remote state of %s is empty; nothing to download", catalog)
         return spark.createDataFrame([], "url string, path string, success boolean, error string")
-    local = build_manifest(files, cat_datasets, catalog, chosen)
+    local = _local(files, cat_datasets, catalog, chosen)
     diff = sync_diff(local, remote, "download")
     source = remote_files.select(F.col("url").alias("key"), "content")
     new_manifest = remote.select(local_path_of(F.col("url"), flatten).alias("path"), "url", F.lit(None).cast("timestamp_ntz").alias("mtime"), "sha256")

@@ -14,9 +14,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.session import ship_package
+from serieslake.session import checkpoint_root, ship_package
+
+#: Rows of keys and target paths that are sent to every executor: about 100 MB at a kilobyte each.
+BROADCAST_ROWS = 100_000
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -40,6 +44,19 @@ def store_of(root: str):
     return filesystem, base.rstrip("/")
 
 
+def with_content(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Add the bytes of ``source`` (key, content) to each row whose ``key`` it holds.
+
+    The rows are stored and counted first. Up to ``BROADCAST_ROWS`` of them go
+    to the tasks that read the files, so the bytes are not moved; more rows
+    than that are joined by a shuffle.
+    """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    few = rows.count() <= BROADCAST_ROWS
+    return source.select("key", "content").join(F.broadcast(rows) if few else rows, "key")
+
+
 def write_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to ``root/target``; one status row per input row.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from serieslake.functions.names import file_name, route_parts
+from serieslake.functions.text import is_one_json_value
 from serieslake.session import ship_package
 
 # Payload columns of the FX-like series and the types every reader returns.
@@ -197,7 +198,7 @@ def json_records(df: DataFrame, keys: list[str], text_col: str, schema: T.Struct
     fail = F.raise_error(F.concat(F.lit("not valid JSON: "), F.col(keys[0])))
     arr_rows = (
         df.filter(is_array)
-        .select(*keys, F.try_parse_json(text).isNotNull().alias("_ok"), F.from_json(text, T.ArrayType(schema)).alias("_objs"))
+        .select(*keys, is_one_json_value(text).alias("_ok"), F.from_json(text, T.ArrayType(schema)).alias("_objs"))
         .select(*keys, "_ok", F.posexplode_outer("_objs").alias("position", "_o"))
         .filter(F.col("_o").isNotNull() | ~F.col("_ok"))
         .select(*keys, "position", F.when(~F.col("_ok"), fail.cast(T.StructType(schema.fields))).otherwise(F.col("_o")).alias("_o"))
@@ -209,7 +210,7 @@ def json_records(df: DataFrame, keys: list[str], text_col: str, schema: T.Struct
         .select(
             *keys,
             "position",
-            F.when(F.try_parse_json("_l").isNull(), fail.cast(T.StructType(schema.fields)))
+            F.when(~is_one_json_value("_l"), fail.cast(T.StructType(schema.fields)))
             .otherwise(F.from_json("_l", schema))
             .alias("_o"),
         )

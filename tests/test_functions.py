@@ -150,3 +150,16 @@ def test_recase_round_trip(spark):
     assert list(full) == ["identifier", "catalog", "datasetType", "isRawData", "deliveryChannel"] and full["datasetType"] is None
     back = snake_columns(spark.createDataFrame([(1, 2)], "datasetType int, isBCBS239Program int"))
     assert back.columns == ["dataset_type", "is_bcbs239_program"]
+
+
+@pytest.mark.parametrize(
+    ("text", "valid"),
+    [
+        ('{"a":1}', True), ('{"a":1,"a":2}', True), (' [1, 2]\n', True), ("5", True),
+        ('{"a":1} tail', False), ('{"a":1},{"a":2}', False), ('{"a":1}]', False), ('{"a":', False), ("", False), (None, False),
+    ],
+)
+def test_one_json_value(spark, text, valid):
+    from serieslake.functions.text import is_one_json_value
+
+    assert spark.createDataFrame([(text,)], "t string").select(is_one_json_value("t")).first()[0] is valid

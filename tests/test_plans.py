@@ -1,6 +1,7 @@
 """Physical plans: filters reach the Parquet scan and relational jobs stay out of Python."""
 
 import os
+import re
 
 import pytest
 
@@ -50,3 +51,24 @@ def test_relational_jobs_have_no_python(spark, data_dir, job):
 def test_aggregates_combine_map_side(spark, data_dir):
     text = plan(jobs.members_latest_job(spark, os.path.join(data_dir, "sf0.01")))
     assert text.count("HashAggregate") >= 2 or "ObjectHashAggregate" in text or "SortAggregate" in text
+
+
+@pytest.mark.parametrize("job", ["build_manifest_job", "sync_diff_job", "sync_status_report_job", "verify_checksums_plan"])
+def test_file_content_is_not_shuffled(spark, data_dir, job):
+    from serieslake.operators.integrity import verify_checksums
+    from serieslake.tables import Tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if job == "verify_checksums_plan":
+            t = Tables(spark, root)
+            df = verify_checksums(t.file_blobs, t.change_feed, t.cat_datasets)
+        else:
+            df = getattr(jobs, job)(spark, root)
+        text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\s*\n\s*Input \[\d+\]: \[(.*)\]", text)
+    assert "content" in text
+    assert not any("content#" in columns for columns in shuffled)
