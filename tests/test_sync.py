@@ -138,3 +138,11 @@ def test_continuous_sync_restart_copies_only_changes(spark, scratch):
     assert got == {url("a"): ("a2", True), url("b"): ("b1", True), url("c"): ("c1", True)}
     with open(f"{scratch}/mirror/cat/DS/c/DS__cat__c.csv", "rb") as f:
         assert f.read() == b"C"
+    # A copy that failed succeeds at a later start, though no poll has landed since.
+    spark.createDataFrame([poll(3, [dist("d", "d1")])], schema).coalesce(1).write.mode("append").parquet(feed)
+    csync.start_continuous_sync(spark, feed, remote, "cat", f"{scratch}/mirror", state, empty).awaitTermination()
+    only_d = spark.createDataFrame([(url("d"),)], "url string")
+    assert not csync.mirror_state(spark, state, only_d).first().copied
+    remote = remote.union(spark.createDataFrame([(url("d"), bytearray(b"D"))], "url string, content binary"))
+    csync.start_continuous_sync(spark, feed, remote, "cat", f"{scratch}/mirror", state, empty).awaitTermination()
+    assert csync.mirror_state(spark, state, only_d).first().copied
