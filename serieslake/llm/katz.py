@@ -1,14 +1,15 @@
 """Scoring texts with a Katz back-off model learned from part of the corpus.
 
-A word's probability after another is the Good-Turing discounted share of that
-pair, if the pair is stored. Otherwise it is the word's own discounted
-probability times a back-off weight. The weights share out exactly what
-discounting left over, so the probabilities after each word add up to 1.
-
-Words and pairs are counted over all training texts. Each task sends sorted
-pairs as packed differences, which takes about a third of the space of rows.
-The model lists the most frequent words and pairs, up to a stated number, so
-that every task can hold it; all other words share what is left, equally.
+A word's probability after the words before it is the Good-Turing discounted
+share of that run of words, if training texts have it. Otherwise it is the
+probability after one word less, times a back-off weight. The weights share out
+exactly what discounting left over, so the probabilities after each context add
+up to 1.
+
+Every run of words that occurs in any text is a row of a table, however rare,
+with its count in the training texts. Tables of longer runs get their scores
+from joins to the table of runs one word shorter, and each text sums the scores
+of its own runs. Nothing but a few totals leaves the executors.
 """
 
 from __future__ import annotations
@@ -17,19 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.tables import ready_for_texts, runs, written
-from serieslake.llm.textbytes import Texts, slices
+from serieslake.llm.tables import ready_for_texts, written
+from serieslake.llm.textbytes import Texts, mix, slices
 from serieslake.session import scratch_dir
 
-MOST_WORDS = 300_000
-MOST_PAIRS = 1_000_000
 DISCOUNTED = 5
-HELD_PAIRS = 2_000_000
-SHARD_PAIRS = 2_000_000
+HELD_TOKENS = 1_000_000
+_END = np.uint64(0x5851F42D4C957F2D)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -44,211 +43,135 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
     return factor
 
 
-class BackoffModel:
-    """Probabilities of listed words and pairs; the text's end is the listed word after the last."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, texts: int, count_of_counts: dict[int, int], unlisted: int, total: int):
-        self.hashes, self.counts = hashes, counts
-        own = np.append(counts, texts).astype(float)
-        self.total_of = own
-        chance = own * discounts(count_of_counts)[np.minimum(own, DISCOUNTED + 1).astype(int)] / max(total, 1)
-        left = max(1 - chance.sum(), 1e-9)
-        # as many unseen words are expected as were seen once
-        self.other = np.log10(left / (unlisted + count_of_counts.get(1, 0) + 1))
-        self.chance = chance
-        self.words = np.log10(np.maximum(chance, 1e-300))
-        self.words[own == 0] = self.other
-        self.backoff = np.zeros(len(own))
-        self.pairs, self.pair_scores = np.zeros(0, np.int64), np.zeros(0)
-
-    def add_pairs(self, pairs: np.ndarray, counts: np.ndarray, count_of_counts: dict[int, int]) -> None:
-        """Store pairs (first word times the list's length plus second word) and set the back-off weights."""
-        order = np.argsort(pairs)
-        pairs, counts = pairs[order], counts[order]
-        first, second = np.divmod(pairs, len(self.words))
-        factor = discounts(count_of_counts)[np.minimum(counts, DISCOUNTED + 1)]
-        chance = factor * counts / np.maximum(self.total_of[first], counts)
-        size = len(self.words)
-        left = 1 - np.bincount(first, chance, size)
-        lower = 1 - np.bincount(first, self.chance[second], size)
-        self.backoff = np.log10(np.maximum(left, 1e-9) / np.maximum(lower, 1e-9))
-        self.pairs, self.pair_scores = pairs, np.log10(chance)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """The list's place of each word, -1 if it has none."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
-
-    def scores(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after the one before it."""
-        score = np.where(words >= 0, self.words[words], self.other) + np.where(before >= 0, self.backoff[before], 0)
-        if len(self.pairs):
-            pair = np.where((before >= 0) & (words >= 0), before * len(self.words) + words, -1)
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            score = np.where(self.pairs[at] == pair, self.pair_scores[at], score)
-        return score
-
-
-def _sequence(texts: Texts, hashes: np.ndarray, owner: np.ndarray, model: BackoffModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's document, place in the list, and the place of the token before it; texts begin after an end."""
-    end = len(model.hashes)
+def _latest_words(texts: Texts, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each token's document, and the tokens 0 to ``order`` - 1 places before it; a text ends with an end and begins after ends."""
+    starts, ends, owner = texts.words()
     cuts = np.searchsorted(owner, np.arange(1, texts.count + 1))
-    words = np.insert(model.places(hashes), cuts, end)
-    return np.insert(owner, cuts, np.arange(texts.count)), words, np.concatenate([[end], words[:-1]])
+    words = np.insert(texts.hashes(starts, ends, fold_case=True), cuts, _END)
+    owner = np.insert(owner, cuts, np.arange(texts.count))
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return owner, [words, *(np.where(place >= k, np.roll(words, k), _END) for k in range(1, order))]
+
 
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each run of words, given from the last word to the first."""
+    key = words[-1]
+    for word in words[-2::-1]:
+        key = mix(key * _STEP + word)
+    return key
 
-def _count_words(docs: DataFrame) -> DataFrame:
-    """hash and n of each word over all training texts."""
+
+def _count_runs(rows: DataFrame, order: int) -> DataFrame:
+    """size, key, context, shorter and n of each run of up to ``order`` words in any text; n counts training texts only.
+
+    ``context`` is the key of the run without its last word, ``shorter`` that without its first.
+    """
+
+    def counted(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        training = np.concatenate([t for t, _ in held])
+        words = [np.concatenate(w) for w in zip(*(w for _, w in held))]
+        for size in range(1, order + 1):
+            keys, first, place = np.unique(_key(words[:size]), return_index=True, return_inverse=True)
+            n = np.bincount(place, training).astype(np.int64)
+            own = [w[first] for w in words[:size]]
+            context, shorter = (_key(own[1:]), _key(own[:-1])) if size > 1 else (np.zeros_like(keys), np.zeros_like(keys))
+            columns = [np.full(len(keys), size), *(k.view(np.int64) for k in (keys, context, shorter)), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "key", "context", "shorter", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tokens = [], 0
         for batch in batches:
+            training = ~batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for texts in slices(batch.column(0)):
-                starts, ends, _ = texts.words()
-                hashes, counts = np.unique(texts.hashes(starts, ends, fold_case=True), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
-
-    return docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-
-
-def _count_pairs(docs: DataFrame, model, shards: int) -> DataFrame:
-    """Pairs of listed words seen twice or more, as pair and n; rows with pair -r say how many were seen r times."""
-
-    def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        shard = keys % shards
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        compressor, blobs, numbers = zstandard.ZstdCompressor(level=1), [], []
-        for k in np.flatnonzero(np.diff(cuts)).tolist():
-            own = order[cuts[k] : cuts[k + 1]]
-            steps = np.diff(keys[own] // shards, prepend=0)
-            # bytes of equal weight stand together, which leaves long runs of zeros
-            data = np.concatenate([steps, counts[own]]).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-            blobs.append(compressor.compress(data))
-            numbers.append(k)
-        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(blobs, pa.binary())], names=["shard", "packed"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for texts in slices(batch.column(0)):
-                starts, ends, owner = texts.words()
-                _, words, before = _sequence(texts, texts.hashes(starts, ends, fold_case=True), owner, model.value)
-                listed = (words >= 0) & (before >= 0)
-                held.append(before[listed] * len(model.value.words) + words[listed])
-                size += len(held[-1])
-                if size >= HELD_PAIRS:
-                    yield packed(held)
-                    held, size = [], 0
+                owner, words = _latest_words(texts, order)
+                held.append((training[texts.first + owner], words))
+                tokens += len(owner)
+                if tokens >= HELD_TOKENS:
+                    yield from counted(held)
+                    held, tokens = [], 0
         if held:
-            yield packed(held)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, 1):
-            shard, keys, counts = table.column(0)[0].as_py(), [], []
-            for blob in table.column(1):
-                data = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob.as_py()), np.uint8)
-                steps, n = np.ascontiguousarray(data.reshape(8, -1).T).view("<i8").reshape(2, -1)
-                keys.append(np.cumsum(steps))
-                counts.append(n)
-            found, place = np.unique(np.concatenate(keys), return_inverse=True)
-            total = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-            times = np.bincount(total[total <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
-            twice = total > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([found[twice] * shards + shard, -np.arange(1, DISCOUNTED + 2)])), pa.array(np.concatenate([total[twice], times]))],
-                names=["pair", "n"],
-            )
-
-    blobs = docs.select("text").mapInArrow(pack, "shard long, packed binary")
-    return blobs.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "pair long, n long")
-
-
-def _most_frequent(counted: DataFrame, most: int) -> tuple[DataFrame, int]:
-    """The rows whose count leaves at most ``most`` rows, and that count; equal counts stay or go together."""
-    by_count = counted.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(most).collect()
-    kept, least = 0, 1 << 62
-    for row in by_count:
-        kept += row.rows
-        if kept > most:
-            break
-        least = row.n
-    return counted.where(F.col("n") >= least), least
-
-
-def score_documents(docs: DataFrame, train: Column) -> DataFrame:
+            yield from counted(held)
+
+    found = rows.select("text", "held_out").mapInArrow(count, "size long, key long, context long, shorter long, n long")
+    return found.groupBy("size", "key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("n").alias("n"))
+
+
+def run_scores(runs: DataFrame, order: int, folder: str) -> DataFrame:
+    """key, context, score and word_n of each run of ``order`` words in ``runs``, as _count_runs returns them.
+
+    ``score`` is the log10 probability of the last word after the others, and
+    ``word_n`` that word's count. Each order takes its scores from the one below.
+    """
+    own = runs.where(F.col("size") == order)
+    times = {r.n: r["count"] for r in own.where(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").count().collect()}
+    factors = F.array(*(F.lit(float(f)) for f in discounts(times)))
+    kept = F.col("n") * F.get(factors, F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+    if order == 1:
+        sums = own.agg(F.sum("n").alias("n"), F.sum(kept).alias("kept")).first()
+        total = max(sums.n or 0, 1)
+        # as many unseen words are expected as were seen once
+        other = max(1 - (sums.kept or 0) / total, 1e-9) / (times.get(1, 0) + 1)
+        score = F.log10(F.when(F.col("n") > 0, kept / total).otherwise(other))
+        return own.select("key", "context", score.alias("score"), F.col("n").alias("word_n"))
+    below = run_scores(runs, order - 1, folder).select(F.col("key").alias("shorter"), F.col("score").alias("lower"), "word_n")
+    joined = written(own.join(below, "shorter").select("key", "context", "n", "lower", "word_n"), f"{folder}/runs-{order}")
+    contexts = joined.where("n > 0").groupBy("context").agg(
+        F.sum("n").alias("total"), F.sum(kept).alias("kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("covered")
+    )
+    left, free = (F.greatest(1 - x, F.lit(1e-9)) for x in (F.col("kept") / F.col("total"), F.col("covered")))
+    weights = contexts.select("context", "total", F.log10(left / free).alias("backoff"))
+    score = F.when(F.col("n") > 0, F.log10(kept / F.col("total"))).otherwise(F.col("lower") + F.coalesce("backoff", F.lit(0.0)))
+    return joined.join(weights, "context", "left").select("key", "context", score.alias("score"), "word_n")
+
+
+def score_documents(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
     """Scores of all ``docs`` (doc_id, text) by a model of those where ``train`` holds.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score. Tokens are words in lower case and one end per text; a null text is
     empty. ``base_score`` is that of single words with one added to each
-    count; ``score`` is the model's log10 probability of the text. Repeated
-    rows are scored alike. Without training texts all words are equally likely.
+    count; ``score`` is the log10 probability of the text by a model of runs
+    of ``order`` words. Repeated rows are scored alike. Without training texts
+    all words are equally likely.
     """
     spark = docs.sparkSession
     ready_for_texts(spark)
     folder = scratch_dir(spark, "katz")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~F.coalesce(train, F.lit(False))).alias("held_out"))
-    training = rows.where("NOT held_out")
-    words = written(_count_words(training), f"{folder}/words")
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
-    texts = training.count()
-    total, types = sums.n + texts, sums.types + (texts > 0)
-    times = {row.n: row["count"] for row in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-
-    frequent, least = _most_frequent(words, MOST_WORDS)
-    listed = frequent.toArrow()
-    hashes, counts = listed["hash"].to_numpy().view(np.uint64), listed["n"].to_numpy()
-    order = np.argsort(hashes)
-    model = BackoffModel(hashes[order], counts[order], texts, times, sums.types - len(hashes), total)
-    shards = total // SHARD_PAIRS + 16
-    pairs = written(_count_pairs(training, spark.sparkContext.broadcast(model), shards), f"{folder}/pairs")
-    pair_times = {-row.pair: row.n for row in pairs.where("pair < 0").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
-    stored = _most_frequent(pairs.where("pair >= 0"), MOST_PAIRS)[0].toArrow()
-    model.add_pairs(stored["pair"].to_numpy(), stored["n"].to_numpy(), pair_times)
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        count = np.append(model.counts, texts)
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "text",
+        (~F.coalesce(train, F.lit(False))).alias("held_out"),
+        F.xxhash64("doc_id", "text").alias("row_key"),
+    )
+    runs = _count_runs(rows, order)
+    runs.write.partitionBy("size").parquet(f"{folder}/runs")
+    runs = spark.read.schema(runs.schema).parquet(f"{folder}/runs")
+    known = runs.where("size = 1 AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
-                starts, ends, owner = part.words()
-                hashes = part.hashes(starts, ends, fold_case=True)
-                document, words, before = _sequence(part, hashes, owner, model)
-                known = (words >= 0) & (count[words] > 0)
-                logs = np.where(known, np.log10(count[words] + 1.0), 0)
-                sums = [np.bincount(document, w, part.count) for w in (model.scores(before, words), logs, known)]
-                rare = model.places(hashes) < 0
-                cut = np.searchsorted(owner[rare], np.arange(part.count + 1)).astype(np.int32)
-                own = batch.slice(part.first, part.count)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        own.column(0),
-                        own.column(2),
-                        pa.array(np.bincount(document, minlength=part.count)),
-                        *(pa.array(s) for s in sums),
-                        pa.ListArray.from_arrays(cut, hashes[rare].view(np.int64)),
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "score", "logs", "known", "rare"],
-                )
-
-    scored = written(
-        rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, score double, logs double, known double, rare array<long>"),
-        f"{folder}/scored",
+            row_keys = batch.column(1).to_numpy()
+            for texts in slices(batch.column(0)):
+                owner, words = _latest_words(texts, order)
+                columns = row_keys[texts.first + owner], _key(words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row_key", "key"])
+
+    asked = rows.select("text", "row_key").mapInArrow(look_up, "row_key long, key long")
+    sums = asked.join(run_scores(runs, order, folder).select("key", "score", "word_n"), "key").groupBy("row_key").agg(
+        F.count("*").alias("tokens"),
+        F.sum(F.when(F.col("word_n") > 0, 1).otherwise(0)).alias("known"),
+        F.sum(F.log10(F.col("word_n") + 1)).alias("logs"),
+        F.sum("score").alias("score"),
     )
-    # words too rare for the list are looked up in the full table of counts
-    asked = scored.dropDuplicates(["doc_id"]).select("doc_id", F.explode("rare").alias("hash"))
-    found = asked.join(words.where(F.col("n") < least).select("hash", "n"), "hash")
-    more = found.groupBy("doc_id").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.count("*").alias("more_known"))
-    return scored.join(more, "doc_id", "left").select(
+    # repeated rows have one key, and their sums hold each of them
+    scored = rows.drop("text").join(sums, "row_key").join(rows.groupBy("row_key").agg(F.count("*").alias("rows")).where("rows > 1"), "row_key", "left")
+    each = {c: F.col(c) / F.coalesce("rows", F.lit(1)) for c in ("tokens", "known", "logs", "score")}
+    return scored.select(
         "doc_id",
         "held_out",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"),
-        "score",
+        each["tokens"].cast("long").alias("n_tokens"),
+        each["known"].cast("long").alias("n_known"),
+        F.lit(known.n).cast("long").alias("train_tokens"),
+        (each["logs"] - each["tokens"] * float(np.log10(known.n + known.types + 1))).alias("base_score"),
+        each["score"].alias("score"),
     )

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -139,14 +140,25 @@ def test_scores(docs, texts):
         assert row.score < 0
 
 
-def test_backoff_probabilities_add_up_to_one():
-    counts = np.array([50, 30, 10, 5, 1, 1])
-    model = katz.BackoffModel(np.arange(6, dtype=np.uint64), counts, 9, {1: 2, 5: 1}, unlisted=0, total=106)
-    model.add_pairs(np.array([0 * 7 + 1, 0 * 7 + 2, 3 * 7 + 0]), np.array([20, 4, 3]), {1: 40, 2: 12, 3: 6, 4: 3, 5: 2, 6: 1})
-    for before in range(7):
-        listed = 10 ** model.scores(np.full(7, before), np.arange(7))
-        unseen = 3 * 10 ** model.scores(np.array([before]), np.array([-1]))[0]
-        assert listed.sum() + unseen == pytest.approx(1)
+def test_backoff_probabilities_add_up_to_one(spark, tmp_path):
+    rng = random.Random(8)
+    learned = " ".join(rng.choices("abcde", [9, 5, 3, 1, 1], k=300)) + " once"
+    every = [" ".join(w) for w in itertools.product([*"abcde", "once", "unseen"], repeat=3)]
+    rows = spark.createDataFrame([(learned, False), *((t, True) for t in every)], "text string, held_out boolean")
+    runs = katz._count_runs(rows, 3).cache()
+    seen_once = runs.where("size = 1 AND n = 1").count()
+    for order in (2, 3):
+        found = katz.run_scores(runs, order, f"file://{tmp_path}/{order}").toPandas()
+        share = 10 ** found["score"] * np.where(found["word_n"] > 0, 1, seen_once + 1)
+        whole = share.groupby(found["context"]).agg(["sum", "size"])
+        # after these contexts the held-out texts have every word and the end
+        assert whole.loc[whole["size"] == 8, "sum"].tolist() == pytest.approx([1] * (7 if order == 2 else 49))
+
+
+def test_rare_runs_are_learned(spark):
+    rows = [(0, "red green blue " * 20 + "rare pair here"), (1, "green blue red " * 20), (2, "rare pair here"), (3, "rare here pair"), (2, "rare pair here")]
+    scores = {r.doc_id: r.score for r in katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2).collect()}
+    assert scores[2] > scores[3] + 1
 
 
 def test_packing(docs, texts, tokenizer):
