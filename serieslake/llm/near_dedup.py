@@ -6,9 +6,10 @@ drawing stops once no later rank can win a slot. Bands of slots bring similar
 documents together; what they bring together is then compared exactly.
 
 1. Documents with equal sets are one set from here on.
-2. In each band bucket, every set meets one member drawn by hash. Pairs whose
-   signatures clearly differ are dropped. Connected pairs form zones, which
-   hold all links between similar sets.
+2. In each band bucket, every set meets one member drawn by hash. Sets much like
+   it are done there; the others meet further drawn members until none is left.
+   Pairs whose signatures clearly differ are dropped. Connected pairs form
+   zones, which hold all links between similar sets.
 3. In each zone, sets are compared in full, block against block, as products
    of incidence matrices. A block reports a spanning forest of its links.
 4. Components of these links are the groups of near-duplicates.
@@ -126,16 +127,38 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _zones(sets: DataFrame, folder: str) -> DataFrame:
-    """id and zone of each set that has a possibly similar one."""
-    buckets = sets.select("id", F.explode("bands").alias("bucket"))
-    drawn = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "id"), "id")).alias("one"), F.count("*").alias("size"))
-    met = buckets.join(drawn.where("size > 1").select("bucket", F.col("one.id").alias("other")), "bucket").where("id <> other")
-    pairs = written(met.select("id", "other").distinct(), f"{folder}/pairs")
+    """id and zone of each set that has a possibly similar one.
+
+    Two similar sets stay in their bucket until one of them is drawn and meets
+    the other, or is so close to a drawn one that the other is linked to that too.
+    """
+    spark = sets.sparkSession
     slots = sets.select("id", "slots")
-    compared = pairs.join(slots, "id").join(slots.toDF("other", "other_slots"), "other")
-    # a pair at the threshold of 0.8 has this agreement at least, by seven standard deviations
-    close = compared.where(_agreement("slots", "other_slots") >= 0.5)
-    return connected_components(close.select(F.col("id").alias("a"), F.col("other").alias("b"))).toDF("id", "zone")
+    waiting, links, draws = sets.select("id", F.explode("bands").alias("bucket")), None, 1
+    while True:
+        step = f"{folder}/draws-{draws}"
+        place = F.xxhash64(F.lit(draws), "bucket", "id")
+        sizes = waiting.groupBy("bucket").agg(F.min(F.struct(place, "id")).alias("one"), F.count("*").alias("size")).where("size > 1")
+        shared = written(waiting.join(sizes.select("bucket", "size", F.col("one.id").alias("first")), "bucket"), f"{step}/shared")
+        if shared.isEmpty():
+            break
+        # the first is always drawn, and of the others as many as make up the number on average
+        drawn = (F.col("id") == F.col("first")) | (F.shiftrightunsigned(place, 11) * F.lit(2.0**-53) * F.col("size") < draws - 1)
+        marked = shared.select("id", "bucket", drawn.alias("drawn"))
+        met = marked.join(marked.where("drawn").select("bucket", F.col("id").alias("other")), "bucket").where("id <> other")
+        pairs = written(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{step}/pairs")
+        compared = pairs.join(slots.toDF("a", "a_slots"), "a").join(slots.toDF("b", "b_slots"), "b")
+        # a pair at the threshold of 0.8 has an agreement of 0.5 at least, by seven standard deviations
+        close = written(compared.select("a", "b", _agreement("a_slots", "b_slots").alias("agreement")).where("agreement >= 0.5"), f"{step}/close")
+        links = close.select("a", "b") if links is None else links.union(close.select("a", "b"))
+        alike = close.where("agreement >= 0.8")
+        either = alike.select(F.col("a").alias("id"), F.col("b").alias("other")).union(alike.select("b", "a"))
+        done = met.join(either, ["id", "other"]).select("id", "bucket")
+        waiting = written(marked.where("NOT drawn").select("id", "bucket").join(done, ["id", "bucket"], "left_anti"), f"{step}/waiting")
+        draws *= 8
+    if links is None:
+        links = spark.createDataFrame([], "a long, b long")
+    return connected_components(links).toDF("id", "zone")
 
 
 def _forest(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:

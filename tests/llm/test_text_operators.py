@@ -93,6 +93,17 @@ def test_near_duplicates(docs, texts):
     assert sum(r.kept for r in rows) < len(rows)
 
 
+def test_similar_sets_meet_among_unlike_ones(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = []
+    for bucket in range(40):
+        slots = [rng.integers(0, 256, near_dedup.SLOTS, np.uint8).tobytes() for _ in range(12)]
+        rows += [(bucket * 100 + k, [bucket], s) for k, s in enumerate([*slots, slots[0]])]
+    sets = spark.createDataFrame(rows, "id long, bands array<long>, slots binary")
+    zones = near_dedup._zones(sets, f"file://{tmp_path}").collect()
+    assert sorted((r.id, r.zone) for r in zones) == sorted((b * 100 + k, b * 100) for b in range(40) for k in (0, 12))
+
+
 def test_repeated_spans(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     starts = Counter(d[k : k + 400] for d in data.values() for k in range(len(d) - 399))
