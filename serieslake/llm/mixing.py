@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 from serieslake.llm.tables import BROADCAST_ROWS, ready_for_texts, written
 from serieslake.session import scratch_dir
 
+#: Up to this mean, a number of copies is found by adding up probabilities.
+LARGE_MEAN = 10_000
+#: Copies that one row is repeated to at once.
+CHUNK_COPIES = 10_000
+
 
 def _uniform(*parts: Column) -> Column:
     """A number from 0 up to 1 from a hash of the parts."""
@@ -47,20 +52,24 @@ def repetition_rates(
     return written(sizes.select("mix_key", "chars", (F.col("weight") * scale / F.col("chars")).alias("rate")), f"{folder}/rates")
 
 
-@F.pandas_udf(T.IntegerType())
+@F.pandas_udf(T.LongType())
 def poisson_count(rate: pd.Series, uniform: pd.Series) -> pd.Series:
-    """The smallest count whose cumulative Poisson probability exceeds ``uniform``; rates up to 10,000."""
+    """A Poisson draw for each mean: the smallest count whose cumulative probability exceeds ``uniform``.
+
+    A larger mean than LARGE_MEAN is drawn by a generator that ``uniform`` seeds.
+    """
     mean, target = rate.to_numpy(np.longdouble), uniform.to_numpy(np.longdouble)
-    if (mean > 10_000).any():
-        raise ValueError("a source would be repeated over 10,000 times")
-    term, count = np.exp(-mean), np.zeros(len(mean), np.int32)
+    large = mean > LARGE_MEAN
+    term, count = np.exp(-np.where(large, 0, mean)), np.zeros(len(mean), np.int64)
     reached = term.copy()
-    below = target >= reached
+    below = (target >= reached) & ~large
     while below.any():
         count[below] += 1
         term *= mean / np.maximum(count, 1)
         reached += np.where(below, term, 0)
-        below &= (target >= reached) & ((term > 0) & (count < 20_000))
+        below &= (target >= reached) & ((term > 0) & (count < 2 * LARGE_MEAN))
+    for k in np.flatnonzero(large).tolist():
+        count[k] = np.random.default_rng(int(uniform.iloc[k] * 2**53)).poisson(float(mean[k]))
     return pd.Series(count)
 
 
@@ -77,6 +86,9 @@ def mix_sources(docs: DataFrame, key: str = "source", weights: dict[str | None,
     near = F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates
     rated = docs.select(*columns).join(near, F.col(f"`{key}`").eqNullSafe(F.col("mix_key"))).drop("mix_key")
     drawn = rated.withColumn("copy", poisson_count("mix_rate", _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))))
-    copies = drawn.where("copy > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
+    # chunks first, so that no array of copies is long
+    chunked = drawn.where("copy > 0").withColumn("mix_chunk", F.explode(F.expr(f"sequence(0L, copy - 1, {CHUNK_COPIES}L)")))
+    last = F.least(F.col("copy"), F.col("mix_chunk") + CHUNK_COPIES) - 1
+    copies = chunked.withColumn("copy", F.explode(F.sequence("mix_chunk", last))).drop("mix_chunk")
     placed = copies.withColumn("mix_place", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
     return placed.repartition("mix_place").sortWithinPartitions("mix_place").drop("mix_place")

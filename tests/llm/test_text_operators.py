@@ -235,6 +235,15 @@ def test_mixing(spark, docs):
     assert sorted(first) == sorted(again)
 
 
+def test_a_tiny_source_is_repeated_as_often_as_it_takes(spark):
+    rows = spark.range(1).selectExpr("id doc_id", "'' text", "'tiny' source").union(spark.range(1, 41).selectExpr("id", "repeat('word ', 2000)", "'large'"))
+    mixed = mixing.mix_sources(rows, weights={"tiny": 1, "large": 1}).where("source = 'tiny'")
+    copies = mixed.agg(F.count("*").alias("n"), F.countDistinct("copy").alias("distinct"), F.max("copy").alias("last"), F.max("mix_rate").alias("rate")).first()
+    assert copies.n == copies.distinct == copies.last + 1
+    assert copies.rate > 200_000
+    assert abs(copies.n - copies.rate) < 5 * math.sqrt(copies.rate)
+
+
 def test_licences(spark):
     rows = [
         (1, "Some prose.\nLicensed under the Apache License, Version 2.0."),
