@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -257,6 +258,21 @@ def test_licences(spark):
     assert [(r.doc_id, r.licence) for r in sorted(found)] == [(1, "Apache-2.0"), (2, "MIT"), (5, "GPL-3.0")]
 
 
+def test_wrapped_and_neighbouring_licences(spark):
+    wrap = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(text, 70))
+    long = {name: max(wordings, key=len) for name, wordings in license_scan.TEMPLATES.items()}
+    texts = [(f"{mark}Copyright 2020 A. Nobody\n{mark}\n{wrap(text, mark)}\n\nint main;", [name]) for name, text in long.items() for mark in ("", " * ", "# ")]
+    texts += [
+        ("MIT License\n\n" + wrap(long["MIT"], "") + "\n\n" + wrap(long["Apache-2.0"], "// "), ["MIT", "Apache-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 2. More follows.", ["GPL-2.0"]),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in sorted(license_scan.scan_licences(rows).collect()):
+        found[r.doc_id].append(r.licence)
+    assert found == {i: names for i, (_, names) in enumerate(texts)}
+
+
 def test_empty_tables(spark, docs, tokenizer, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
