@@ -264,6 +264,8 @@ def test_wrapped_and_neighbouring_licences(spark):
     texts = [(f"{mark}Copyright 2020 A. Nobody\n{mark}\n{wrap(text, mark)}\n\nint main;", [name]) for name, text in long.items() for mark in ("", " * ", "# ")]
     texts += [
         ("MIT License\n\n" + wrap(long["MIT"], "") + "\n\n" + wrap(long["Apache-2.0"], "// "), ["MIT", "Apache-2.0"]),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
         ("This work is licensed under the GNU General Public License, version 2. More follows.", ["GPL-2.0"]),
     ]
     rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
