@@ -1,7 +1,7 @@
 """Removing long byte strings that occur more than once in the corpus.
 
-This is a suffix sort that stops at a fixed depth and only looks where it has
-to. It starts from buckets of q-grams and refines them by what follows:
+Only strings of one fixed length matter, so suffixes are never sorted. Hashes of
+q-grams, stretches and whole windows are compared instead:
 
 1. Every window of LENGTH bytes is filed under one q-gram inside it, the one
    with the smallest hash. Windows side by side mostly share it, so about one
