@@ -10,19 +10,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_frames, topk_search
+from serieslake.llm import filter_audit, katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_alignment, token_frames, topk_search
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
+def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """The tokenizer file's text; its folder defaults to TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+    return tokenizer_bytes(name, folder).decode()
+
+
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -81,3 +87,17 @@ def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFr
     """What is left of each document once all 400-byte strings that occur again are gone."""
     cut = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its pairs of ids are."""
+    vocabularies = tokenizer_definition(name=BYTE_LEVEL_FILE), tokenizer_bytes(PIECES_FILE)
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *vocabularies)
+    digests = aligned.withColumn("groups_sha256", F.expr("if(n_a > 0, sha2(groups, 256), '')")).drop("groups")
+    counted = token_alignment.with_pair_counts(digests, token_alignment.vocabulary_sizes(*vocabularies))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order that they can run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
