@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import filter_audit, katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_alignment, token_frames, topk_search
+from serieslake.llm import filter_audit, katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_alignment, token_frames, topk_search, toxicity
 from serieslake.session import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -101,3 +101,11 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
 def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source, in every order that they can run in."""
     return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a fifth of them, by a hash of the id, is held out of learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score_toxicity(docs, toxicity.fit_grammar(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "clause")
