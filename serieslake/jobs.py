@@ -20,7 +20,7 @@ from serieslake.functions.dates import parse_date
 from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
 from serieslake.functions.names import recognized, route_parts
 from serieslake.operators import catalog as cat
-from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing
+from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing, vector_index
 from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, rejected_chunks, write_index
 from serieslake.plans import publish, sync
 from serieslake.session import scratch_dir
@@ -521,6 +521,22 @@ def index_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(index.schema).parquet(f"{work}/index").select(*INDEX_COLUMNS)
 
 
+def _saved_index(t: Tables) -> vector_index.VectorIndex:
+    return vector_index.build_vector_index(index_embeddings(t.kb_chunks, 64), scratch_dir(t.spark, "vector-index"))
+
+
+def ivf_knn_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest documents of every logged question, scoring under a quarter of its base."""
+    t = Tables(spark, root)
+    return vector_index.search(_saved_index(t), t.kb_queries, k=10, share=0.24)
+
+
+def build_rag_prompts_job(spark: SparkSession, root: str) -> DataFrame:
+    """A prompt for every logged question, with the five nearest texts of its base."""
+    t = Tables(spark, root)
+    return vector_index.build_prompts(_saved_index(t), t.kb_queries, k=5)
+
+
 # ---------------------------------------------------------------- notifications
 
 

@@ -75,6 +75,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+#: Bytes that Spark hands to a Python worker at once when rows hold texts, files or blocks of vectors.
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of large rows small; a task holds several copies of one."""
+    if int(spark.conf.get(_BATCH_SETTING).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, f"{BATCH_BYTES}b")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -20,6 +20,10 @@ TABLE_NAMES = (
     "attribute_specs",
     "attribute_edges",
     "kb_chunks",
+    "kb_queries",
+    "index_definitions",
+    "remote_store",
+    "payload_specs",
     "report_sheet",
 )
 
