@@ -22,7 +22,7 @@ from serieslake.functions.names import recognized, route_parts
 from serieslake.operators import catalog as cat
 from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing, vector_index
 from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, rejected_chunks, write_index
-from serieslake.plans import publish, sync
+from serieslake.plans import download, publish, sync
 from serieslake.session import scratch_dir
 from serieslake.sources import change_feed as feed
 from serieslake.sources import files as fsrc
@@ -521,6 +521,12 @@ def index_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(index.schema).parquet(f"{work}/index").select(*INDEX_COLUMNS)
 
 
+def verified_download_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches the remote store into a new mirror, keeping only files that pass their checksum."""
+    t = Tables(spark, root)
+    return download.verified_download(t.remote_store, t.cat_datasets, scratch_dir(spark, "mirror"))
+
+
 def _saved_index(t: Tables) -> vector_index.VectorIndex:
     return vector_index.build_vector_index(index_embeddings(t.kb_chunks, 64), scratch_dir(t.spark, "vector-index"))
 

@@ -44,6 +44,42 @@ def store_of(root: str):
     return filesystem, base.rstrip("/")
 
 
+def write_beside(filesystem, final: str, content: bytes) -> str:
+    """Write ``content`` under a temporary name next to ``final`` and return that name; a failed write leaves nothing."""
+    beside = f"{final}.tmp-{uuid.uuid4().hex}"
+    filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
+    try:
+        with filesystem.open_output_stream(beside) as out:
+            out.write(content)
+    except BaseException:
+        if filesystem.get_file_info(beside).is_file:
+            filesystem.delete_file(beside)
+        raise
+    return beside
+
+
+def replace_file(filesystem, written: str, final: str) -> None:
+    """Move a complete file to its final name.
+
+    Some stores refuse to replace a file. The old one is then set aside, and
+    comes back if the new one can't be moved.
+    """
+    try:
+        filesystem.move(written, final)
+        return
+    except OSError:
+        if not filesystem.get_file_info(final).is_file:
+            raise
+    aside = f"{written}.old"
+    filesystem.move(final, aside)
+    try:
+        filesystem.move(written, final)
+    except BaseException:
+        filesystem.move(aside, final)
+        raise
+    filesystem.delete_file(aside)
+
+
 def with_content(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Add the bytes of ``source`` (key, content) to each row whose ``key`` it holds.
 
@@ -79,19 +115,11 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
                     errors.append("source not found")
                     continue
                 final = f"{base}/{target}"
-                tmp = f"{final}.tmp-{uuid.uuid4().hex}"
                 try:
-                    filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                    with filesystem.open_output_stream(tmp) as out:
-                        out.write(content)
-                    filesystem.move(tmp, final)
+                    replace_file(filesystem, write_beside(filesystem, final, content), final)
                     oks.append(True)
                     errors.append(None)
                 except Exception as exc:  # the status row reports any failure of this one file
-                    try:
-                        filesystem.delete_file(tmp)
-                    except Exception:
-                        pass
                     oks.append(False)
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pa.RecordBatch.from_arrays(
