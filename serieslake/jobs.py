@@ -27,6 +27,7 @@ from serieslake.session import scratch_dir
 from serieslake.sources import change_feed as feed
 from serieslake.sources import files as fsrc
 from serieslake.sources import notifications
+from serieslake.streaming import delivery
 from serieslake.streaming import events as ev
 from serieslake.tables import Tables
 
@@ -593,6 +594,11 @@ def member_arrival_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.run_member_arrivals(spark, events_path, scratch_dir(spark, "arrivals"))
 
 
+def member_delivery_wait_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long announced members wait for their first distribution, kept up to date by a stream."""
+    return delivery.run_delivery_waits(spark, _listened(spark, root), scratch_dir(spark, "waits"))
+
+
 def notification_member_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     deduped = ev.first_delivery(notifications.parse_events(t.notifications))
