@@ -64,7 +64,7 @@ def capitalize_runs(c: Column | str) -> Column:
     'FX2SPOT rate' gives 'Fx2Spot Rate'. Built from splitting into runs of
     letters and runs of other characters, so it stays a JVM expression.
     """
-    pieces = F.regexp_extract_all(_col(c), F.lit("([A-Za-z]+|[^A-Za-z]+)"), 1)
+    pieces = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
     return F.array_join(
         F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
         "",

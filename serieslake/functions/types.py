@@ -68,3 +68,24 @@ def bits_of(declared: T.DataType) -> int:
     else:
         fitting = tuple(n for n in ("Boolean", "Timestamp") if INFERRED[n] == declared)
     return sum(BITS[n] for n in fitting) + BITS["String"]
+
+#: Declared attribute types that restrict values, each with a bit of its own. Other types hold anything.
+DECLARED_BITS = {name: 1 << k for k, name in enumerate(("Byte", "Short", "Integer", "Long", "Number", "Boolean", "Date", "Timestamp"))}
+_NUMBERS = ("Double", "Float", "Decimal")
+_ANY_WHOLE = r"^\s*[+-]?\d+\s*$"
+_ANY_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+
+
+def declared_types_that_hold(text: Column) -> Column:
+    """The DECLARED_BITS of the types whose values a text may be, however it is written; null for null and empty text."""
+    whole = {"Byte": "tinyint", "Short": "smallint", "Integer": "int", "Long": "bigint"}
+    holds = {name: text.rlike(_ANY_WHOLE) & text.try_cast(sql).isNotNull() for name, sql in whole.items()}
+    holds["Number"] = text.rlike(_ANY_NUMBER)
+    holds |= {name: text.try_cast(name.lower()).isNotNull() for name in ("Boolean", "Date", "Timestamp")}
+    return F.when(text != "", reduce(Column.__add__, [F.when(ok, DECLARED_BITS[name]).otherwise(0) for name, ok in holds.items()]))
+
+
+def declared_bit(canonical: Column) -> Column:
+    """The bit that values of a canonical attribute type must have; 0 if the type holds anything."""
+    name = F.when(canonical.isin(*_NUMBERS), "Number").otherwise(canonical)
+    return F.coalesce(*[F.when(name == known, bit) for known, bit in DECLARED_BITS.items()], F.lit(0))

@@ -20,8 +20,8 @@ from serieslake.functions.dates import parse_date
 from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
 from serieslake.functions.names import recognized, route_parts
 from serieslake.operators import catalog as cat
-from serieslake.operators import filters, governance, integrity, lineage, manifest, members, normalize, read, records, reports, routing, vector_index
-from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, rejected_chunks, write_index
+from serieslake.operators import conformance, filters, governance, integrity, lineage, manifest, members, normalize, rates, read, records, reports, routing, vector_index
+from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, index_settings, rejected_chunks, write_index
 from serieslake.plans import download, publish, sync
 from serieslake.session import scratch_dir
 from serieslake.sources import change_feed as feed
@@ -610,6 +610,50 @@ def event_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.event_lag_quantiles(ev.first_delivery(notifications.parse_events(t.notifications)))
 
 
+# ---------------------------------------------------------------- histories, traces and refreshed records
+
+
+def rate_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return rates.rate_history(Tables(spark, root).series_rows)
+
+
+def rate_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log returns of all series, and their volatility over 20 returns."""
+    return rates.rate_volatility(rate_history_job(spark, root))
+
+
+def report_source_trace_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lineage.report_source_trace(t.attribute_edges, t.attribute_specs)
+
+
+def index_settings_job(spark: SparkSession, root: str) -> DataFrame:
+    return index_settings(Tables(spark, root).index_definitions)
+
+
+def catalog_dataflows_job(spark: SparkSession, root: str) -> DataFrame:
+    return governance.catalog_dataflows(Tables(spark, root).dataset_edges)
+
+
+def infer_attributes_job(spark: SparkSession, root: str) -> DataFrame:
+    return conformance.infer_attributes(Tables(spark, root).file_blobs)
+
+
+def member_schema_conformance_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return conformance.member_schema_conformance(t.series_members, t.file_blobs, t.cat_datasets, t.payload_specs)
+
+
+def mirror_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.mirror_freshness(t.file_blobs, t.change_feed)
+
+
+def refresh_catalog_records_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return records.refresh_records(t.cat_datasets, ev.first_delivery(notifications.parse_events(t.notifications)))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB SQL over the tables registered as views under their names. Each
@@ -1319,3 +1363,23 @@ NORMALIZE_ATTRIBUTES_SQL = (
     "coalesce(nullif(replace(" + _TIDY.format(x="source_field_id") + ", ' ', '_'), ''), _id) AS source_field_id, "
     + _date_text("available_from") + " AS available_from, _type IS NULL AS rejected FROM m"
 )
+
+_RATE_HISTORY = """
+  SELECT *, lead(rate) OVER w AS previous_rate, row_number() OVER w AS _n
+  FROM (
+    SELECT dataset, currency_pair, date, series_member, count(*) AS quotes, avg(fx_rate) AS rate
+    FROM (SELECT DISTINCT * FROM series_rows WHERE fx_rate IS NOT NULL AND NOT isnan(fx_rate)) GROUP BY ALL)
+  WINDOW w AS (PARTITION BY dataset, currency_pair, date ORDER BY series_member DESC)"""
+
+RATE_HISTORY_SQL = f"SELECT dataset, currency_pair, date, series_member, quotes, rate, previous_rate FROM ({_RATE_HISTORY}) WHERE _n = 1"
+
+CATALOG_DATAFLOWS_SQL = """
+WITH tidied AS (
+  SELECT DISTINCT regexp_replace(regexp_replace(trim(source.catalog), ' +', ' ', 'g'), '/ +', '/', 'g') AS provider,
+    regexp_replace(regexp_replace(trim(destination.catalog), ' +', ' ', 'g'), '/ +', '/', 'g') AS consumer,
+    regexp_replace(regexp_replace(trim(source.dataset), ' +', ' ', 'g'), '/ +', '/', 'g') AS dataset
+  FROM dataset_edges),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY provider, consumer ORDER BY dataset) - 1) // 100 + 1 AS record
+  FROM tidied WHERE provider <> '' AND consumer <> '' AND dataset <> '' AND provider <> consumer)
+SELECT provider, consumer, record, list(dataset ORDER BY dataset) AS datasets FROM numbered GROUP BY ALL"""

@@ -247,8 +247,8 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     pq = _parquet_columns(named.filter(F.col("format") == "parquet"))
     zipped = _csv_header(zip_entries(named.filter(F.col("format").isin("raw", "zip"))), "text")
     cols = csv.unionByName(js).unionByName(pq).unionByName(zipped)
-    keyed = named.select("path", "catalog", "dataset", "series_member", "format").join(cols, "path")
-    per_member = keyed.select("catalog", "dataset", "format", "series_member", F.explode("columns").alias("c")).groupBy(
+    keyed = named.select("path", "catalog", "dataset", "series_member", "format").join(cols, "path", "left")
+    per_member = keyed.select("catalog", "dataset", "format", "series_member", F.explode_outer("columns").alias("c")).groupBy(
         "catalog", "dataset", "format", "series_member"
     ).agg(F.sort_array(F.collect_set("c")).alias("columns"))
     w = Window.partitionBy("catalog", "dataset", "format").orderBy("series_member")
@@ -298,3 +298,16 @@ def feed_churn(change_feed: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("_first") & F.col("_changed"), 1)).alias("changed_reports"),
         F.count(F.when(~F.col("_first") & ~F.col("_changed"), 1)).alias("unchanged_reports"),
     )
+
+
+def mirror_freshness(files: DataFrame, change_feed: DataFrame) -> DataFrame:
+    """Per dataset, how many mirrored files are older than their remote distribution, and by how many hours."""
+    parts = route_parts("path")
+    names = {"catalog": "catalog", "dataset": "dataset", "series_member": "series_member", "extension": "format"}
+    mirrored = files.select(*[parts[own].alias(name) for own, name in names.items()], ntz_to_utc(F.col("modified_at")).alias("modified_at"))
+    remote = feed_state(change_feed).where("last_modified IS NOT NULL").select(*names.values(), "last_modified")
+    hours = (F.unix_micros("last_modified") - F.unix_micros("modified_at")) / F.lit(3.6e9)
+    lags = mirrored.join(remote, list(names.values())).select("catalog", "dataset", F.greatest(hours, F.lit(0.0)).alias("lag"))
+    return lags.groupBy("catalog", "dataset").agg(
+        F.count("*").alias("files"), F.count_if(F.col("lag") > 0).alias("behind"), F.avg("lag").alias("mean_lag_hours"), F.max("lag").alias("max_lag_hours")
+    )
