@@ -82,3 +82,13 @@ def is_one_json_value(c: Column | str) -> Column:
     # The added 0 is only read when the text neither ends the list nor adds to it.
     held = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",0]")), "array<string>")
     return F.coalesce(F.size(held) == 2, F.lit(False))
+
+
+# A JSON string, or a number. Groups never give back what they took, so long strings need no backtracking.
+_JSON_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_text(json: Column | str) -> Column:
+    """JSON text with its numbers as strings, so that they are read as written: 1.50 stays 1.50."""
+    marked = F.regexp_replace(_col(json), _JSON_TOKEN, "$1\x01$2\x02")
+    return F.translate(F.replace(marked, F.lit("\x01\x02"), F.lit("")), "\x01\x02", '""')

@@ -1364,15 +1364,6 @@ NORMALIZE_ATTRIBUTES_SQL = (
     + _date_text("available_from") + " AS available_from, _type IS NULL AS rejected FROM m"
 )
 
-_RATE_HISTORY = """
-  SELECT *, lead(rate) OVER w AS previous_rate, row_number() OVER w AS _n
-  FROM (
-    SELECT dataset, currency_pair, date, series_member, count(*) AS quotes, avg(fx_rate) AS rate
-    FROM (SELECT DISTINCT * FROM series_rows WHERE fx_rate IS NOT NULL AND NOT isnan(fx_rate)) GROUP BY ALL)
-  WINDOW w AS (PARTITION BY dataset, currency_pair, date ORDER BY series_member DESC)"""
-
-RATE_HISTORY_SQL = f"SELECT dataset, currency_pair, date, series_member, quotes, rate, previous_rate FROM ({_RATE_HISTORY}) WHERE _n = 1"
-
 CATALOG_DATAFLOWS_SQL = """
 WITH tidied AS (
   SELECT DISTINCT regexp_replace(regexp_replace(trim(source.catalog), ' +', ' ', 'g'), '/ +', '/', 'g') AS provider,

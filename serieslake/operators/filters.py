@@ -50,7 +50,11 @@ def condition(triple: Triple) -> Column:
     name, op, value = triple
     c = F.col(f"`{name}`")
     if op in _COMPARE:
-        return _COMPARE[op](c, value)
+        holds = _COMPARE[op](c, value)
+        if op in (">", ">=") and isinstance(value, (int, float)):
+            # Spark sorts NaN above all numbers, but it is greater than none
+            holds = holds & ~F.isnan(F.coalesce(c.try_cast("double"), F.lit(0.0)))
+        return holds
     if op == "in":
         return _in(c, value, pushable=True)
     if op == "not in":
