@@ -6,10 +6,10 @@ drawing stops once no later rank can win a slot. Bands of slots bring similar
 documents together; what they bring together is then compared exactly.
 
 1. Documents with equal sets are one set from here on.
-2. In each band bucket, every set meets one member drawn by hash. Sets much like
-   it are done there; the others meet further drawn members until none is left.
-   Pairs whose signatures clearly differ are dropped. Connected pairs form
-   zones, which hold all links between similar sets.
+2. In each band bucket, every set meets one member drawn by hash. Those that are
+   clearly unlike it are drawn next, until none is left. Pairs whose signatures
+   clearly differ are dropped. Connected pairs form zones, which hold all links
+   between similar sets.
 3. In each zone, sets are compared in full, block against block, as products
    of incidence matrices. A block reports a spanning forest of its links.
 4. Components of these links are the groups of near-duplicates.
@@ -32,10 +32,14 @@ from serieslake.llm.textbytes import Texts, mix, shingles, slices
 from serieslake.session import scratch_dir
 
 SLOTS = 128
-BAND_SLOTS = 4
+#: Slots of a band. There are SLOTS bands, each with slots drawn from all over the signature, so that every slot serves
+#: BAND_SLOTS of them. Sets that share one long passage only seldom agree in so many slots; a pair at a similarity of 0.8
+#: shares no band at all with a probability of about 3e-7.
+BAND_SLOTS = 7
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 _RANK_BITS = np.uint64(56)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _CELLS = 4_000_000
 
 
@@ -91,13 +95,16 @@ def signatures(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit key of the set, its band keys, and a byte of each signature slot."""
 
+    drawn = np.random.default_rng(0).permuted(np.tile(np.arange(SLOTS), (BAND_SLOTS, 1)), axis=1)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        multiplier = mix(np.arange(1, BAND_SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             for texts in slices(batch.column(1)):
                 hashes, begins = shingle_sets(texts, size)
                 signed = signatures(hashes, begins)
-                bands = mix((signed.reshape(texts.count, -1, BAND_SLOTS) * multiplier).sum(2) + np.arange(SLOTS // BAND_SLOTS, dtype=np.uint64))
+                bands = np.tile(np.arange(SLOTS, dtype=np.uint64), (texts.count, 1))
+                for slots in drawn:
+                    bands = mix(bands * _STEP + signed[:, slots])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(k)))]) for k in (11, 12)]
                 keys = [mix(s[begins[1:]] - s[begins[:-1]]).view(np.int64) for s in sums]
                 width = bands.shape[1]
@@ -129,32 +136,43 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
 def _zones(sets: DataFrame, folder: str) -> DataFrame:
     """id and zone of each set that has a possibly similar one.
 
-    Two similar sets stay in their bucket until one of them is drawn and meets
-    the other, or is so close to a drawn one that the other is linked to that too.
+    In each bucket all sets meet the one with most company in all its buckets,
+    likely the original of the others, and those linked to it share a zone. They need not meet each other, only the sets that are still
+    apart. So all further draws are from these, and each drawn set meets
+    what is left of the bucket. A set that is very close to a drawn one is
+    done, as whatever is similar to it is linked to the drawn one too.
     """
     spark = sets.sparkSession
     slots = sets.select("id", "slots")
-    waiting, links, draws = sets.select("id", F.explode("bands").alias("bucket")), None, 1
+    filed = sets.select("id", F.explode("bands").alias("bucket"))
+    filed = written(filed.join(filed.groupBy("bucket").count().where("count > 1"), "bucket"), f"{folder}/filed")
+    # the original of many copies shares more bands than any copy does
+    common = filed.groupBy("id").agg(F.sum("count").alias("common"))
+    waiting, links, draws = filed.join(common, "id").select("id", "bucket", "common", F.lit(True).alias("apart")), None, 1
     while True:
         step = f"{folder}/draws-{draws}"
         place = F.xxhash64(F.lit(draws), "bucket", "id")
-        sizes = waiting.groupBy("bucket").agg(F.min(F.struct(place, "id")).alias("one"), F.count("*").alias("size")).where("size > 1")
-        shared = written(waiting.join(sizes.select("bucket", "size", F.col("one.id").alias("first")), "bucket"), f"{step}/shared")
+        sizes = waiting.groupBy("bucket").agg(
+            F.min(F.when(F.col("apart"), F.struct(-F.col("common"), place, "id"))).alias("one"), F.count("*").alias("size"), F.count_if("apart").alias("left")
+        )
+        sizes = sizes.where("size > 1 AND left > 0").select("bucket", "left", F.col("one.id").alias("first"))
+        shared = written(waiting.join(sizes, "bucket"), f"{step}/shared")
         if shared.isEmpty():
             break
         # the first is always drawn, and of the others as many as make up the number on average
-        drawn = (F.col("id") == F.col("first")) | (F.shiftrightunsigned(place, 11) * F.lit(2.0**-53) * F.col("size") < draws - 1)
-        marked = shared.select("id", "bucket", drawn.alias("drawn"))
+        more = F.shiftrightunsigned(place, 11) * F.lit(2.0**-53) * F.col("left") < draws - 1
+        marked = shared.select("id", "bucket", "common", "apart", (F.col("apart") & ((F.col("id") == F.col("first")) | more)).alias("drawn"))
         met = marked.join(marked.where("drawn").select("bucket", F.col("id").alias("other")), "bucket").where("id <> other")
         pairs = written(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{step}/pairs")
         compared = pairs.join(slots.toDF("a", "a_slots"), "a").join(slots.toDF("b", "b_slots"), "b")
         # a pair at the threshold of 0.8 has an agreement of 0.5 at least, by seven standard deviations
         close = written(compared.select("a", "b", _agreement("a_slots", "b_slots").alias("agreement")).where("agreement >= 0.5"), f"{step}/close")
         links = close.select("a", "b") if links is None else links.union(close.select("a", "b"))
-        alike = close.where("agreement >= 0.8")
-        either = alike.select(F.col("a").alias("id"), F.col("b").alias("other")).union(alike.select("b", "a"))
-        done = met.join(either, ["id", "other"]).select("id", "bucket")
-        waiting = written(marked.where("NOT drawn").select("id", "bucket").join(done, ["id", "bucket"], "left_anti"), f"{step}/waiting")
+        either = close.select(F.col("a").alias("id"), F.col("b").alias("other"), "agreement").union(close.select("b", "a", "agreement"))
+        nearest = met.join(either, ["id", "other"]).groupBy("id", "bucket").agg(F.max("agreement").alias("agreement"))
+        left = marked.where("NOT drawn").join(nearest, ["id", "bucket"], "left").where("agreement IS NULL OR agreement < 0.8")
+        apart = F.col("agreement").isNull() if draws == 1 else F.col("apart")
+        waiting = written(left.select("id", "bucket", "common", apart.alias("apart")), f"{step}/waiting")
         draws *= 8
     if links is None:
         links = spark.createDataFrame([], "a long, b long")
