@@ -8,6 +8,8 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,23 @@ from serieslake.llm.tables import join_narrow, written
 from serieslake.session import scratch_dir
 
 
+def _with_columns_aside(stage: Callable[[DataFrame], DataFrame], docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """Apply ``stage`` while all columns but the ``used`` ones have names that can't clash with its own; they come back after it."""
+    aside = {c: f"own_column_{k}" for k, c in enumerate(docs.columns) if c not in used}
+    return stage(docs.withColumnsRenamed(aside)).select([F.col(aside.get(c, f"`{c}`")).alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base check and the rules learned from ``labels``."""
-    return judge_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("kept").select(docs.columns)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return _with_columns_aside(lambda rows: judge_documents(rows, labels).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; a document that loses all its words goes."""
-    left = remove_repeated_lines(docs).where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    has_words = "n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"
+    left = _with_columns_aside(lambda rows: remove_repeated_lines(rows).where(has_words), docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +50,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     repeated = written(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{target}/repeated")
     kept = join_narrow(docs, dropped, "doc_id", "left_anti")
     once = join_narrow(kept, repeated, "doc_id", "left_anti")
-    return once.union(join_narrow(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    return once.union(join_narrow(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that large sources weigh less."""
-    return mix_sources(docs).select(docs.columns)
+    return _with_columns_aside(mix_sources, docs, ("doc_id", "text", "source"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -172,6 +172,17 @@ def _similar_lines(docs: DataFrame, folder: str) -> DataFrame:
     return texts.where(_similar("a", "b")).select("one", "other")
 
 
+@F.pandas_udf(T.StringType())
+def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
+    """Each text without the lines of the listed numbers."""
+
+    def cut(own: str | None, numbers: np.ndarray) -> str | None:
+        gone = set() if own is None else set(numbers.tolist())
+        return own if own is None else "\n".join(line for i, line in enumerate(own.split("\n")) if i not in gone)
+
+    return pd.Series([cut(*row) for row in zip(text, removed)], dtype=object)
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated line kept only where it first stands, by doc_id and line number.
 
@@ -198,11 +209,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = written(removed.groupBy("doc_id").agg(F.collect_set("number").alias("removed")), f"{folder}/removed")
     own = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed", "removed")])
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("removed", i.cast("long")))
+    cut = _without_lines(F.when(F.col("removed").isNotNull(), F.col("text")), F.col("removed"))
     return (
         join_narrow(own, removed, "doc_id", "left")
         .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut))
         .select(*own.columns, "n_lines", "n_removed")
     )

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from serieslake.llm.tables import BROADCAST_ROWS, ready_for_texts, written
+from serieslake.llm.textbytes import mix
 from serieslake.session import scratch_dir
 
-#: Up to this mean, a number of copies is found by adding up probabilities.
-LARGE_MEAN = 10_000
+#: Larger mean numbers of copies are drawn in parts.
+LARGE_MEAN = 1000
 #: Copies that one row is repeated to at once.
 CHUNK_COPIES = 10_000
 
@@ -52,25 +53,36 @@ def repetition_rates(
     return written(sizes.select("mix_key", "chars", (F.col("weight") * scale / F.col("chars")).alias("rate")), f"{folder}/rates")
 
 
-@F.pandas_udf(T.LongType())
-def poisson_count(rate: pd.Series, uniform: pd.Series) -> pd.Series:
-    """A Poisson draw for each mean: the smallest count whose cumulative probability exceeds ``uniform``.
-
-    A larger mean than LARGE_MEAN is drawn by a generator that ``uniform`` seeds.
-    """
-    mean, target = rate.to_numpy(np.longdouble), uniform.to_numpy(np.longdouble)
-    large = mean > LARGE_MEAN
-    term, count = np.exp(-np.where(large, 0, mean)), np.zeros(len(mean), np.int64)
+def _inverted(mean: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """For each mean, up to LARGE_MEAN, the smallest count whose cumulative probability exceeds ``uniform``."""
+    mean, uniform = mean.astype(np.longdouble), uniform.astype(np.longdouble)
+    term, count = np.exp(-mean), np.zeros(len(mean), np.int64)
     reached = term.copy()
-    below = (target >= reached) & ~large
+    below = uniform >= reached
     while below.any():
         count[below] += 1
         term *= mean / np.maximum(count, 1)
         reached += np.where(below, term, 0)
-        below &= (target >= reached) & ((term > 0) & (count < 2 * LARGE_MEAN))
-    for k in np.flatnonzero(large).tolist():
-        count[k] = np.random.default_rng(int(uniform.iloc[k] * 2**53)).poisson(float(mean[k]))
-    return pd.Series(count)
+        below &= (uniform >= reached) & (term > 0)
+    return count
+
+
+@F.pandas_udf(T.LongType())
+def poisson_count(rate: pd.Series, uniform: pd.Series) -> pd.Series:
+    """A Poisson draw for each mean, by inverting its distribution at ``uniform``.
+
+    A mean above LARGE_MEAN is drawn as the sum of several draws with equal
+    smaller means, which has the same distribution. Their places are hashed
+    from ``uniform``.
+    """
+    mean, place = rate.to_numpy(float), uniform.to_numpy(float)
+    parts = np.maximum(np.ceil(mean / LARGE_MEAN), 1).astype(np.int64)
+    row = np.repeat(np.arange(len(mean)), parts)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    seeds = (place[row] * 2.0**53).astype(np.uint64)
+    places = np.where(nth == 0, place[row], (mix(seeds + mix(nth.astype(np.uint64))) >> np.uint64(11)) * 2.0**-53)
+    drawn = _inverted((mean / parts)[row], places)
+    return pd.Series(np.bincount(row, drawn, minlength=len(mean)).astype(np.int64))
 
 
 def mix_sources(docs: DataFrame, key: str = "source", weights: dict[str | None, float] | None = None, flatten: float = 0.5, seed: int = 0) -> DataFrame:
