@@ -162,7 +162,10 @@ def _zones(sets: DataFrame, folder: str) -> DataFrame:
         # the first is always drawn, and of the others as many as make up the number on average
         more = F.shiftrightunsigned(place, 11) * F.lit(2.0**-53) * F.col("left") < draws - 1
         marked = shared.select("id", "bucket", "common", "apart", (F.col("apart") & ((F.col("id") == F.col("first")) | more)).alias("drawn"))
-        met = marked.join(marked.where("drawn").select("bucket", F.col("id").alias("other")), "bucket").where("id <> other")
+        if draws == 1:  # every set knows the only one drawn
+            met = shared.select("id", "bucket", F.col("first").alias("other")).where("id <> other")
+        else:
+            met = marked.join(marked.where("drawn").select("bucket", F.col("id").alias("other")), "bucket").where("id <> other")
         pairs = written(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{step}/pairs")
         compared = pairs.join(slots.toDF("a", "a_slots"), "a").join(slots.toDF("b", "b_slots"), "b")
         # a pair at the threshold of 0.8 has an agreement of 0.5 at least, by seven standard deviations
@@ -173,7 +176,7 @@ def _zones(sets: DataFrame, folder: str) -> DataFrame:
         left = marked.where("NOT drawn").join(nearest, ["id", "bucket"], "left").where("agreement IS NULL OR agreement < 0.8")
         apart = F.col("agreement").isNull() if draws == 1 else F.col("apart")
         waiting = written(left.select("id", "bucket", "common", apart.alias("apart")), f"{step}/waiting")
-        draws *= 8
+        draws *= 4
     if links is None:
         links = spark.createDataFrame([], "a long, b long")
     return connected_components(links).toDF("id", "zone")
