@@ -87,7 +87,7 @@ def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFr
     """What is left of each document once all 400-byte strings that occur again are gone."""
     cut = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
     # a string that is cut out may leave a part of a character, which reads as a replacement mark
-    text = F.decode(F.col("kept"), F.lit("UTF-8"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
