@@ -20,14 +20,14 @@ from serieslake.functions.dates import parse_date
 from serieslake.functions.names import RECOGNIZED_FORMATS as _FORMATS
 from serieslake.functions.names import recognized, route_parts
 from serieslake.operators import catalog as cat
-from serieslake.operators import conformance, filters, governance, integrity, lineage, manifest, members, normalize, rates, read, records, reports, routing, vector_index
+from serieslake.operators import conformance, filters, governance, hybrid_search, integrity, lineage, manifest, members, normalize, rates, read, records, reports, routing, vector_index
 from serieslake.operators.vectors import INDEX_COLUMNS, index_embeddings, index_settings, rejected_chunks, write_index
 from serieslake.plans import download, publish, sync
 from serieslake.session import scratch_dir
 from serieslake.sources import change_feed as feed
 from serieslake.sources import files as fsrc
 from serieslake.sources import notifications
-from serieslake.streaming import delivery
+from serieslake.streaming import batches, delivery
 from serieslake.streaming import events as ev
 from serieslake.tables import Tables
 
@@ -544,6 +544,12 @@ def build_rag_prompts_job(spark: SparkSession, root: str) -> DataFrame:
     return vector_index.build_prompts(_saved_index(t), t.kb_queries, k=5)
 
 
+def hybrid_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents of every logged question, by words and by meaning."""
+    t = Tables(spark, root)
+    return hybrid_search.hybrid_search(index_embeddings(t.kb_chunks, 64), t.kb_queries, k=10)
+
+
 # ---------------------------------------------------------------- notifications
 
 
@@ -622,6 +628,30 @@ def rate_volatility_job(spark: SparkSession, root: str) -> DataFrame:
     return rates.rate_volatility(rate_history_job(spark, root))
 
 
+def rate_consensus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rates that stray by more than 1% from what other datasets quote, and those that do not."""
+    return rates.rate_consensus(rate_history_job(spark, root))
+
+
+def rate_correlations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations of all currency pairs with at least 20 shared days."""
+    return rates.rate_correlations(rate_volatility_job(spark, root))
+
+
+def distribution_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed.distribution_versions(Tables(spark, root).change_feed)
+
+
+def outdated_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lineage.outdated_datasets(t.dataset_edges, members.members_latest(t.series_members))
+
+
+def update_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Data notifications of each dataset in batches that six quiet hours part, kept up to date by a stream."""
+    return batches.run_update_batches(spark, _listened(spark, root), scratch_dir(spark, "batches"))
+
+
 def report_source_trace_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return lineage.report_source_trace(t.attribute_edges, t.attribute_specs)

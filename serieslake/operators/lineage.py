@@ -163,6 +163,43 @@ def lineage_cycles(dataset_edges: DataFrame) -> DataFrame:
     )
 
 
+def outdated_datasets(dataset_edges: DataFrame, latest: DataFrame) -> DataFrame:
+    """Datasets published before something upstream of them, at any depth, with the most recently published upstream one.
+
+    ``latest`` is as members_latest returns it. Each node keeps only the newest
+    publication above it (ties to the least dataset, then catalog), and passes
+    it on when it changes. So there is one row per node and no table of all
+    pairs, and cycles end. Unpublished nodes give no row but pass on.
+    """
+    checkpoint_root(dataset_edges.sparkSession)
+    edges = _dataset_edges(dataset_edges).where("src <> dst").distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("n", F.from_json("node", _DS_NODE))
+    nodes = nodes.select("node", F.col("n.dataset").alias("dataset"), F.col("n.catalog").alias("catalog"))
+    # the least of these is the newest publication
+    newest = F.struct((-F.unix_micros("created_date")).alias("age"), "dataset", "catalog", F.col("created_date").alias("published"))
+    published = nodes.join(latest, ["dataset", "catalog"]).select("node", newest.alias("own")).checkpoint()
+    above = None
+    new = published.select("node", F.col("own").alias("top"))
+    while True:
+        found = new.join(edges, new["node"] == edges["src"]).groupBy(F.col("dst").alias("node")).agg(F.min("top").alias("top"))
+        if above is not None:
+            known = above.select("node", F.col("top").alias("old"))
+            found = found.join(known, "node", "left").where("old IS NULL OR top < old").drop("old")
+        new = found.checkpoint()
+        if new.isEmpty():
+            break
+        above = new if above is None else above.unionByName(new).groupBy("node").agg(F.min("top").alias("top")).checkpoint()
+    late = published.join(new if above is None else above, "node").where("top.published > own.published")
+    return late.select(
+        "own.dataset",
+        "own.catalog",
+        "own.published",
+        F.col("top.dataset").alias("upstream_dataset"),
+        F.col("top.catalog").alias("upstream_catalog"),
+        F.col("top.published").alias("upstream_published"),
+    )
+
+
 _ATTR_NODE = "entity_type string, entity_identifier string, attribute_identifier string, data_space string"
 
 

@@ -37,3 +37,39 @@ def rate_volatility(history: DataFrame, window: int = 20) -> DataFrame:
     latest = by_date.rowsBetween(1 - window, 0)
     full = F.count("log_return").over(latest) == window
     return returns.withColumn("volatility", F.when(full, F.stddev_samp("log_return").over(latest)))
+
+
+def rate_consensus(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each dataset's rate beside the median of all datasets that quote the pair that day: datasets, rate, consensus, ratio, strays.
+
+    ``history`` is as rate_volatility takes it. Days on which only one dataset
+    quotes a pair give no row. ``strays`` marks rates that differ from the
+    consensus by more than ``tolerance`` of it. A window holds one row per dataset.
+    """
+    day = Window.partitionBy("currency_pair", "date")
+    rates = history.where("rate > 0 AND rate < double('Infinity')").select(*SERIES, "date", "rate")
+    rates = rates.withColumns({"datasets": F.count("*").over(day), "consensus": F.median("rate").over(day)}).where("datasets > 1")
+    ratio = F.col("rate") / F.col("consensus")
+    return rates.select(*SERIES, "date", "datasets", "rate", "consensus", ratio.alias("ratio"), (F.abs(ratio - 1) > tolerance).alias("strays"))
+
+
+def rate_correlations(returns: DataFrame, least_days: int = 20) -> DataFrame:
+    """Pearson correlation of the log returns of every two pairs of a dataset: dataset, pair_a, pair_b, days, correlation.
+
+    ``returns`` is as rate_volatility returns it. Two pairs count on the days
+    on which both have a return, and need ``least_days`` of them. Without
+    variation on either side the correlation is null. A dataset's returns of
+    one day form one row, at most one element per currency pair; the
+    combinations are summed up before they are shuffled.
+    """
+    entry = F.struct("currency_pair", "log_return")
+    days = returns.where("log_return IS NOT NULL").groupBy("dataset", "date").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    firsts = days.select("dataset", "all", F.posexplode("all").alias("at", "a"))
+    both = firsts.select("dataset", "a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b"))
+    both = both.select("dataset", F.col("a.currency_pair").alias("pair_a"), F.col("b.currency_pair").alias("pair_b"), F.col("a.log_return").alias("x"), F.col("b.log_return").alias("y"))
+    sums = both.groupBy("dataset", "pair_a", "pair_b").agg(
+        F.count("*").alias("days"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
+    )
+    return sums.where(F.col("days") >= least_days).select("dataset", "pair_a", "pair_b", "days", F.when(F.col("varies"), F.col("r")).alias("correlation"))

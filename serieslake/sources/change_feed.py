@@ -7,7 +7,7 @@ member, format, storage provider, version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import parse_utc_iso
@@ -81,3 +81,29 @@ def feed_state(change_feed: DataFrame) -> DataFrame:
         F.col("_w.poll_id").alias("poll_id"),
         F.col("_w.checksum").alias("checksum"),
     )
+
+
+def distribution_versions(change_feed: DataFrame) -> DataFrame:
+    """The content history of every distribution: one row per run of polls that report the same digest.
+
+    Entries without a digest don't count. Size and last_modified are those of
+    a version's first entry; it is valid from that poll to the next version's
+    first, or to null. A digest that comes back starts a new version. Windows
+    hold a distribution's polls, one row each.
+    """
+    key = ["catalog", "dataset", "series_member", "format"]
+    rows = scan_change_feed(change_feed).where("sha256 <> ''")
+    last = F.max(F.struct("dataset_pos", "dist_pos", "polled_at", "sha256", "size", "last_modified")).alias("_e")
+    entries = rows.groupBy(*key, "poll_id").agg(last).select(*key, "poll_id", "_e.*")
+    by_poll = Window.partitionBy(*key).orderBy("poll_id")
+    before = F.lag("sha256").over(by_poll)
+    firsts = entries.withColumn("_before", before).where("_before IS NULL OR _before <> sha256")
+    return firsts.select(
+        *key,
+        F.row_number().over(by_poll).alias("version"),
+        "sha256",
+        "size",
+        "last_modified",
+        F.col("polled_at").alias("valid_from"),
+        F.lead("polled_at").over(by_poll).alias("valid_to"),
+    )

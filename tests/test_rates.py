@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from serieslake.operators.rates import rate_history, rate_volatility
+from serieslake.operators.rates import rate_consensus, rate_correlations, rate_history, rate_volatility
 
 SCHEMA = "dataset string, currency_pair string, date int, series_member string, fx_rate double, source string"
 
@@ -44,3 +44,29 @@ def test_volatility_of_the_latest_returns(spark):
     expected = [None, None, None, statistics.stdev(returns[:3]), statistics.stdev(returns[1:])]
     assert [got["D", "EURUSD", d].volatility for d in days] == [v if v is None else pytest.approx(v) for v in expected]
     assert got["E", "EURUSD", 1].log_return is got["D", "GBPUSD", 1].volatility is None
+
+
+def test_consensus_of_datasets_that_quote_a_pair(spark):
+    quotes = [("A", 1, 1.0), ("B", 1, 1.005), ("C", 1, 1.2), ("A", 2, 2.0), ("B", 2, 3.0), ("A", 3, 2.0), ("B", 3, float("inf")), ("C", 3, 0.0), ("A", 4, None)]
+    for scale in (1.0, 8.0):
+        rows = [(d, "EURUSD", day, rate and rate * scale) for d, day, rate in quotes] + [("B", "GBPUSD", 3, 7.0)]
+        got = rate_consensus(spark.createDataFrame(rows, "dataset string, currency_pair string, date int, rate double")).collect()
+        assert {(r.dataset, r.date): (r.datasets, r.consensus / scale, r.strays) for r in got} == {
+            ("A", 1): (3, 1.005, False), ("B", 1): (3, 1.005, False), ("C", 1): (3, 1.005, True), ("A", 2): (2, 2.5, True), ("B", 2): (2, 2.5, True),
+        }
+        assert {r.dataset: r.ratio for r in got if r.date == 2} == {"A": 0.8, "B": 1.2}
+
+
+def test_correlations_over_shared_days(spark):
+    series = {
+        ("D", "AAA"): {1: 0.1, 2: -0.2, 3: 0.4, 4: 0.0, 9: 5.0},
+        ("D", "BBB"): {1: 0.3, 2: 0.1, 3: -0.2, 4: 0.2, 8: 5.0},
+        ("D", "CCC"): {1: 0.5, 2: 0.5, 3: 0.5},
+        ("D", "DDD"): {1: 0.5, 2: 0.1, 3: None},
+        ("E", "AAA"): {1: 0.1, 2: 0.2, 3: 0.3},
+    }
+    rows = [(*key, day, x) for key, days in series.items() for day, x in days.items()]
+    returns = spark.createDataFrame(rows, "dataset string, currency_pair string, date int, log_return double")
+    got = {(r.dataset, r.pair_a, r.pair_b): (r.days, r.correlation) for r in rate_correlations(returns, least_days=3).collect()}
+    expected = statistics.correlation([0.1, -0.2, 0.4, 0.0], [0.3, 0.1, -0.2, 0.2])
+    assert got == {("D", "AAA", "BBB"): (4, pytest.approx(expected)), ("D", "AAA", "CCC"): (3, None), ("D", "BBB", "CCC"): (3, None)}
