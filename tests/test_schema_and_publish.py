@@ -11,7 +11,7 @@ import pytest
 from serieslake.operators.reports import schema_drift_report
 from serieslake.operators.routing import RawBatchError, ingest_directory
 from serieslake.operators.schema import SchemaViolationError, apply_attributes, check_before_publish, untyped_csv, validate_schema
-from serieslake.plans.publish import publish_series_members
+from serieslake.plans.publish import publish_conforming, publish_series_members
 
 FILES = "path string, size long, modified_at timestamp_ntz, content binary"
 T0 = dt.datetime(2024, 1, 1)
@@ -41,6 +41,16 @@ def test_validate_schema_reports_every_violation(spark):
         check_before_publish(df, DECLARED)
 
 
+def test_files_with_violations_are_not_published(spark, scratch):
+    good = b"date,currency_pair,instrument_name,fx_rate\n20240101,AB,AB_SPOT,1.5\n"
+    df = files(spark, {"c/D/1/good.csv": good, "c/D/2/bad.csv": good.replace(b"1.5", b"high"), "c/D/3/empty.csv": b"", "c/D/4/other.json": b"[]"})
+    assert [tuple(r) for r in publish_conforming(df, DECLARED, scratch).collect()] == [("c/D/2/bad.csv", "type", "fx_rate", 1, "high")]
+    published = {os.path.relpath(os.path.join(folder, n), scratch) for folder, _, names in os.walk(scratch) for n in names}
+    assert published == {"c/D/1/good.csv"}
+    with open(f"{scratch}/c/D/1/good.csv", "rb") as file:
+        assert file.read() == good
+
+
 def test_apply_attributes_casts_in_index_order(spark):
     df = files(spark, {"c/D/2/D__c__2.csv": b"fx_rate,date,extra\ntwenty-five,20240102,z\n3.5,20240103,z\n"})
     attrs = spark.createDataFrame([("fx_rate", "Double", 1), ("date", "Long", 0), ("flag", "Boolean", 2)], "identifier string, data_type string, index int")
