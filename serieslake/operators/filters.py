@@ -51,9 +51,9 @@ def condition(triple: Triple) -> Column:
     c = F.col(f"`{name}`")
     if op in _COMPARE:
         holds = _COMPARE[op](c, value)
-        if op in (">", ">=") and isinstance(value, (int, float)):
-            # Spark sorts NaN above all numbers, but it is greater than none
-            holds = holds & ~F.isnan(F.coalesce(c.try_cast("double"), F.lit(0.0)))
+        if op in (">", ">=") and isinstance(value, (int, float)) and not isinstance(value, bool):
+            # Spark sorts NaN above infinity, but it is greater than no number; scans can apply this form
+            holds = holds & (c <= F.lit(float("inf")))
         return holds
     if op == "in":
         return _in(c, value, pushable=True)

@@ -22,7 +22,8 @@ def test_member_read_pushes_members_and_filters(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset," in text
     assert "In(series_member, [" in text
-    assert "Or(And(GreaterThanOrEqual(fx_rate,1.0)" in text
+    # the whole filter, with the bound that keeps NaN out
+    assert "Or(And(And(GreaterThanOrEqual(fx_rate,1.0),LessThanOrEqual(fx_rate,Infinity)),EqualTo(source,VENUE_A)),In(source, [VENUE_B" in text
 
 
 def test_projection_prunes_columns(spark, data_dir):
