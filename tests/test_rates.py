@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
 import statistics
 
 import pytest
 
+from serieslake.operators import rates
 from serieslake.operators.rates import rate_consensus, rate_correlations, rate_history, rate_volatility
 
 SCHEMA = "dataset string, currency_pair string, date int, series_member string, fx_rate double, source string"
@@ -70,3 +73,24 @@ def test_correlations_over_shared_days(spark):
     got = {(r.dataset, r.pair_a, r.pair_b): (r.days, r.correlation) for r in rate_correlations(returns, least_days=3).collect()}
     expected = statistics.correlation([0.1, -0.2, 0.4, 0.0], [0.3, 0.1, -0.2, 0.2])
     assert got == {("D", "AAA", "BBB"): (4, pytest.approx(expected)), ("D", "AAA", "CCC"): (3, None), ("D", "BBB", "CCC"): (3, None)}
+
+
+def test_correlations_shuffle_returns_and_not_their_combinations(spark, monkeypatch):
+    monkeypatch.setattr(rates, "PAIRS_IN_BLOCK", 3)
+    draw = random.Random(5)
+    series = {f"P{k}": {day: draw.gauss(0, 1) for day in range(12) if draw.random() < 0.8} for k in range(10)}
+    series["P10"] = {day: 0.25 if day < 9 else 0.5 for day in range(12)}
+    series["P11"] = {day: draw.gauss(0, 1) for day in range(9)}  # P10 stands still on these days
+    rows = [("D", pair, day, x) for pair, days in series.items() for day, x in days.items()]
+    returns = spark.createDataFrame(rows, "dataset string, currency_pair string, date int, log_return double")
+    found = rate_correlations(returns, least_days=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "pair_a" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+    expected = {}
+    for a, b in itertools.combinations(sorted(series), 2):
+        days = sorted(series[a].keys() & series[b].keys())
+        if len(days) >= 5:
+            x, y = [series[a][d] for d in days], [series[b][d] for d in days]
+            expected[a, b] = len(days), pytest.approx(statistics.correlation(x, y)) if len({*x}) > 1 and len({*y}) > 1 else None
+    got = [((r.pair_a, r.pair_b), (r.days, r.correlation)) for r in found.collect()]
+    assert len(got) == len(expected) and dict(got) == expected and expected["P10", "P11"] == (9, None)
