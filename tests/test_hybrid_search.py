@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from serieslake.operators import hybrid_search as hybrid
@@ -39,6 +40,7 @@ def plain(documents, question, vector, k):
 def test_best_documents_of_each_question(spark, monkeypatch):
     monkeypatch.setattr(hybrid, "DOCUMENT_BLOCK", 7)
     monkeypatch.setattr(hybrid, "QUESTION_BLOCK", 3)
+    monkeypatch.setattr(hybrid, "SCORED", 2)
     draw = random.Random(3)
     vector = lambda: [float(draw.randrange(-3, 4)) for _ in range(4)]
     bases = {b: [(d, " ".join(draw.choices(WORDS, k=draw.randrange(12))).title(), vector()) for d in range(n)] for b, n in (("big", 60), ("small", 2))}
@@ -57,3 +59,19 @@ def test_best_documents_of_each_question(spark, monkeypatch):
     assert {q: [r[0] for r in rows] for q, rows in found.items()} == {q: [r[0] for r in rows] for q, rows in expected.items()}
     for q, rows in expected.items():
         assert [x for r in found[q] for x in r] == pytest.approx([x for r in rows for x in r])
+
+
+def test_blocks_fill_up_over_arrow_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10")
+    try:
+        rows = spark.range(2000).selectExpr("id", "if(id % 4 = 0, 'a', 'b') AS knowledge_base")
+        blocks = hybrid._blocks(rows.coalesce(1), "id", 100).collect()
+    finally:
+        spark.conf.set(setting, before)
+    held = [(b.knowledge_base, pa.ipc.open_stream(b.block).read_all()["id"].to_pylist()) for b in blocks]
+    assert sorted(i for _, ids in held for i in ids) == list(range(2000))
+    assert all((i % 4 == 0) == (base == "a") for base, ids in held for i in ids)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(len(ids) for _, ids in held) == 100 and len(held) <= 20 + 2 * partitions
