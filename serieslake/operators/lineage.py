@@ -3,8 +3,9 @@
 Edges run upstream (source) to downstream (destination). Multi-hop questions
 use a transitive closure with shortest hop counts, computed breadth-first by
 joining each round's new pairs with the edges; every round is checkpointed
-to cut lineage. Nodes become text keys (JSON of the node struct), so joins
-are on one non-null column and null fields compare equal.
+to cut lineage. Nodes become text keys (JSON of the node struct), so null
+fields compare equal, and then numbers, so pairs of nodes are small. Cycles are
+found without a table of all pairs.
 """
 
 from __future__ import annotations
@@ -77,6 +78,16 @@ def _node_key(node: Column) -> Column:
     return F.to_json(node, {"ignoreNullFields": "false"})
 
 
+def _numbered(edges: DataFrame, fields: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct ``edges`` (src, dst) between node numbers, and the nodes: id and ``n``, the struct that the text key shows."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("src", "dst").distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("key")).distinct().select(F.monotonically_increasing_id().alias("id"), "key").checkpoint()
+    from_ids, to_ids = nodes.select(F.col("id").alias("from"), F.col("key").alias("src")), nodes.select(F.col("id").alias("to"), F.col("key").alias("dst"))
+    numbered = edges.join(from_ids, "src").join(to_ids, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst")).checkpoint()
+    return numbered, nodes.select("id", F.from_json("key", fields).alias("n"))
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (node, anc, hops) with a directed path anc -> node, at the shortest hop count.
 
@@ -103,6 +114,48 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         frontier = new
 
 
+def _between_cycles(edges: DataFrame) -> DataFrame:
+    """``edges`` without those that no cycle leads to or that lead to none."""
+    left = edges.count()
+    while left:
+        reached, leading = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+        edges = edges.join(reached, "src", "left_semi").join(leading, "dst", "left_semi").select("src", "dst").checkpoint()
+        before, left = left, edges.count()
+        if left == before:
+            break
+    return edges
+
+
+def cycle_components(edges: DataFrame) -> DataFrame:
+    """node and component of each node on a cycle of ``edges`` (distinct src and dst); nodes that reach each other share a component.
+
+    Every node takes the least node that reaches it as its colour. The nodes
+    of a colour that lead back to the node it is named after are its
+    component. The rest goes on without them. No table holds more than a row
+    for each node or edge.
+    """
+    checkpoint_root(edges.sparkSession)
+    loops = edges.where("src = dst").select(F.col("src").alias("node"))
+    edges = _between_cycles(edges)
+    found = edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    while not edges.isEmpty():
+        colours = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("colour", F.col("node")).checkpoint()
+        new = colours
+        while not new.isEmpty():
+            passed = new.join(edges, new["node"] == edges["src"]).groupBy(edges["dst"].alias("node")).agg(F.min("colour").alias("lower"))
+            new = passed.join(colours, "node").where("lower < colour").select("node", F.col("lower").alias("colour")).checkpoint()
+            colours = colours.unionByName(new).groupBy("node").agg(F.min("colour").alias("colour")).checkpoint()
+        ends = edges.join(colours.select(F.col("node").alias("src"), F.col("colour").alias("from")), "src").join(colours.select(F.col("node").alias("dst"), "colour"), "dst")
+        back = ends.where("from = colour").select(F.col("dst").alias("src"), F.col("src").alias("dst")).checkpoint()
+        members = _spread(colours.where("node = colour").select("node", F.col("colour").alias("value")), back).withColumnRenamed("value", "component")
+        found = found.unionByName(members)
+        gone = members.select("node")
+        edges = edges.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst")
+        edges = _between_cycles(edges.checkpoint())
+    several = found.groupBy("component").count().where("count > 1").select("component")
+    return found.join(several, "component", "left_semi").unionByName(found.join(loops, "node", "left_semi")).distinct()
+
+
 def _dataset_edges(dataset_edges: DataFrame) -> DataFrame:
     return dataset_edges.select(
         _node_key(F.struct(F.col("source.dataset").alias("dataset"), F.col("source.catalog").alias("catalog"))).alias("src"),
@@ -140,25 +193,15 @@ def lineage_impact(dataset_edges: DataFrame) -> DataFrame:
 
 
 def lineage_cycles(dataset_edges: DataFrame) -> DataFrame:
-    """Nodes on cycles with their strongly connected component, named by its smallest node.
-
-    Two nodes share a component when each is the other's ancestor; a node is
-    on a cycle when it is its own ancestor.
-    """
-    c = transitive_closure(_dataset_edges(dataset_edges)).select("node", "anc")
-    back = c.select(F.col("node").alias("anc"), F.col("anc").alias("node"))
-    mutual = c.join(back, ["node", "anc"], "left_semi")
-    m = F.from_json("anc", _DS_NODE)
-    comp = mutual.groupBy("node").agg(
-        F.min(F.struct(m.dataset.alias("dataset"), m.catalog.alias("catalog"))).alias("_min"),
-        F.count("*").alias("size"),
-    )
-    n = F.from_json("node", _DS_NODE)
-    return comp.select(
-        n.dataset.alias("dataset"),
-        n.catalog.alias("catalog"),
-        F.col("_min.dataset").alias("component_dataset"),
-        F.col("_min.catalog").alias("component_catalog"),
+    """Nodes on cycles with their strongly connected component, named by its smallest node."""
+    numbered, nodes = _numbered(_dataset_edges(dataset_edges), _DS_NODE)
+    members = cycle_components(numbered).join(nodes.withColumnRenamed("id", "node"), "node").select("component", "n").checkpoint()
+    named = members.groupBy("component").agg(F.min("n").alias("least"), F.count("*").alias("size"))
+    return members.join(named, "component").select(
+        "n.dataset",
+        "n.catalog",
+        F.col("least.dataset").alias("component_dataset"),
+        F.col("least.catalog").alias("component_catalog"),
         F.col("size").cast("long").alias("size"),
     )
 

@@ -1,7 +1,9 @@
 """Lineage closure, impact and cycles against a Python breadth-first search."""
 
+import random
 from collections import deque
 
+from serieslake.operators import lineage
 from serieslake.operators.lineage import attribute_lineage, dataset_lineage, lineage_closure, lineage_cycles, lineage_impact
 
 EDGES = [
@@ -88,3 +90,17 @@ def test_attribute_lineage_needs_data_space(spark):
         attribute_lineage(df, "Dataset", "T", "b")
     assert attribute_lineage(df, "Dataset", "T", "b", "Production").count() == 1
     assert attribute_lineage(df, "Dataset", "T", "b", "UAT").count() == 0
+
+
+def test_components_of_random_graphs(spark):
+    draw = random.Random(11)
+    for nodes, count in ((12, 14), (25, 40)):
+        edges = {(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(count)} | {(90, 91), (91, 90), (91, 92), (92, 93), (93, 93)}
+        reach = {a: {b for s, b in edges if s == a} for a, _ in edges}
+        for _ in range(nodes):
+            reach = {a: found.union(*(reach.get(b, set()) for b in found)) for a, found in reach.items()}
+        expected = {frozenset(b for b in found if a in reach.get(b, ())) for a, found in reach.items() if a in found}
+        groups = {}
+        for r in lineage.cycle_components(spark.createDataFrame(sorted(edges), "src long, dst long")).collect():
+            groups.setdefault(r.component, []).append(r.node)
+        assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
