@@ -182,14 +182,13 @@ def lineage_closure(dataset_edges: DataFrame) -> DataFrame:
 
 def lineage_impact(dataset_edges: DataFrame) -> DataFrame:
     """Per node with outgoing edges: distinct downstream nodes at any depth and the depth of that reach."""
-    c = transitive_closure(_dataset_edges(dataset_edges))
+    numbered, nodes = _numbered(_dataset_edges(dataset_edges), _DS_NODE)
     others = F.col("node") != F.col("anc")
-    agg = c.groupBy("anc").agg(
-        F.count_distinct(F.when(others, F.col("node"))).alias("descendants"),
+    agg = transitive_closure(numbered).groupBy(F.col("anc").alias("id")).agg(
+        F.count(F.when(others, F.col("node"))).alias("descendants"),
         F.coalesce(F.max(F.when(others, F.col("hops"))), F.lit(0)).cast("int").alias("depth"),
     )
-    a = F.from_json("anc", _DS_NODE)
-    return agg.select(a.dataset.alias("dataset"), a.catalog.alias("catalog"), "descendants", "depth")
+    return agg.join(nodes, "id").select("n.dataset", "n.catalog", "descendants", "depth")
 
 
 def lineage_cycles(dataset_edges: DataFrame) -> DataFrame:

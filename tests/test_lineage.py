@@ -3,6 +3,8 @@
 import random
 from collections import deque
 
+import pytest
+
 from serieslake.operators import lineage
 from serieslake.operators.lineage import attribute_lineage, dataset_lineage, lineage_closure, lineage_cycles, lineage_impact
 
@@ -104,3 +106,12 @@ def test_components_of_random_graphs(spark):
         for r in lineage.cycle_components(spark.createDataFrame(sorted(edges), "src long, dst long")).collect():
             groups.setdefault(r.component, []).append(r.node)
         assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
+
+
+@pytest.mark.parametrize("query", [lineage_impact])
+def test_closures_hold_numbers_and_no_names(spark, monkeypatch, query):
+    seen = []
+    closure = lineage.transitive_closure
+    monkeypatch.setattr(lineage, "transitive_closure", lambda edges: seen.append(edges.dtypes) or closure(edges))
+    assert query(edges_df(spark)).count()
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
