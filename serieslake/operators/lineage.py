@@ -91,22 +91,19 @@ def _numbered(edges: DataFrame, fields: str) -> tuple[DataFrame, DataFrame]:
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (node, anc, hops) with a directed path anc -> node, at the shortest hop count.
 
-    ``edges`` has text keys ``src`` and ``dst``. Breadth-first, semi-naive:
-    round k joins only the pairs first found in round k-1 (the frontier)
-    with the edges and keeps the pairs not seen before, so each pair is
-    found once, at its shortest hop count, and cycles end the loop because
-    no new pair appears. Each round's new pairs are checkpointed; the
-    closure is the union of those checkpointed pieces, so its lineage stays
-    one scan per round.
+    ``edges`` has distinct (src, dst). Breadth-first, semi-naive: round k joins
+    only the pairs first found in round k-1 (the frontier) with the edges and
+    keeps the pairs not seen before, so each pair is found once, at its
+    shortest hop count, and cycles end the loop because no new pair appears.
+    Each round's new pairs are checkpointed; the closure is the union of those
+    checkpointed pieces, so its lineage stays one scan per round.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select("src", "dst").distinct().checkpoint()
-    frontier = e.select(F.col("dst").alias("node"), F.col("src").alias("anc"), F.lit(1).alias("hops")).checkpoint()
-    closure = frontier
+    frontier = closure = edges.select(F.col("dst").alias("node"), F.col("src").alias("anc"), F.lit(1).alias("hops")).checkpoint()
     hops = 1
     while True:
         hops += 1
-        step = frontier.join(e, frontier["anc"] == e["dst"]).select(frontier["node"], e["src"].alias("anc")).distinct()
+        step = frontier.join(edges, frontier["anc"] == edges["dst"]).select(frontier["node"], edges["src"].alias("anc")).distinct()
         new = step.join(closure.select("node", "anc"), ["node", "anc"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
         if new.isEmpty():
             return closure
@@ -166,18 +163,17 @@ def _dataset_edges(dataset_edges: DataFrame) -> DataFrame:
 _DS_NODE = "dataset string, catalog string"
 
 
+def _named_closure(edges: DataFrame, fields: str) -> DataFrame:
+    """The closure of edges between text keys, with node structs ``n`` and ``a`` (the ancestor) and hops."""
+    numbered, nodes = _numbered(edges, fields)
+    c = transitive_closure(numbered).join(nodes.select(F.col("id").alias("node"), "n"), "node")
+    return c.join(nodes.select(F.col("id").alias("anc"), F.col("n").alias("a")), "anc").select("n", "a", F.col("hops").cast("int").alias("hops"))
+
+
 def lineage_closure(dataset_edges: DataFrame) -> DataFrame:
     """Every upstream ancestor of every dataset node at any depth, with the shortest hop count."""
-    c = transitive_closure(_dataset_edges(dataset_edges))
-    n = F.from_json("node", _DS_NODE)
-    a = F.from_json("anc", _DS_NODE)
-    return c.select(
-        n.dataset.alias("dataset"),
-        n.catalog.alias("catalog"),
-        a.dataset.alias("ancestor_dataset"),
-        a.catalog.alias("ancestor_catalog"),
-        F.col("hops").cast("int").alias("hops"),
-    )
+    c = _named_closure(_dataset_edges(dataset_edges), _DS_NODE)
+    return c.select("n.dataset", "n.catalog", F.col("a.dataset").alias("ancestor_dataset"), F.col("a.catalog").alias("ancestor_catalog"), "hops")
 
 
 def lineage_impact(dataset_edges: DataFrame) -> DataFrame:
@@ -248,14 +244,8 @@ _ATTR_NODE = "entity_type string, entity_identifier string, attribute_identifier
 def attribute_lineage_closure(attribute_edges: DataFrame) -> DataFrame:
     """Every upstream source attribute of every attribute at any depth, with the shortest hop count."""
     edges = attribute_edges.select(_node_key(F.col("source")).alias("src"), _node_key(F.col("target")).alias("dst"))
-    c = transitive_closure(edges)
-    n = F.from_json("node", _ATTR_NODE)
-    a = F.from_json("anc", _ATTR_NODE)
-    return c.select(
-        *[n[f].alias(f) for f in NODE_FIELDS],
-        *[a[f].alias(f"source_{f}") for f in NODE_FIELDS],
-        F.col("hops").cast("int").alias("hops"),
-    )
+    c = _named_closure(edges, _ATTR_NODE)
+    return c.select(*[F.col(f"n.{f}") for f in NODE_FIELDS], *[F.col(f"a.{f}").alias(f"source_{f}") for f in NODE_FIELDS], "hops")
 
 
 def _spread(start: DataFrame, edges: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def test_components_of_random_graphs(spark):
         assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("query", [lineage_impact])
+@pytest.mark.parametrize("query", [lineage_closure, lineage_impact])
 def test_closures_hold_numbers_and_no_names(spark, monkeypatch, query):
     seen = []
     closure = lineage.transitive_closure
