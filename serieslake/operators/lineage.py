@@ -252,19 +252,17 @@ def _spread(start: DataFrame, edges: DataFrame) -> DataFrame:
     """``start`` (node, value) and every (node, value) that follows by passing values along ``edges`` (src, dst).
 
     Each round passes on only what the last one found first, so cycles end
-    it. Every round is checkpointed.
+    it. Every round is checkpointed. The joins are shuffled: a broadcast would
+    send all edges through the driver again in every round.
     """
     found = new = start.select("node", "value").distinct().checkpoint()
     while not new.isEmpty():
-        passed = new.join(edges, new["node"] == edges["src"]).select(edges["dst"].alias("node"), "value").distinct()
-        new = passed.join(found, ["node", "value"], "left_anti").checkpoint()
+        passed = new.join(edges.hint("merge"), new["node"] == edges["src"]).select(edges["dst"].alias("node"), "value").distinct()
+        new = passed.join(found.hint("merge"), ["node", "value"], "left_anti").checkpoint()
         found = found.unionByName(new)
     return found
 
 
-_NODE = ", ".join(f"{f} string" for f in NODE_FIELDS)
-
-
 def report_source_trace(attribute_edges: DataFrame, attribute_specs: DataFrame) -> DataFrame:
     """Every report attribute with the original dataset attributes that it is built from, their terms and is_kde.
 
@@ -272,16 +270,15 @@ def report_source_trace(attribute_edges: DataFrame, attribute_specs: DataFrame)
     themselves. Only they are passed down the graph, and only over attributes
     that lead to a report, so no table of all pairs arises and cycles end.
     """
-    checkpoint_root(attribute_edges.sparkSession)
     edges = attribute_edges.select(_node_key(F.col("source")).alias("src"), _node_key(F.col("target")).alias("dst"))
-    edges = edges.where("src <> dst").distinct().checkpoint()
-    kind = lambda c: F.from_json(c, _NODE)["entity_type"]
-    reports = edges.where(kind("dst") == "Report").select(F.col("dst").alias("node"), F.lit(1).alias("value"))
-    leading = _spread(reports, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).select(F.col("node").alias("dst"))
+    edges, nodes = _numbered(edges.where("src <> dst"), _ATTR_NODE)
+    reports, datasets = (nodes.where(F.col("n.entity_type") == kind) for kind in ("Report", "Dataset"))
+    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    leading = _spread(reports.select(F.col("id").alias("node"), F.lit(1).alias("value")), backwards).select(F.col("node").alias("dst"))
     useful = edges.join(leading, "dst", "left_semi").checkpoint()
-    origins = useful.where(kind("src") == "Dataset").join(edges.select(F.col("dst").alias("src")), "src", "left_anti")
+    origins = useful.join(datasets.select(F.col("id").alias("src")), "src", "left_semi").join(edges.select(F.col("dst").alias("src")), "src", "left_anti")
     reached = _spread(origins.select(F.col("src").alias("node"), F.col("src").alias("value")), useful)
-    ends = reached.select(F.from_json("node", _NODE).alias("n"), F.from_json("value", _NODE).alias("o")).where("n.entity_type = 'Report'")
+    ends = reached.join(reports.withColumnRenamed("id", "node"), "node").join(datasets.select(F.col("id").alias("value"), F.col("n").alias("o")), "value")
     found = ends.select(
         F.col("n.entity_identifier").alias("report"),
         F.col("n.attribute_identifier").alias("report_attribute"),

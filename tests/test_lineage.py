@@ -115,3 +115,21 @@ def test_closures_hold_numbers_and_no_names(spark, monkeypatch, query):
     monkeypatch.setattr(lineage, "transitive_closure", lambda edges: seen.append(edges.dtypes) or closure(edges))
     assert query(edges_df(spark)).count()
     assert seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
+def test_rounds_of_spreading_send_no_table_to_every_executor(spark, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def watched(df):
+        kept = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())  # the final plan, once it has run
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    start = spark.createDataFrame([(1, 7)], "node long, value long")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long").checkpoint()
+    assert sorted(map(tuple, lineage._spread(start, edges).collect())) == [(1, 7), (2, 7), (3, 7)]
+    assert len(plans) == 5
+    assert not any("Broadcast" in plan for plan in plans)
