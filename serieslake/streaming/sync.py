@@ -41,13 +41,18 @@ def fold_polls(batch: DataFrame, catalog: str, state_root: str) -> DataFrame:
 
 
 def copy_outstanding(remote: DataFrame, remote_files: DataFrame, mirror_root: str, state_root: str, initial_manifest: DataFrame) -> None:
-    """Copy every file that the mirror lacks or holds in another version, and save the new manifest."""
+    """Copy every file that the mirror lacks or holds in another version, and save the new manifest.
+
+    The whole manifest and the remote state take part in every round, so their
+    joins are shuffled: a broadcast would send them through the driver each time.
+    """
     spark = remote.sparkSession
     manifest_state = StateFolder(spark, state_root, "manifest")
     manifest = manifest_state.latest()
     known = manifest is not None
     if not known:
         manifest = initial_manifest.select("path", "url", "sha256", F.lit(False).alias("copied"))
+    manifest, remote = manifest.hint("merge"), remote.hint("merge")
     diff = sync_diff(manifest, remote, "download")
     if known and diff.isEmpty():
         return

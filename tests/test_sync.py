@@ -146,3 +146,19 @@ def test_continuous_sync_restart_copies_only_changes(spark, scratch):
     remote = remote.union(spark.createDataFrame([(url("d"), bytearray(b"D"))], "url string, content binary"))
     csync.start_continuous_sync(spark, feed, remote, "cat", f"{scratch}/mirror", state, empty).awaitTermination()
     assert csync.mirror_state(spark, state, only_d).first().copied
+
+
+def test_sync_rounds_do_not_send_the_manifest_to_every_executor(spark, scratch, monkeypatch):
+    from serieslake.streaming import sync as csync
+
+    diffs = []
+    compare = csync.sync_diff
+    monkeypatch.setattr(csync, "sync_diff", lambda *tables: diffs.append(compare(*tables)) or diffs[-1])
+    # URLs, digests and bytes are made up for the test.
+    remote = spark.createDataFrame([("c/datasets/D/datasetseries/a/distributions/csv", "new")], "url string, sha256 string")
+    manifest = remote.select(F.lit("a.csv").alias("path"), "url", F.lit("old").alias("sha256"))
+    files = remote.select("url", F.encode("url", "UTF-8").alias("content"))
+    csync.copy_outstanding(remote, files, f"{scratch}/mirror", f"{scratch}/state", manifest)
+    assert [r.label for r in diffs[0].collect()] == ["changed"]
+    assert "Broadcast" not in diffs[0]._jdf.queryExecution().executedPlan().toString()
+    assert csync.mirror_state(spark, f"{scratch}/state", remote).first().sha256 == "new"
