@@ -13,6 +13,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from serieslake.llm import jobs, katz, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_spans, token_frames, topk_search
 from serieslake.llm.tokenizer import IDS, encoder
+from serieslake.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept boolean, copy string"
@@ -173,6 +175,18 @@ def test_rare_runs_are_learned(spark):
     assert scores[2] > scores[3] + 1
 
 
+def test_scores_leave_little_on_disk(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(str(rng.randrange(5000)) for _ in range(1000))) for i in range(60)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "serieslake"
+    before = set(folder.glob("katz-*"))
+    scored = katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+    assert scored.count() == 60
+    (own,) = set(folder.glob("katz-*")) - before
+    # tables of runs take many bytes a word, and are gone
+    assert sum(f.stat().st_size for f in own.rglob("*") if f.is_file()) < 60_000
+
+
 def test_packing(docs, texts, tokenizer):
     want = {i: np.frombuffer(ids, IDS).tolist() + [1] for i, ids in zip(texts, encoder(tokenizer).encode([(t or "").encode() for t in texts.values()]))}
     pieces = packing.pack_documents(docs, tokenizer, end_id=1).toPandas()
