@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import time
 import textwrap
 from collections import Counter
 from pathlib import Path
@@ -175,6 +176,33 @@ def test_rare_runs_are_learned(spark):
     assert scores[2] > scores[3] + 1
 
 
+@pytest.mark.parametrize("kept_bits", [0, 3, 24, 64])
+def test_places_of_hashes_that_share_their_first_or_last_bits(kept_bits):
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 5000, dtype=np.uint64) % np.uint64(min(1 << kept_bits, (1 << 64) - 1))
+    for keys in (hashes, hashes << np.uint64(64 - kept_bits) if kept_bits else hashes, np.append(hashes, ~hashes[:9]), hashes[:1], hashes[:0]):
+        first, place = katz._distinct(keys)
+        distinct, places = np.unique(keys, return_inverse=True)
+        assert keys[first].tolist() == distinct.tolist()
+        assert place.tolist() == places.tolist()
+
+
+def test_runs_of_a_block_are_placed_faster_than_by_search():
+    keys = katz.mix(np.random.default_rng(4).integers(0, 400_000, 1_000_000).astype(np.uint64))
+    words, tokens = np.unique(keys, return_inverse=True)
+    row = {"lengths": np.uint32([len(keys)]).tobytes(), "held_out": [False], "words": words.tobytes(), "tokens": katz._pack(tokens.astype(np.uint32))}
+    block = katz.Block(row)
+
+    def seconds(work):
+        begun = time.process_time()
+        work()
+        return time.process_time() - begun
+
+    every = np.arange(len(keys))
+    for size in (1, 2):
+        runs = block.runs(size, every)[0]
+        assert min(seconds(lambda: block.places(size, every)) for _ in range(3)) < min(seconds(lambda: np.searchsorted(np.unique(runs), runs)) for _ in range(3))
+
+
 def test_scores_leave_little_on_disk(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(str(rng.randrange(5000)) for _ in range(1000))) for i in range(60)]
